@@ -225,3 +225,30 @@ def rfm_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RFM_SCORING_JOB_SQL = RFM_SCORES_SQL
 
+
+
+# --- approximate variants for very large customer bases --------------------------------
+
+
+def approx_distinct_customers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated number of distinct customers in the clean purchases (HyperLogLog++)."""
+    clean = purchases_clean(spark, data_dir)
+    return clean.agg(F.approx_count_distinct("CustomerID", rsd).cast("double").alias("EstimatedCustomers"))
+
+
+def approx_feature_quartiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate 0.25 / 0.5 / 0.75 quantiles of each feature (rank error about n / accuracy)."""
+    feats = rfm_features(spark, data_dir)
+    entries = [F.struct(F.lit(f).alias("Feature"), F.col(f).cast("double").alias("v")) for f in features.FEATURES]
+    long_df = feats.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    q = F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy)
+    return long_df.groupBy("Feature").agg(q.alias("q")).select(
+        "Feature", F.col("q")[0].alias("Q1"), F.col("q")[1].alias("Q2"), F.col("q")[2].alias("Q3")
+    )
+
+
+def approx_quartile_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartile scores from bucket-level ranks: exact except within 1% of n of a bin edge."""
+    feats = feature_table(purchases_clean(spark, data_dir), AS_OF)
+    scored = scoring.approx_rfm_scores(feats, max_rank_error=0.01)
+    return scored.select("CustomerID", "R_Score", "F_Score", "M_Score", "RFM_Score")
