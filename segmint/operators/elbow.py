@@ -50,7 +50,9 @@ def elbow(curve: DataFrame, group_cols: Sequence[str] = (), k_col: str = "K", in
     dk = (F.col("_k1") - F.col("_k0")).cast("double")
     di = F.col("_i1") - F.col("_i0")
     numerator = F.abs(dk * (F.col("_i") - F.col("_i0")) - di * (F.col("_k") - F.col("_k0")).cast("double"))
-    scored = ends.withColumn("_d", numerator / F.hypot(dk, di))
+    length = F.hypot(dk, di)
+    # A group with a single k has no line; it is dropped below, so give it distance 0.
+    scored = ends.withColumn("_d", F.when(length > 0, numerator / length).otherwise(F.lit(0.0)))
     best = scored.groupBy(*group_cols).agg(
         F.max_by(F.struct(F.col("_k").alias("k"), F.col("_d").alias("d")), F.struct(F.col("_d"), -F.col("_k"))).alias(
             "_best"

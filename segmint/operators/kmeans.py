@@ -35,6 +35,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from segmint.sources.paths import materialize
+
 # The per-task kernels below are shipped by value, so executors need numpy and pyarrow but
 # not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -54,6 +56,7 @@ class SweepSettings:
     n_init: int = 20
     seed: int = 42
     max_iter: int = 300
+    tol: float = 1e-4
 
     def validate(self) -> None:
         if self.min_k < 2 or self.max_k <= self.min_k:
@@ -79,6 +82,7 @@ class Model:
     done: bool = False
     inertia: float = math.inf
     counts: np.ndarray | None = None
+    checksum: int | None = None
 
     @property
     def valid(self) -> bool:
@@ -94,6 +98,7 @@ class PointSet:
     group_cols: list[str]
     groups: list[tuple] = field(default_factory=list)
     sizes: list[int] = field(default_factory=list)
+    sized: "PointSet | None" = None
 
 
 # --- hashing to uniforms --------------------------------------------------------------
@@ -151,7 +156,9 @@ def prepare_points(
         F.col(_G).cast("int").alias(_G),
         F.xxhash64(F.col(key)).alias(_H),
         *[F.col(c).cast("double").alias(c) for c in coords],
-    ).persist()
+    )
+    # Every pass of the sweep is a query over these rows: give them a short plan.
+    frame = materialize(frame, "kmeans-points").persist()
     return PointSet(frame=frame, coords=list(coords), group_cols=group_cols, groups=groups, sizes=counts)
 
 
@@ -166,9 +173,32 @@ def _batch_arrays(rb: pa.RecordBatch, coords: list[str]) -> tuple[np.ndarray, np
 
 
 def _sq_dist(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """(n, R, k) squared distances of points (n, d) to centres (R, k, d)."""
-    diff = x[:, None, None, :] - centres[None, :, :, :]
-    return np.einsum("nrkd,nrkd->nrk", diff, diff)
+    """(n, R, k) squared distances of points (n, d) to centres (R, k, d).
+
+    Summed coordinate by coordinate in order, the same order the JVM-side assignment uses.
+    """
+    r_count, k, d = centres.shape
+    flat = centres.reshape(r_count * k, d)
+    acc = None
+    for j in range(d):
+        diff = x[:, j : j + 1] - flat[None, :, j]
+        np.multiply(diff, diff, out=diff)
+        if acc is None:
+            acc = diff
+        else:
+            acc += diff
+    return acc.reshape(len(x), r_count, k)
+
+
+def _label_checksum(hashes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Per model (column), the wrapped 64-bit sum of a hash of (point, label).
+
+    Sums commute, so the value is independent of partitioning and row order; two passes
+    with the same checksum assigned every point to the same cluster (up to a 2**-64 chance).
+    """
+    salted = hashes.view(np.uint64)[:, None] ^ _mix64(labels.astype(np.uint64) + np.uint64(1))
+    with np.errstate(over="ignore"):
+        return _mix64(salted).sum(axis=0, dtype=np.uint64)
 
 
 def _seed_kernel(state: dict, coords: list[str]):
@@ -231,20 +261,21 @@ def _lloyd_kernel(state: dict, coords: list[str]):
         for rb in batches:
             if rb.num_rows == 0:
                 continue
-            g_all, _, x_all = _batch_arrays(rb, coords)
+            g_all, h_all, x_all = _batch_arrays(rb, coords)
             for gi in np.unique(g_all):
                 blocks = state.get(int(gi))
                 if not blocks:
                     continue
                 xs = x_all[g_all == gi]
-                for b, (ids, k, centres, previous) in enumerate(blocks):
+                hs = h_all[g_all == gi]
+                for b, (ids, k, centres) in enumerate(blocks):
                     r_count = len(ids)
                     a = acc.get((int(gi), b))
                     if a is None:
                         a = {
                             "n": np.zeros(r_count * k, np.int64),
                             "sse": np.zeros(r_count * k),
-                            "changed": np.zeros(r_count * k, np.int64),
+                            "check": np.zeros(r_count, np.uint64),
                             "s": np.zeros((r_count * k, d)),
                             "far_d": np.full(r_count, -1.0),
                             "far_x": np.zeros((r_count, d)),
@@ -256,15 +287,12 @@ def _lloyd_kernel(state: dict, coords: list[str]):
                         dist = _sq_dist(xg, centres)
                         lab = dist.argmin(axis=2)
                         dmin = np.take_along_axis(dist, lab[:, :, None], axis=2)[:, :, 0]
-                        if previous is None:
-                            changed = np.ones_like(lab, dtype=np.int64)
-                        else:
-                            changed = (_sq_dist(xg, previous).argmin(axis=2) != lab).astype(np.int64)
+                        with np.errstate(over="ignore"):
+                            a["check"] += _label_checksum(hs[start : start + _CHUNK], lab)
                         flat = (lab + offsets).ravel()
                         size = r_count * k
                         a["n"] += np.bincount(flat, minlength=size)
                         a["sse"] += np.bincount(flat, weights=dmin.ravel(), minlength=size)
-                        a["changed"] += np.bincount(flat, weights=changed.ravel(), minlength=size).astype(np.int64)
                         for j in range(d):
                             w = np.repeat(xg[:, j], r_count)
                             a["s"][:, j] += np.bincount(flat, weights=w, minlength=size)
@@ -276,7 +304,7 @@ def _lloyd_kernel(state: dict, coords: list[str]):
         models, clusters, ns, sses, changes = [], [], [], [], []
         sums: list[list[float]] = [[] for _ in range(d)]
         for (gi, b), a in acc.items():
-            ids, k, _, _ = state[gi][b]
+            ids, k, _ = state[gi][b]
             for r, model in enumerate(ids):
                 for c in range(k):
                     i = r * k + c
@@ -284,15 +312,17 @@ def _lloyd_kernel(state: dict, coords: list[str]):
                     clusters.append(c)
                     ns.append(int(a["n"][i]))
                     sses.append(float(a["sse"][i]))
-                    changes.append(int(a["changed"][i]))
+                    changes.append(0)
                     for j in range(d):
                         sums[j].append(float(a["s"][i, j]))
-                # The farthest point of the model travels as cluster -1.
+                # Cluster -1 carries the model's farthest point and its assignment checksum,
+                # split in 32-bit halves so that sums over tasks cannot overflow.
+                check = int(a["check"][r])
                 models.append(int(model))
                 clusters.append(-1)
-                ns.append(0)
+                ns.append(check & 0xFFFFFFFF)
                 sses.append(float(a["far_d"][r]))
-                changes.append(0)
+                changes.append(check >> 32)
                 for j in range(d):
                     sums[j].append(float(a["far_x"][r, j]))
         if models:
@@ -367,7 +397,13 @@ def _seed(points: PointSet, models: list[Model]) -> None:
         m.centres = np.stack(pts)
 
 
-def _iterate(points: PointSet, models: list[Model], max_iter: int) -> None:
+def _iterate(points: PointSet, models: list[Model], max_iter: int, tol: float | None) -> None:
+    """Lloyd passes until each model settles.
+
+    A model settles strictly when its assignment checksum repeats (no point moved, so the
+    centres are their members' means), or, with ``tol``, when the squared centre shift falls
+    to ``tol`` (scikit-learn's rule), or after ``max_iter`` passes in total.
+    """
     d = len(points.coords)
     sum_cols = [f"s{j}" for j in range(d)]
 
@@ -384,7 +420,7 @@ def _iterate(points: PointSet, models: list[Model], max_iter: int) -> None:
         ]
         return grouped.select("model", "cluster", "n", "sse", "changed", *picked)
 
-    for _ in range(max_iter):
+    while True:
         active = [m for m in models if not m.done]
         if not active:
             return
@@ -394,33 +430,42 @@ def _iterate(points: PointSet, models: list[Model], max_iter: int) -> None:
             blocks.setdefault((m.group, m.k), []).append(m)
         for (g, k), ms in sorted(blocks.items()):
             ids = np.array([m.model_id for m in ms], np.int32)
-            centres = np.stack([m.centres for m in ms])
-            previous = None if any(m.previous is None for m in ms) else np.stack([m.previous for m in ms])
-            state.setdefault(g, []).append((ids, k, centres, previous))
+            state.setdefault(g, []).append((ids, k, np.stack([m.centres for m in ms])))
         kernel, schema = _lloyd_kernel(state, points.coords)
         rows_per_task = sum(m.k + 1 for m in active)
         parts = _partials(points, kernel, schema, rows_per_task, combine)
-        clusters = parts[parts["cluster"] >= 0].groupby(["model", "cluster"], sort=False)[["n", "sse", "changed", *sum_cols]].sum()
-        far_rows = parts[parts["cluster"] < 0].sort_values("sse").drop_duplicates("model", keep="last")
+        members = parts[parts["cluster"] >= 0]
+        per_cluster = members.groupby(["model", "cluster"], sort=False)[["n", "sse", *sum_cols]].sum()
+        markers = parts[parts["cluster"] < 0]
+        checks = markers.groupby("model")[["n", "changed"]].sum()
+        far_rows = markers.sort_values("sse").drop_duplicates("model", keep="last")
         far = {int(r.model): np.array([getattr(r, c) for c in sum_cols], np.float64) for r in far_rows.itertuples(index=False)}
+        n_arr = per_cluster["n"].to_numpy()
+        sse_arr = per_cluster["sse"].to_numpy()
+        sum_arr = per_cluster[sum_cols].to_numpy()
         stats: dict[int, dict] = {}
-        for (model, cluster), r in clusters.iterrows():
-            s = stats.setdefault(int(model), {"n": {}, "sum": {}, "sse": 0.0, "changed": 0})
-            s["n"][int(cluster)] = int(r["n"])
-            s["sum"][int(cluster)] = np.array([r[c] for c in sum_cols], np.float64)
-            s["sse"] += float(r["sse"])
-            s["changed"] += int(r["changed"])
+        for i, (model, cluster) in enumerate(per_cluster.index):
+            st = stats.setdefault(int(model), {"n": {}, "sum": {}, "sse": 0.0})
+            st["n"][int(cluster)] = int(n_arr[i])
+            st["sum"][int(cluster)] = sum_arr[i]
+            st["sse"] += float(sse_arr[i])
         for m in active:
-            s = stats.get(m.model_id)
+            st = stats.get(m.model_id)
             m.iterations += 1
-            counts = np.array([s["n"].get(c, 0) if s else 0 for c in range(m.k)], np.int64)
-            m.counts = counts
-            m.inertia = s["sse"] if s else math.inf
+            counts = np.array([st["n"].get(c, 0) if st else 0 for c in range(m.k)], np.int64)
+            check = None
+            if m.model_id in checks.index:
+                lo, hi = checks.loc[m.model_id, "n"], checks.loc[m.model_id, "changed"]
+                check = (int(hi) * (1 << 32) + int(lo)) & 0xFFFFFFFFFFFFFFFF
             new = m.centres.copy()
             for c in range(m.k):
                 if counts[c] > 0:
-                    new[c] = s["sum"][c] / counts[c]
-            if m.previous is not None and s is not None and s["changed"] == 0:
+                    new[c] = st["sum"][c] / counts[c]
+            strict = check is not None and check == m.checksum and bool((counts == m.counts).all()) if m.counts is not None else False
+            m.counts = counts
+            m.inertia = st["sse"] if st else math.inf
+            m.checksum = check
+            if strict:
                 m.converged = True
                 m.done = True
                 m.centres = new
@@ -428,9 +473,10 @@ def _iterate(points: PointSet, models: list[Model], max_iter: int) -> None:
             empty = np.flatnonzero(counts == 0)
             if len(empty) and m.model_id in far:
                 new[empty[0]] = far[m.model_id]
+            shift = float(((new - m.centres) ** 2).sum())
             m.previous = m.centres
             m.centres = new
-            if m.iterations >= max_iter:
+            if (tol is not None and shift <= tol and not len(empty)) or m.iterations >= max_iter:
                 m.done = True
 
 
@@ -472,10 +518,25 @@ def fit_sweep(points: PointSet, settings: SweepSettings, ks_by_group: dict[int,
     if models:
         sized = _sized_for(points, models)
         _seed(sized, models)
-        _iterate(sized, models, settings.max_iter)
+        _iterate(sized, models, settings.max_iter, settings.tol)
+        points.sized = sized
     return models
 
 
+def refine(points: PointSet, models: list[Model], max_iter: int = 300) -> None:
+    """Continue the given models until no point changes cluster (or ``max_iter`` passes).
+
+    After a tolerance-stopped sweep this is run on the winners only, so that their centres
+    are exactly the means of their members and every member is nearest its own centre.
+    """
+    pending = [m for m in models if not m.converged]
+    for m in pending:
+        m.done = False
+    if pending:
+        sized = getattr(points, "sized", None) or _sized_for(points, pending)
+        _iterate(sized, pending, max_iter, None)
+
+
 def best_models(models: list[Model]) -> dict[tuple[int, int], Model]:
     """Per (group, k): the valid model of least inertia (any model if none is valid)."""
     best: dict[tuple[int, int], Model] = {}

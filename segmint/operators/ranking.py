@@ -95,14 +95,31 @@ def _sample_bounds(
     return bounds
 
 
+def _sql_literal(value, dtype: T.DataType) -> str:
+    """An exact SQL literal of ``value``: strings travel hex-encoded, doubles as their
+    shortest round-trip text, so no quoting or rounding can change a bound."""
+    type_name = dtype.simpleString()
+    if value is None:
+        return f"CAST(NULL AS {type_name})"
+    if isinstance(dtype, T.StringType):
+        return f"decode(unhex('{value.encode('utf-8').hex()}'), 'UTF-8')"
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return f"CAST('{float(value)!r}' AS {type_name})"
+    if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return f"CAST({int(value)} AS {type_name})"
+    return f"CAST('{value}' AS {type_name})"
+
+
 def _bound_array(bounds: list[tuple], fields: list[tuple[str, T.DataType]]) -> Column:
+    """The bounds as one literal array of structs, built from a single SQL expression."""
     element_type = T.StructType([T.StructField(name, dtype) for name, dtype in fields])
     if not bounds:
         return F.array().cast(T.ArrayType(element_type))
-    items = [
-        F.struct(*[F.lit(v).cast(dtype).alias(name) for v, (name, dtype) in zip(b, fields)]) for b in bounds
-    ]
-    return F.array(*items)
+    items = []
+    for b in bounds:
+        parts = [f"'{name}', {_sql_literal(v, dtype)}" for v, (name, dtype) in zip(b, fields)]
+        items.append(f"named_struct({', '.join(parts)})")
+    return F.expr(f"array({', '.join(items)})")
 
 
 def _with_bucket(long_df: DataFrame, bounds: list[list[tuple]], fields: list[tuple[str, T.DataType]]) -> DataFrame:

@@ -23,7 +23,7 @@ from segmint.operators.kmeans import SweepSettings
 from segmint.plans import intake
 from segmint.plans import scoring as scoring_jobs
 from segmint.plans.sql_fragments import SCORED_PURCHASES
-from segmint.sources.paths import output_path
+from segmint.sources.paths import materialize, output_path
 from segmint.sources.tables import (
     PURCHASE_FEED_MAPPING,
     check_required_columns,
@@ -140,12 +140,14 @@ def segment_customers(
     spark = scored.sparkSession
     group_cols = list(group_cols)
     stats = stats if stats is not None else scaling.feature_stats(scored, group_cols).persist()
-    scaled = scaling.apply_scaling(scored, stats, group_cols).persist()
+    # Sweep, assignment, labels and reports all read the scaled customers: compute them once.
+    scaled = materialize(scaling.apply_scaling(scored, stats, group_cols), "scaled-customers").persist()
     points, models, best = fit_clusters(scaled, settings, group_cols, per_group=per_group)
-    curve = curve_frame(spark, scaled, points, best).persist()
-    chosen = elbow.elbow(curve, group_cols).persist()
+    chosen = elbow.elbow(curve_frame(spark, scaled, points, best), group_cols).persist()
     group_index = {g: i for i, g in enumerate(points.groups)}
     chosen_k = {group_index[tuple(r[c] for c in group_cols)]: int(r["ChosenK"]) for r in chosen.collect()}
+    kmeans.refine(points, [best[(g, k)] for g, k in chosen_k.items() if (g, k) in best], settings.max_iter)
+    curve = curve_frame(spark, scaled, points, best).persist()
     centres = centres_for(points, best, chosen_k)
     assigned, centres_df = assign(scaled, points, centres)
     assigned = assigned.persist()
@@ -188,8 +190,9 @@ def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixed_k_fit(scored: DataFrame, k: int = 4, settings: SweepSettings = SweepSettings()) -> tuple[DataFrame, DataFrame]:
     """Best of ``n_init`` restarts at one k: (centres with counts, assigned customers)."""
-    scaled = scaling.scale_features(scored).persist()
+    scaled = materialize(scaling.scale_features(scored), "scaled-customers").persist()
     points, _, best = fit_clusters(scaled, settings, ks=[k])
+    kmeans.refine(points, [best[(0, k)]], settings.max_iter)
     centres = centres_for(points, best, {0: k})
     assigned, centres_df = assign(scaled, points, centres)
     assigned = assigned.persist()
@@ -214,7 +217,7 @@ def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sweep(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     scored = _scored(spark, data_dir)
-    scaled = scaling.scale_features(scored).persist()
+    scaled = materialize(scaling.scale_features(scored), "scaled-customers").persist()
     settings = SweepSettings()
     points, _, best = fit_clusters(scaled, settings)
     curve = curve_frame(spark, scaled, points, best)

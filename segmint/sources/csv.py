@@ -29,7 +29,10 @@ _COMMON_OPTIONS = {
     "nullValue": "",
 }
 _WRITE_OPTIONS = {**_COMMON_OPTIONS, "emptyValue": '""'}
-_READ_OPTIONS = {**_COMMON_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+# On reading, Spark would turn a quoted empty field into null as well, so quoted empty
+# fields are read as a marker first and mapped back to the empty string.
+_EMPTY_MARK = "\u0000"
+_READ_OPTIONS = {**_COMMON_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def _plain_decimal_text(c: F.Column) -> F.Column:
@@ -83,7 +86,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
-        if isinstance(field.dataType, T.TimestampNTZType):
+        c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        if isinstance(field.dataType, T.StringType):
+            cols.append(c.alias(field.name))
+        elif isinstance(field.dataType, T.TimestampNTZType):
             cols.append(c.try_cast("timestamp_ntz").alias(field.name))
         else:
             cols.append(c.cast(field.dataType).alias(field.name))

@@ -9,7 +9,9 @@ outputs. Nothing here falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.segmint.output.dir"
 
@@ -33,3 +35,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return output_path(spark, "_progress")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and re-read through a short plan.
+
+    Iterative jobs run many small queries over the same rows; without this every query would
+    re-analyse the full upstream plan. With a checkpoint folder configured the rows are
+    checkpointed there; otherwise they are written as a Parquet table under the output root.
+    Either way the data sits in shared storage and survives the loss of an executor.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = output_path(spark, "_materialized", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
