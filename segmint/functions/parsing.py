@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 ORDER_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)?$"
 AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# The white space stripped around amounts (the characters of Java's ``\s``).
+_WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def _as_column(c: Column | str) -> Column:
@@ -40,7 +41,7 @@ def parse_order_date(c: Column | str) -> Column:
     """
     c = _as_column(c)
     text = c.cast("string")
-    normalised = F.regexp_replace(text, "T", " ")
+    normalised = F.translate(text, "T", " ")
     return F.when(text.rlike(ORDER_DATE_PATTERN), normalised.try_cast("timestamp_ntz"))
 
 
@@ -59,10 +60,11 @@ def amount_text_valid(c: Column | str) -> Column:
 def parse_amount(c: Column | str) -> Column:
     """Text to a finite double, or null. ``-0.00`` gives 0.0, not -0.0."""
     c = _as_column(c)
-    trimmed = F.regexp_replace(c.cast("string"), _EDGE_SPACE, "")
+    trimmed = F.trim(c.cast("string"), F.lit(_WHITE_SPACE))
     value = trimmed.try_cast("double")
-    finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(trimmed.rlike(AMOUNT_PATTERN) & finite, value + F.lit(0.0))
+    # Text matching the pattern always casts; only an overflow to infinity is left to reject.
+    # (Adding 0.0 turns -0.0 into 0.0.)
+    return F.when(trimmed.rlike(AMOUNT_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value + F.lit(0.0))
 
 
 def parse_amount_typed(c: Column | str, data_type: str) -> Column:

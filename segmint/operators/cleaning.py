@@ -80,12 +80,8 @@ def _nan_free_key(df: DataFrame) -> Column:
 def clean_transactions(typed: DataFrame) -> DataFrame:
     """Rows of a typed frame with a customer, a valid time and a positive amount."""
     key = _nan_free_key(typed)
-    return typed.where(
-        key.isNotNull()
-        & F.col("OrderDate").isNotNull()
-        & F.col("TransactionAmount").isNotNull()
-        & (F.col("TransactionAmount") > 0)
-    )
+    # A null amount compares as null and is dropped by ``> 0`` as well.
+    return typed.where(key.isNotNull() & F.col("OrderDate").isNotNull() & (F.col("TransactionAmount") > 0))
 
 
 def rejected_transactions(raw: DataFrame, mapping: dict[str, str], keep: list[str] | None = None) -> DataFrame:

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmint.sources.paths import materialize
+
 BIG = "decimal(38,0)"
 COORD = "decimal(20,0)"
 
@@ -53,12 +55,13 @@ def reproducible_kmeans(
     points: DataFrame, dims: int, key: str = "CustomerID", k: int = 5, iterations: int = 5
 ) -> DataFrame:
     """``key, Cluster, SquaredDistance`` after ``iterations`` integer Lloyd steps."""
-    first = points.select(key, *[f"q{i}" for i in range(dims)], F.md5(F.col(key).cast("string")).alias("_md5"))
+    # Each iteration is a small query over the same points: give them a short plan.
+    base = materialize(points.select(key, *[f"q{i}" for i in range(dims)]), "integer-kmeans-points").persist()
+    first = base.select(key, *[f"q{i}" for i in range(dims)], F.md5(F.col(key).cast("string")).alias("_md5"))
     seeds = first.orderBy("_md5").limit(k).collect()
     if len(seeds) < k:
         raise ValueError(f"Need at least {k} customers, got {len(seeds)}.")
     centres = [tuple(int(r[f"q{i}"]) for i in range(dims)) for r in seeds]
-    base = points.select(key, *[f"q{i}" for i in range(dims)]).persist()
     for _ in range(iterations):
         assigned = _nearest(base, dims, centres)
         sums = assigned.groupBy("Cluster").agg(
