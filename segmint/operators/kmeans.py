@@ -9,11 +9,13 @@ partial sums. One ``groupBy(model, cluster)`` combines them and only the per-clu
 (at most ``models x k`` rows) come back to the driver, which updates the centres. Points
 never leave the executors.
 
-Seeding is k-means++ (Arthur and Vassilvitskii, 2007) done as an exponential race: the next
-centre of a model is the point minimising ``-ln(u) / D^2``, where ``D`` is its distance to the
-model's chosen centres and ``u`` a uniform number hashed from the point's key, the seed, the
-restart and the step. This draws with probability proportional to ``D^2``, needs one pass per
-step for all models together, and does not depend on partitioning or row order.
+Seeding is greedy k-means++ (Arthur and Vassilvitskii, 2007, with the ``2 + ln k`` candidates
+per step that scikit-learn uses). A candidate is drawn as an exponential race: the point
+minimising ``-ln(u) / D^2``, where ``D`` is its distance to the model's chosen centres and
+``u`` a uniform number hashed from the point's key, the seed, the restart, the step and the
+trial. That draws with probability proportional to ``D^2``, does not depend on partitioning
+or row order, and costs one pass for all models; a second pass measures each candidate's
+potential (the inertia it would leave) and the best candidate is kept.
 
 Iterations are Lloyd's. A model stops when no point changed cluster between two passes, so
 its centres are the means of their members and every point sits at its nearest centre (ties
@@ -202,13 +204,18 @@ def _label_checksum(hashes: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def _seed_kernel(state: dict, coords: list[str]):
+    """Per model and trial, the point minimising ``-ln(u) / D^2`` (a draw with weight D^2).
+
+    ``state[g]`` lists blocks ``(ids (R,), salts (R, T), chosen (R, s, d) or None)``.
+    """
     d = len(coords)
     schema = pa.schema(
-        [("model", pa.int32()), ("score", pa.float64()), ("h", pa.int64())] + [(f"c{j}", pa.float64()) for j in range(d)]
+        [("model", pa.int32()), ("trial", pa.int32()), ("score", pa.float64()), ("h", pa.int64())]
+        + [(f"c{j}", pa.float64()) for j in range(d)]
     )
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: dict[int, tuple[float, int, np.ndarray]] = {}
+        best: dict[tuple[int, int], tuple[float, int, np.ndarray]] = {}
         for rb in batches:
             if rb.num_rows == 0:
                 continue
@@ -218,37 +225,79 @@ def _seed_kernel(state: dict, coords: list[str]):
                 if not blocks:
                     continue
                 sel = g_all == gi
-                for start in range(0, int(sel.sum()), _CHUNK):
-                    xg = x_all[sel][start : start + _CHUNK]
-                    hg = h_all[sel][start : start + _CHUNK]
+                xs, hs = x_all[sel], h_all[sel]
+                for start in range(0, len(xs), _CHUNK):
+                    xg = xs[start : start + _CHUNK]
+                    hg = hs[start : start + _CHUNK]
                     for ids, salts, chosen in blocks:
-                        if chosen is None:
-                            d2 = np.ones((len(xg), len(ids)))
-                        else:
-                            d2 = _sq_dist(xg, chosen).min(axis=2)
-                        with np.errstate(divide="ignore"):
-                            score = -np.log(_uniforms(hg, salts)) / d2
-                        score[d2 <= 0] = np.inf
-                        idx = score.argmin(axis=0)
-                        for r, model in enumerate(ids):
-                            s = float(score[idx[r], r])
-                            current = best.get(int(model))
-                            if current is None or s < current[0]:
-                                best[int(model)] = (s, int(hg[idx[r]]), xg[idx[r]].copy())
+                        d2 = np.ones((len(xg), len(ids))) if chosen is None else _sq_dist(xg, chosen).min(axis=2)
+                        for t in range(salts.shape[1]):
+                            with np.errstate(divide="ignore"):
+                                score = -np.log(_uniforms(hg, salts[:, t])) / d2
+                            score[d2 <= 0] = np.inf
+                            idx = score.argmin(axis=0)
+                            for r, model in enumerate(ids):
+                                value = float(score[idx[r], r])
+                                key = (int(model), t)
+                                current = best.get(key)
+                                if current is None or (value, int(hg[idx[r]])) < current[:2]:
+                                    best[key] = (value, int(hg[idx[r]]), xg[idx[r]].copy())
         if best:
-            models = sorted(best)
+            keys = sorted(best)
             cols = [
-                pa.array(models, pa.int32()),
-                pa.array([best[m][0] for m in models], pa.float64()),
-                pa.array([best[m][1] for m in models], pa.int64()),
+                pa.array([m for m, _ in keys], pa.int32()),
+                pa.array([t for _, t in keys], pa.int32()),
+                pa.array([best[k][0] for k in keys], pa.float64()),
+                pa.array([best[k][1] for k in keys], pa.int64()),
             ]
             for j in range(d):
-                cols.append(pa.array([float(best[m][2][j]) for m in models], pa.float64()))
+                cols.append(pa.array([float(best[k][2][j]) for k in keys], pa.float64()))
             yield pa.RecordBatch.from_arrays(cols, schema=schema)
 
     return kernel, schema
 
 
+def _potential_kernel(state: dict, coords: list[str]):
+    """Per model and candidate, the summed squared distance to the chosen centres plus it.
+
+    ``state[g]`` lists blocks ``(ids (R,), chosen (R, s, d), candidates (R, T, d))``.
+    """
+    schema = pa.schema([("model", pa.int32()), ("trial", pa.int32()), ("potential", pa.float64())])
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        acc: dict[tuple[int, int], np.ndarray] = {}
+        for rb in batches:
+            if rb.num_rows == 0:
+                continue
+            g_all, _, x_all = _batch_arrays(rb, coords)
+            for gi in np.unique(g_all):
+                blocks = state.get(int(gi))
+                if not blocks:
+                    continue
+                xs = x_all[g_all == gi]
+                for b, (ids, chosen, candidates) in enumerate(blocks):
+                    total = acc.setdefault((int(gi), b), np.zeros(candidates.shape[:2]))
+                    for start in range(0, len(xs), _CHUNK):
+                        xg = xs[start : start + _CHUNK]
+                        d2 = _sq_dist(xg, chosen).min(axis=2)
+                        dc = _sq_dist(xg, candidates)
+                        total += np.minimum(d2[:, :, None], dc).sum(axis=0)
+        models, trials, pots = [], [], []
+        for (gi, b), total in acc.items():
+            ids = state[gi][b][0]
+            for r, model in enumerate(ids):
+                for t in range(total.shape[1]):
+                    models.append(int(model))
+                    trials.append(t)
+                    pots.append(float(total[r, t]))
+        if models:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(models, pa.int32()), pa.array(trials, pa.int32()), pa.array(pots, pa.float64())], schema=schema
+            )
+
+    return kernel, schema
+
+
 def _lloyd_kernel(state: dict, coords: list[str]):
     d = len(coords)
     schema = pa.schema(
@@ -363,33 +412,67 @@ def _partials(points: PointSet, kernel, schema: pa.Schema, rows_per_task: int, c
     return out.toArrow().to_pandas()
 
 
+def _trials(k: int) -> int:
+    """Candidates per seeding step: 2 + ln k, as in scikit-learn's greedy k-means++."""
+    return 2 + int(math.log(k))
+
+
 def _seed(points: PointSet, models: list[Model]) -> None:
+    """Greedy k-means++ for all models: per step, draw candidates with weight D^2 in one pass,
+    then keep the candidate with the least potential, measured in a second pass."""
     d = len(points.coords)
     max_k = max(m.k for m in models)
     chosen: dict[int, list[np.ndarray]] = {m.model_id: [] for m in models}
     coord_cols = [f"c{j}" for j in range(d)]
 
-    def combine(df: DataFrame) -> DataFrame:
+    def pick(df: DataFrame) -> DataFrame:
         best = F.min_by(F.struct("score", "h", *coord_cols), F.struct("score", "h")).alias("p")
-        return df.groupBy("model").agg(best).select("model", "p.*")
+        return df.groupBy("model", "trial").agg(best).select("model", "trial", "p.*")
+
+    def add_up(df: DataFrame) -> DataFrame:
+        return df.groupBy("model", "trial").agg(F.sum("potential").alias("potential"))
 
     for step in range(max_k):
-        state: dict[int, list] = {}
         blocks: dict[tuple[int, int], list[Model]] = {}
         for m in models:
             if m.k > step:
                 blocks.setdefault((m.group, m.k), []).append(m)
-        for (g, _), ms in sorted(blocks.items()):
+        state: dict[int, list] = {}
+        for (g, k), ms in sorted(blocks.items()):
+            trials = 1 if step == 0 else _trials(k)
             ids = np.array([m.model_id for m in ms], np.int32)
-            salts = np.array([_salt(m.seed, m.restart, step) for m in ms], np.uint64)
+            salts = np.array([[_salt(m.seed, m.restart, step * 16 + t) for t in range(trials)] for m in ms], np.uint64)
             centres = None if step == 0 else np.stack([np.stack(chosen[m.model_id]) for m in ms])
             state.setdefault(g, []).append((ids, salts, centres))
         kernel, schema = _seed_kernel(state, points.coords)
-        rows_per_task = sum(len(ms) for ms in blocks.values())
-        picked = _partials(points, kernel, schema, rows_per_task, combine)
-        picked = picked.sort_values(["model", "score", "h"]).drop_duplicates("model")
-        for row in picked.itertuples(index=False):
-            chosen[int(row.model)].append(np.array([getattr(row, c) for c in coord_cols], np.float64))
+        rows_per_task = sum(len(ms) * (1 if step == 0 else _trials(k)) for (_, k), ms in blocks.items())
+        drawn = _partials(points, kernel, schema, rows_per_task, pick)
+        drawn = drawn.sort_values(["model", "trial", "score", "h"]).drop_duplicates(["model", "trial"])
+        candidates: dict[int, dict[int, np.ndarray]] = {}
+        for row in drawn.itertuples(index=False):
+            candidates.setdefault(int(row.model), {})[int(row.trial)] = np.array([getattr(row, c) for c in coord_cols])
+        if step == 0:
+            for model, cands in candidates.items():
+                chosen[model].append(cands[0])
+            continue
+        pot_state: dict[int, list] = {}
+        for (g, k), ms in sorted(blocks.items()):
+            ids = np.array([m.model_id for m in ms], np.int32)
+            trials = _trials(k)
+            cands = np.stack([
+                np.stack([candidates.get(m.model_id, {}).get(t, chosen[m.model_id][-1]) for t in range(trials)]) for m in ms
+            ])
+            pot_state.setdefault(g, []).append((ids, np.stack([np.stack(chosen[m.model_id]) for m in ms]), cands))
+        kernel, schema = _potential_kernel(pot_state, points.coords)
+        pots = _partials(points, kernel, schema, rows_per_task, add_up)
+        pots = pots.groupby(["model", "trial"], as_index=False)["potential"].sum()
+        pots = pots.sort_values(["model", "potential", "trial"]).drop_duplicates("model")
+        for row in pots.itertuples(index=False):
+            model, t = int(row.model), int(row.trial)
+            chosen[model].append(candidates.get(model, {}).get(t, chosen[model][-1]))
+        for m in models:
+            if m.k > step and len(chosen[m.model_id]) <= step:
+                chosen[m.model_id].append(chosen[m.model_id][-1].copy())
     for m in models:
         pts = chosen[m.model_id]
         while len(pts) < m.k:
