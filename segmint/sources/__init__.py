@@ -1,7 +1,7 @@
 """Sources and sinks: the purchase feed, the shared tables and CSV exports."""
 
 from segmint.sources.csv import read_csv, write_csv
-from segmint.sources.paths import checkpoint_root, output_path, output_root
+from segmint.sources.paths import materialize, output_path, output_root
 from segmint.sources.tables import (
     PURCHASE_FEED_MAPPING,
     PURCHASE_FEED_SCHEMA,
@@ -20,7 +20,7 @@ __all__ = [
     "REQUIRED_FIELDS",
     "MissingColumnsError",
     "check_required_columns",
-    "checkpoint_root",
+    "materialize",
     "output_path",
     "output_root",
     "read_csv",

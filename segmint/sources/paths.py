@@ -2,9 +2,9 @@
 
 Jobs write to locations under one output root that every executor can reach. The root is
 the session setting ``spark.segmint.output.dir`` when present, otherwise a ``segmint`` folder
-in the session's warehouse directory (the cluster's shared table storage). Streaming
-progress goes to ``spark.checkpoint.dir`` when the cluster names one, else beside the
-outputs. Nothing here falls back to a machine-local temporary folder.
+in the session's warehouse directory (the cluster's shared table storage). Lineage cuts go
+to the checkpoint folder the cluster names (``spark.checkpoint.dir``) when there is one.
+Nothing here falls back to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -28,15 +28,6 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    return output_path(spark, "_progress")
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """``df`` computed once and re-read through a short plan.
 

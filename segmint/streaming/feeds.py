@@ -20,8 +20,10 @@ checkpoint lets a stopped query resume where it left off.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from segmint.operators import cleaning, features
@@ -77,9 +79,33 @@ def stream_customer_totals(stream: DataFrame, output: str, checkpoint: str, unti
     return _run(query, until_done)
 
 
+def _read_log(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """A sink's rows; empty (with ``schema``) when no micro-batch has been written yet."""
+    try:
+        return spark.read.parquet(output)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+_TOTALS_LOG = T.StructType(
+    [
+        T.StructField("CustomerID", T.StringType()),
+        T.StructField("LastOrderDate", T.TimestampNTZType()),
+        T.StructField("Frequency", T.LongType()),
+        T.StructField("MonetaryExact", T.DecimalType(34, 6)),
+        T.StructField(BATCH, T.LongType()),
+    ]
+)
+_QUALITY_LOG = T.StructType(
+    [T.StructField(c, T.LongType()) for c in ("RowsIn", "InvalidCells", "InvalidRows", "NonPositiveRows", "RowsOut", BATCH)]
+)
+
+
 def current_totals(spark: SparkSession, output: str) -> DataFrame:
     """The latest logged totals of every customer."""
-    log = spark.read.parquet(output)
+    log = _read_log(spark, output, _TOTALS_LOG)
     latest = log.groupBy("CustomerID").agg(F.max_by(F.struct("LastOrderDate", "Frequency", "MonetaryExact"), BATCH).alias("t"))
     return latest.select(
         "CustomerID",
@@ -105,7 +131,8 @@ def stream_quality_counts(stream: DataFrame, output: str, checkpoint: str, until
 
 
 def current_quality_counts(spark: SparkSession, output: str) -> DataFrame:
-    log = spark.read.parquet(output)
+    """The feed's quality counts so far: the sum of the per-batch counts."""
+    log = _read_log(spark, output, _QUALITY_LOG)
     cols = ["RowsIn", "InvalidCells", "InvalidRows", "NonPositiveRows", "RowsOut"]
     return log.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in cols])
 
@@ -132,7 +159,8 @@ def stream_clean_transactions(
     return _run(query, until_done)
 
 
-def read_appended(spark: SparkSession, output: str) -> DataFrame:
+def read_appended(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
     """Rows appended by a stream sink, without the batch column."""
-    return spark.read.parquet(output).drop(BATCH)
+    with_batch = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    return _read_log(spark, output, with_batch).drop(BATCH)
 

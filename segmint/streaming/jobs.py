@@ -1,8 +1,9 @@
 """Streaming jobs over a data folder's purchase feed, run until every landed file is read.
 
-Outputs and progress live under the session's output root and checkpoint folder, in a
-sub-folder named after the feed's location, so a rerun on the same feed resumes from its
-saved progress (reading nothing twice) and a different feed never shares progress.
+Each job keeps its sink and the sink's progress together under the session's output root, in
+a folder named after the feed's location: a rerun on the same feed resumes from its saved
+progress (reading nothing twice, losing nothing), and a different feed or output root never
+shares progress with it.
 """
 
 from __future__ import annotations
@@ -10,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.sources.paths import checkpoint_root, output_path
+from segmint.plans.intake import CLEAN_SCHEMA
+from segmint.sources.paths import output_path
 from segmint.streaming import feeds
 
 FEED_GLOB = "purchases.parquet"
@@ -22,8 +24,8 @@ def _feed_tag(spark: SparkSession, data_dir: str) -> str:
 
 
 def _locations(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    tag = _feed_tag(spark, data_dir)
-    return output_path(spark, "streams", job, tag), f"{checkpoint_root(spark)}/streams/{job}/{tag}"
+    out = output_path(spark, "streams", job, _feed_tag(spark, data_dir))
+    return out, f"{out}/_progress"
 
 
 def customer_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +49,4 @@ def clean_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, progress = _locations(spark, data_dir, "clean_transactions")
     stream = feeds.read_feed(spark, data_dir, FEED_GLOB, max_files_per_trigger=1)
     feeds.stream_clean_transactions(stream, f"{out}/clean", f"{out}/quarantine", progress)
-    return feeds.read_appended(spark, f"{out}/clean")
+    return feeds.read_appended(spark, f"{out}/clean", CLEAN_SCHEMA)

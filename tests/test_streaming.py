@@ -60,10 +60,15 @@ def test_streams_match_batch_after_resume(spark, data_root, scratch):
     got_q = feeds.current_quality_counts(spark, f"{out}/quality").toPandas()
     pd.testing.assert_frame_equal(got_q, expect_q)
 
-    got_clean = feeds.read_appended(spark, f"{out}/clean").toPandas()
+    got_clean = feeds.read_appended(spark, f"{out}/clean", clean.schema).toPandas()
     pd.testing.assert_frame_equal(_sorted(got_clean), _sorted(clean.toPandas()))
 
     rejected = cleaning.rejected_transactions(raw, intake.PURCHASE_FEED_MAPPING, intake.REJECTED_COLUMNS).toPandas()
-    got_rejected = feeds.read_appended(spark, f"{out}/quarantine").toPandas()
+    got_rejected = feeds.read_appended(spark, f"{out}/quarantine", raw.schema).toPandas()
     pd.testing.assert_frame_equal(_sorted(got_rejected), _sorted(rejected))
     assert len(got_clean) + len(got_rejected) == source.num_rows
+
+
+def test_nothing_landed_yet_gives_empty_results(spark, scratch):
+    assert feeds.current_totals(spark, f"{scratch}/never-written").count() == 0
+    assert feeds.current_quality_counts(spark, f"{scratch}/never-written").first()["RowsIn"] == 0
