@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from segmint.plans import history, intake, scoring, segmentation
+from segmint.plans import feed_health, history, intake, scoring, segmentation
 from tests.oracle_compare import assert_same_rows, duckdb_over
 
 CASES = [
@@ -35,6 +35,8 @@ CASES = [
     (history.rfm_snapshots, history.RFM_SNAPSHOTS_SQL),
     (history.score_migration, history.SCORE_MIGRATION_SQL),
     (history.storefront_rfm_scores, history.STOREFRONT_RFM_SCORES_SQL),
+    (feed_health.redelivery_counts, feed_health.REDELIVERY_COUNTS_SQL),
+    (feed_health.late_arrivals, feed_health.LATE_ARRIVALS_SQL),
 ]
 
 
