@@ -15,7 +15,7 @@ from segmint.operators import cleaning
 from segmint.plans.sql_fragments import CLEAN, TYPED, TYPED_WITH_RAW, with_ctes
 from segmint.sources.csv import read_csv, write_csv
 from segmint.sources.paths import output_path
-from segmint.sources.tables import PURCHASE_FEED_MAPPING, read_table, scan_transactions
+from segmint.sources.tables import PURCHASE_FEED_MAPPING, read_table, scan_transactions, spread_small_scan
 
 CLEAN_SCHEMA = T.StructType(
     [
@@ -135,7 +135,7 @@ def export_sorted_transactions(clean: DataFrame, path: str) -> DataFrame:
 
 def transactions_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted CSV export of the clean purchases, as read back from the files."""
-    clean = clean_purchases(read_purchases(spark, data_dir))
+    clean = clean_purchases(spread_small_scan(read_purchases(spark, data_dir)))
     return export_sorted_transactions(clean, output_path(spark, "transactions_export"))
 
 
@@ -156,7 +156,8 @@ def ingest(raw: DataFrame, output_dir: str) -> DataFrame:
     spark = raw.sparkSession
     spark.createDataFrame([row], counts.schema).write.mode("overwrite").parquet(f"{output_dir}/quality_counts")
     clean = cleaning.clean_transactions(typed)
-    export_sorted_transactions(clean, f"{output_dir}/transactions_sorted_csv")
+    spread = cleaning.clean_transactions(cleaning.coerce_types(mapped_purchases(spread_small_scan(raw))))
+    export_sorted_transactions(spread, f"{output_dir}/transactions_sorted_csv")
     return clean
 
 

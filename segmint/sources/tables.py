@@ -77,3 +77,17 @@ def scan_transactions(df: DataFrame, mapping: Mapping[str, str] | None = None) -
     check_required_columns(df, mapping)
     source_to_field = {src: field for field, src in mapping.items()}
     return df.select([F.col(c).alias(source_to_field.get(c, c)) for c in df.columns])
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer splits than there are cores before heavy per-row work.
+
+    A feed stored as a few large row groups scans in a few tasks; when the rows are then
+    parsed more than once (as in a range-partitioned sort, which samples and then shuffles),
+    one round-robin shuffle up front lets every core parse. A feed of many files already has
+    enough splits and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
