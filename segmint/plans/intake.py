@@ -15,7 +15,13 @@ from segmint.operators import cleaning
 from segmint.plans.sql_fragments import CLEAN, TYPED, TYPED_WITH_RAW, with_ctes
 from segmint.sources.csv import read_csv, write_csv
 from segmint.sources.paths import output_path
-from segmint.sources.tables import PURCHASE_FEED_MAPPING, read_table, scan_transactions, spread_small_scan
+from segmint.sources.tables import (
+    PURCHASE_FEED_MAPPING,
+    conform_feed_types,
+    read_table,
+    scan_transactions,
+    spread_small_scan,
+)
 
 CLEAN_SCHEMA = T.StructType(
     [
@@ -148,6 +154,8 @@ def ingest(raw: DataFrame, output_dir: str) -> DataFrame:
     """
     mapped = mapped_purchases(raw)
     cleaning.require_rows(raw, cleaning.EmptyInputError, "The transactions table is empty.")
+    raw = conform_feed_types(raw)
+    mapped = mapped_purchases(raw)
     typed = cleaning.coerce_types(mapped)
     counts = cleaning.quality_counts(typed)
     row = counts.first()

@@ -57,6 +57,24 @@ def read_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", True).schema(text_schema).csv(path)
 
 
+def conform_feed_types(df: DataFrame, schema: T.StructType = PURCHASE_FEED_SCHEMA) -> DataFrame:
+    """Give known feed columns that arrived as text (e.g. from CSV) their stored types.
+
+    Only columns outside the three required fields are converted, with ``try_cast``; the key,
+    date and amount stay text for the strict parsers. Columns already typed are untouched.
+    """
+    required_sources = set(PURCHASE_FEED_MAPPING.values())
+    wanted = {f.name: f.dataType for f in schema.fields if f.name not in required_sources}
+    cols = []
+    for field in df.schema.fields:
+        target = wanted.get(field.name)
+        if target is not None and isinstance(field.dataType, T.StringType) and not isinstance(target, T.StringType):
+            cols.append(F.col(field.name).try_cast(target).alias(field.name))
+        else:
+            cols.append(F.col(field.name))
+    return df.select(cols)
+
+
 def check_required_columns(df: DataFrame, mapping: Mapping[str, str]) -> None:
     """Fail before any job runs when a mapped source column is absent."""
     present = set(df.columns)

@@ -142,3 +142,41 @@ def test_nan_keys_and_amounts_of_typed_sources_are_missing(spark):
     typed = cleaning.coerce_types(df)
     assert cleaning.clean_transactions(typed).count() == 0
     assert cleaning.quality_counts(typed).first()["InvalidRows"] == 3
+
+
+def test_csv_feed_ingests_like_parquet(spark, data_root, scratch):
+    import os
+
+    from segmint.plans import intake
+    from segmint.sources.tables import read_purchase_csv
+
+    folder = os.path.join(data_root, "sf0.001")
+    parquet = intake.read_purchases(spark, folder)
+    csv_path = os.path.join(scratch, "feed-csv")
+    # The feed as text files, the way a shop export lands.
+    parquet.select([F.col(c).cast("string").alias(c) for c in parquet.columns]).write.mode("overwrite").option(
+        "header", True
+    ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option(
+        "emptyValue", '""'
+    ).option("escape", '"').csv(csv_path)
+    from_csv = intake.ingest(read_purchase_csv(spark, csv_path), os.path.join(scratch, "ingest-csv"))
+    from_parquet = intake.ingest(parquet, os.path.join(scratch, "ingest-parquet"))
+    assert from_csv.schema == from_parquet.schema
+    assert sorted(map(tuple, from_csv.collect()), key=repr) == sorted(map(tuple, from_parquet.collect()), key=repr)
+
+
+def test_ingest_fails_before_writing_on_empty_or_incomplete_feeds(spark, scratch):
+    import os
+
+    from segmint.plans import intake
+    from segmint.sources.tables import PURCHASE_FEED_SCHEMA
+
+    empty = spark.createDataFrame([], PURCHASE_FEED_SCHEMA)
+    with pytest.raises(cleaning.EmptyInputError):
+        intake.ingest(empty, os.path.join(scratch, "ingest-empty"))
+    assert not os.path.exists(os.path.join(scratch, "ingest-empty"))
+    with pytest.raises(MissingColumnsError):
+        intake.ingest(empty.drop("amount"), os.path.join(scratch, "ingest-missing"))
+    only_bad = spark.createDataFrame([(1, "c", "2025-01-01", "-5", "web", "shop-de", dt.datetime(2025, 1, 2), "f")], PURCHASE_FEED_SCHEMA)
+    with pytest.raises(cleaning.NothingLeftError):
+        intake.ingest(only_bad, os.path.join(scratch, "ingest-bad"))
