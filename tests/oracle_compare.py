@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -22,6 +23,8 @@ def _canonical(df: pd.DataFrame) -> list[str]:
         col = out[c]
         if col.dtype == object:
             col = col.map(lambda v: float(v) if hasattr(v, "as_tuple") else v)
+            # Spark returns DATE as datetime.date, DuckDB as a timestamp at midnight.
+            col = col.map(lambda v: pd.Timestamp(v) if type(v) is datetime.date else v)
         if pd.api.types.is_float_dtype(col) or col.dtype == object:
             col = col.map(lambda v: round(v, 6) if isinstance(v, float) and v == v else v)
         out[c] = col.map(lambda v: "NULL" if v is None or (isinstance(v, float) and v != v) or v is pd.NaT else str(v))
