@@ -402,3 +402,10 @@ def orders_segmentation_run(spark: SparkSession, data_dir: str) -> DataFrame:
         mapping=scoring_jobs.ORDERS_MAPPING,
         with_intake=False,
     )
+
+
+def segment_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each segment of the 2026-01-01 segmentation buys across sales channels."""
+    clean = scoring_jobs.purchases_clean(spark, data_dir).persist()
+    scored = scoring_jobs.score_clean(clean, scoring_jobs.AS_OF).persist()
+    return reports.channel_mix(clean, segment_customers(scored).segmented)

@@ -108,3 +108,37 @@ def test_csv_round_trip_is_exact(spark, scratch):
     assert "E7" not in text and "E11" not in text and "T00" not in text
     back = read_csv(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_channel_mix_matches_brute_force(spark, segmented):
+    # Made-up purchases: a heavy customer, repeated rows, a null channel and a customer with
+    # no segment (left out of the mix).
+    rows = [("2", "web", 10.10)] * 40 + [("2", "app", 0.2)] * 7 + [
+        ("1", "web", 5.0), ("1", "web", 5.0), ("1", None, 2.5), ("1", "store", 1.01),
+        ("4", "store", 3.3), ("4", "marketplace", 0.7),
+        ("3", "app", 9.99),
+        ("9", "web", 100.0),
+    ]
+    clean = spark.createDataFrame(rows, "CustomerID string, channel string, TransactionAmount double")
+    got = reports.channel_mix(clean.repartition(3), segmented).collect()
+
+    segment_of = {r.CustomerID: r.Segment for r in segmented.collect()}
+    expected: dict[tuple, list] = {}
+    for cid, channel, amount in rows:
+        if cid not in segment_of:
+            continue
+        cell = expected.setdefault((segment_of[cid], channel), [0, set(), 0])
+        cell[0] += 1
+        cell[1].add(cid)
+        cell[2] += round(amount * 100)
+    totals: dict[str, int] = {}
+    for (segment, _), cell in expected.items():
+        totals[segment] = totals.get(segment, 0) + cell[0]
+    assert {(r.Segment, r.Channel): (r.Purchases, r.Customers, r.Spend) for r in got} == {
+        key: (cell[0], len(cell[1]), cell[2] / 100) for key, cell in expected.items()
+    }
+    for r in got:
+        assert r.PurchaseShare == pytest.approx(r.Purchases / totals[r.Segment])
+    # Business order of segments, named channels before the null one.
+    assert [(r.Segment, r.Channel) for r in got][:3] == [("Champions", "app"), ("Champions", "web"), ("Loyal Customers", "marketplace")]
+    assert [r.Channel for r in got if r.Segment == "Loyal Customers"] == ["marketplace", "store", "web", None]
