@@ -143,13 +143,19 @@ RFM_SNAPSHOTS_SQL = with_ctes(
 ) + "SELECT run_id, CustomerID, Recency, Frequency, Monetary, R_Score, F_Score, M_Score, CAST(R_Score + F_Score + M_Score AS INTEGER) AS RFM_Score FROM scores"
 
 
-def migration(snapshots: DataFrame, runs: DataFrame, prefix: str = "monthly-") -> DataFrame:
-    """Counts of (previous total score -> current total score) per monthly run."""
+def consecutive_runs(runs: DataFrame, prefix: str = "monthly-") -> DataFrame:
+    """``run_id, prev_run``: each run whose label starts with ``prefix`` and the one before it."""
     monthly = runs.where(F.col("label").startswith(prefix)).select("run_id", "as_of")
     order = Window.orderBy("as_of", "run_id")
     # The settings table has a few rows, so this unpartitioned window is tiny.
     pairs = monthly.withColumn("prev_run", F.lag("run_id").over(order)).where(F.col("prev_run").isNotNull())
-    current = snapshots.join(F.broadcast(pairs.select("run_id", "prev_run")), "run_id").select(
+    return pairs.select("run_id", "prev_run")
+
+
+def migration(snapshots: DataFrame, runs: DataFrame, prefix: str = "monthly-") -> DataFrame:
+    """Counts of (previous total score -> current total score) per monthly run."""
+    pairs = consecutive_runs(runs, prefix)
+    current = snapshots.join(F.broadcast(pairs), "run_id").select(
         "run_id", "prev_run", "CustomerID", F.col("RFM_Score").alias("ToScore")
     )
     previous = snapshots.select(
@@ -224,13 +230,20 @@ def segment_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_new_customers_between(clean, read_runs(spark, data_dir), fit_run=13, apply_run=19)
 
 
-def size_trend(clean: DataFrame, runs: DataFrame, playbook: DataFrame) -> DataFrame:
-    """Segment every run's snapshot with its own settings; customers per segment and run."""
+def segments_per_run(clean: DataFrame, runs: DataFrame) -> DataFrame:
+    """Segment every run's snapshot with its own settings, all runs fitted together.
+
+    One row per (run_id, customer) with the segmentation columns.
+    """
     settings = _run_settings(runs)
     snaps = snapshot_scores(clean, runs).persist()
     per_group = {(rid,): s for rid, s in settings.items()}
-    seg = segmentation.segment_customers(snaps, SweepSettings(), group_cols=["run_id"], per_group=per_group)
-    counts = seg.segmented.groupBy("run_id", "Segment").agg(F.count(F.lit(1)).alias("CustomerCount"))
+    return segmentation.segment_customers(snaps, SweepSettings(), group_cols=["run_id"], per_group=per_group).segmented
+
+
+def size_trend(clean: DataFrame, runs: DataFrame, playbook: DataFrame) -> DataFrame:
+    """Segment every run's snapshot with its own settings; customers per segment and run."""
+    counts = segments_per_run(clean, runs).groupBy("run_id", "Segment").agg(F.count(F.lit(1)).alias("CustomerCount"))
     grid = runs.select("run_id", "label", "as_of").crossJoin(
         F.broadcast(playbook.select(F.col("segment").alias("Segment"), "display_order"))
     )
@@ -241,6 +254,42 @@ def size_trend(clean: DataFrame, runs: DataFrame, playbook: DataFrame) -> DataFr
     )
 
 
+def segment_transitions(segmented_runs: DataFrame, runs: DataFrame, prefix: str = "monthly-") -> DataFrame:
+    """How customers moved between segments from each monthly run to the next.
+
+    One row per (run_id, FromSegment, ToSegment) with at least one customer: ToSegment is the
+    customer's segment in the run, FromSegment in the previous monthly run (null for customers
+    new in the run). ShareOfFrom is the part of the FromSegment customers that went to
+    ToSegment, so the rows of one FromSegment add up to one; Stayed marks the diagonal. Both
+    sides are joined on (run, customer), so no key holds more than one row per side.
+    """
+    pairs = consecutive_runs(runs, prefix)
+    current = segmented_runs.join(F.broadcast(pairs), "run_id").select(
+        "run_id", "prev_run", "CustomerID", F.col("Segment").alias("ToSegment")
+    )
+    previous = segmented_runs.select(F.col("run_id").alias("prev_run"), "CustomerID", F.col("Segment").alias("FromSegment"))
+    moved = current.join(previous, ["prev_run", "CustomerID"], "left")
+    counts = moved.groupBy("run_id", "prev_run", "FromSegment", "ToSegment").agg(F.count(F.lit(1)).alias("Customers"))
+    # At most (segments + 1) x segments rows per run in each window partition.
+    from_side = Window.partitionBy("run_id", "FromSegment")
+    return counts.select(
+        "run_id",
+        "prev_run",
+        "FromSegment",
+        "ToSegment",
+        "Customers",
+        (F.col("Customers") / F.sum("Customers").over(from_side)).alias("ShareOfFrom"),
+        F.coalesce(F.col("FromSegment") == F.col("ToSegment"), F.lit(False)).alias("Stayed"),
+    )
+
+
+def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment moves between consecutive monthly analysis dates, each run segmented on its own."""
+    runs = read_runs(spark, data_dir)
+    clean = scoring_jobs.purchases_clean(spark, data_dir)
+    return segment_transitions(segments_per_run(clean, runs).persist(), runs)
+
+
 def segment_size_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per segment for every stored analysis date, each run with its own settings."""
     clean = scoring_jobs.purchases_clean(spark, data_dir)

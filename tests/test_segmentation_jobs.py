@@ -108,3 +108,36 @@ def test_new_customers_use_the_fitted_segmentation(spark, data_root):
     snaps = history.rfm_snapshots(spark, folder).toPandas()
     assert set(result["CustomerID"]) == set(snaps[snaps.run_id == 19]["CustomerID"])
     assert result.groupby("Cluster")["Segment"].nunique().max() == 1
+
+
+def test_segment_transitions_match_brute_force(spark):
+    import datetime as dt
+
+    # Made-up runs: three monthly ones out of date order, and a yearly one that is skipped.
+    runs = spark.createDataFrame(
+        [(1, "monthly-a", dt.date(2025, 1, 1)), (3, "monthly-c", dt.date(2025, 3, 1)),
+         (2, "monthly-b", dt.date(2025, 2, 1)), (9, "yearly", dt.date(2025, 2, 15))],
+        "run_id long, label string, as_of date",
+    )
+    segs = ["Champions", "Loyal Customers", "At-Risk", "Lost Customers"]
+    rows = []
+    for run in (1, 2, 3, 9):
+        for c in range(40):
+            if (c + run) % 7 == 0:
+                continue  # absent from this run
+            rows.append((run, f"c{c}", segs[(c * run + c // 5) % 4]))
+    segmented = spark.createDataFrame(rows, "run_id long, CustomerID string, Segment string")
+    got = history.segment_transitions(segmented.repartition(3), runs).collect()
+
+    seg_of = {(r, c): s for r, c, s in rows}
+    expected: dict[tuple, int] = {}
+    for run, prev in ((2, 1), (3, 2)):
+        for (r, c), to in seg_of.items():
+            if r == run:
+                key = (run, prev, seg_of.get((prev, c)), to)
+                expected[key] = expected.get(key, 0) + 1
+    assert {(r.run_id, r.prev_run, r.FromSegment, r.ToSegment): r.Customers for r in got} == expected
+    for r in got:
+        from_total = sum(n for (run, _, f, _), n in expected.items() if run == r.run_id and f == r.FromSegment)
+        assert r.ShareOfFrom == pytest.approx(r.Customers / from_total)
+        assert r.Stayed == (r.FromSegment == r.ToSegment)
