@@ -230,15 +230,46 @@ def segment_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_new_customers_between(clean, read_runs(spark, data_dir), fit_run=13, apply_run=19)
 
 
-def segments_per_run(clean: DataFrame, runs: DataFrame) -> DataFrame:
-    """Segment every run's snapshot with its own settings, all runs fitted together.
-
-    One row per (run_id, customer) with the segmentation columns.
-    """
+def run_segmentations(clean: DataFrame, runs: DataFrame) -> segmentation.Segmentation:
+    """Segment every run's snapshot with its own settings, all runs fitted together."""
     settings = _run_settings(runs)
     snaps = snapshot_scores(clean, runs).persist()
     per_group = {(rid,): s for rid, s in settings.items()}
-    return segmentation.segment_customers(snaps, SweepSettings(), group_cols=["run_id"], per_group=per_group).segmented
+    return segmentation.segment_customers(snaps, SweepSettings(), group_cols=["run_id"], per_group=per_group)
+
+
+def segments_per_run(clean: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per (run_id, customer) with the segmentation columns of that run."""
+    return run_segmentations(clean, runs).segmented
+
+
+def centre_drift(seg: segmentation.Segmentation, runs: DataFrame) -> DataFrame:
+    """Every run's chosen clusters: label, size, centre in the run's z-scores and mean features.
+
+    The z-score centres place the clusters within their own snapshot; the unscaled means
+    (days, purchases, spend) are comparable across analysis dates. All inputs have one row
+    per (run, cluster), so the joins are between small tables.
+    """
+    profile = seg.labels.select(
+        "run_id", "Cluster", F.col("SegmentLabel").alias("Segment"), "QualityScore",
+        F.col("Recency").alias("MeanRecency"), F.col("Frequency").alias("MeanFrequency"), F.col("Monetary").alias("MeanMonetary"),
+    )
+    return (
+        runs.select("run_id", "label", "as_of")
+        .join(seg.centres, "run_id")
+        .join(profile, ["run_id", "Cluster"])
+        .select(
+            "run_id", "label", "as_of", "Cluster", "Segment", "Customers", *segmentation.SCALED,
+            "MeanRecency", "MeanFrequency", "MeanMonetary", "QualityScore",
+        )
+        .orderBy("as_of", "run_id", "Cluster")
+    )
+
+
+def cluster_centres_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the chosen clusters move over the stored analysis dates, each run with its settings."""
+    runs = read_runs(spark, data_dir)
+    return centre_drift(run_segmentations(scoring_jobs.purchases_clean(spark, data_dir), runs), runs)
 
 
 def size_trend(clean: DataFrame, runs: DataFrame, playbook: DataFrame) -> DataFrame:

@@ -141,3 +141,31 @@ def test_segment_transitions_match_brute_force(spark):
         from_total = sum(n for (run, _, f, _), n in expected.items() if run == r.run_id and f == r.FromSegment)
         assert r.ShareOfFrom == pytest.approx(r.Customers / from_total)
         assert r.Stayed == (r.FromSegment == r.ToSegment)
+
+
+def test_centre_drift_agrees_with_the_members(spark, data_root):
+    from segmint.plans import scoring as scoring_jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    runs = history.read_runs(spark, folder)
+    seg = history.run_segmentations(scoring_jobs.purchases_clean(spark, folder), runs)
+    drift = history.centre_drift(seg, runs).toPandas()
+    members = seg.segmented.toPandas()
+    assert set(drift["run_id"]) == set(members["run_id"])
+    by_cluster = members.groupby(["run_id", "Cluster"])
+    expected = by_cluster.agg(
+        Customers=("CustomerID", "size"), Segment=("Segment", "first"), MeanRecency=("Recency", "mean"),
+        MeanFrequency=("Frequency", "mean"), MeanMonetary=("Monetary", "mean"),
+        **{c: (c, "mean") for c in SCALED},
+    ).reset_index()
+    assert (by_cluster["Segment"].nunique() == 1).all()
+    merged = drift.merge(expected, on=["run_id", "Cluster"], suffixes=("", "_members"))
+    assert len(merged) == len(drift) == len(expected)
+    assert (merged["Customers"] == merged["Customers_members"]).all()
+    assert (merged["Segment"] == merged["Segment_members"]).all()
+    for c in ["MeanRecency", "MeanFrequency", "MeanMonetary"]:
+        assert np.allclose(merged[c], merged[f"{c}_members"], rtol=1e-9)
+    # The chosen model is refined until no customer changes cluster, so each centre is the
+    # mean of its members.
+    for c in SCALED:
+        assert np.allclose(merged[c], merged[f"{c}_members"], atol=1e-9)
