@@ -47,11 +47,16 @@ def snapshot_dates(runs: DataFrame) -> list[dt.datetime]:
     return sorted(r["as_of"] for r in runs.select("as_of").distinct().collect())
 
 
-def snapshot_features(clean: DataFrame, dates: list[dt.datetime]) -> DataFrame:
-    """RFM features per (snapshot index, customer) from purchases before each date."""
+def snapshot_features(clean: DataFrame, dates: list[dt.datetime], visible_from: F.Column | None = None) -> DataFrame:
+    """RFM features per (snapshot index, customer) from purchases before each date.
+
+    ``visible_from`` is the time from which a row counts towards a snapshot (default: its
+    order time); Recency always uses the order time.
+    """
+    visible_from = visible_from if visible_from is not None else F.col("OrderDate")
     interval = None
     for i, d in enumerate(dates):
-        cond = F.col("OrderDate") < _as_of_literal(d)
+        cond = visible_from < _as_of_literal(d)
         interval = F.when(cond, F.lit(i)) if interval is None else interval.when(cond, F.lit(i))
     partial = (
         clean.withColumn("_interval", interval)
@@ -94,10 +99,10 @@ def run_index(runs: DataFrame, dates: list[dt.datetime]) -> DataFrame:
     return runs.withColumn(_SNAP, snap)
 
 
-def snapshot_scores(clean: DataFrame, runs: DataFrame) -> DataFrame:
+def snapshot_scores(clean: DataFrame, runs: DataFrame, visible_from: F.Column | None = None) -> DataFrame:
     """Scores per (run, customer); runs sharing an analysis date share one computation."""
     dates = snapshot_dates(runs)
-    feats = snapshot_features(clean, dates).persist()
+    feats = snapshot_features(clean, dates, visible_from).persist()
     scored = scoring.rfm_scores(feats, group_cols=[_SNAP])
     index = run_index(runs, dates).select("run_id", _SNAP)
     return scored.join(F.broadcast(index), _SNAP).select("run_id", *scoring_jobs.SCORE_OUTPUT)
@@ -143,6 +148,81 @@ RFM_SNAPSHOTS_SQL = with_ctes(
 ) + "SELECT run_id, CustomerID, Recency, Frequency, Monetary, R_Score, F_Score, M_Score, CAST(R_Score + F_Score + M_Score AS INTEGER) AS RFM_Score FROM scores"
 
 
+SCORE_COLUMNS = ["R_Score", "F_Score", "M_Score", "RFM_Score"]
+
+
+def landing_impact(clean: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run: how the snapshot changes when only purchases already landed by its date count.
+
+    The usual snapshot takes every purchase ordered before the analysis date; the as-landed
+    one also needs ``ingested_at`` before that date (a row with no landing time counts by its
+    order time). Both are scored on their own, then joined per (run, customer), a key with at
+    most one row per side. Counts: customers of each snapshot, customers missing from the
+    as-landed one, and customers present in both whose total score or any of the three
+    scores differs.
+    """
+    full = snapshot_scores(clean, runs).select(
+        "run_id", "CustomerID", *[F.col(c).alias(f"_full_{c}") for c in SCORE_COLUMNS]
+    )
+    landed = snapshot_scores(clean, runs, F.greatest(F.col("OrderDate"), F.col("ingested_at"))).select(
+        "run_id", "CustomerID", F.lit(True).alias("_landed"), *[F.col(c).alias(f"_landed_{c}") for c in SCORE_COLUMNS]
+    )
+    pairs = full.withColumn("_full", F.lit(True)).join(landed, ["run_id", "CustomerID"], "full")
+    both = F.col("_full").isNotNull() & F.col("_landed").isNotNull()
+    differs = {c: F.col(f"_full_{c}") != F.col(f"_landed_{c}") for c in SCORE_COLUMNS}
+    counts = pairs.groupBy("run_id").agg(
+        F.count("_full").alias("Customers"),
+        F.count("_landed").alias("CustomersAsLanded"),
+        F.count_if(F.col("_full").isNotNull() & F.col("_landed").isNull()).alias("MissingCustomers"),
+        F.count_if(both & differs["RFM_Score"]).alias("ChangedRFMScore"),
+        F.count_if(both & (differs["R_Score"] | differs["F_Score"] | differs["M_Score"])).alias("ChangedAnyScore"),
+    )
+    names = ["Customers", "CustomersAsLanded", "MissingCustomers", "ChangedRFMScore", "ChangedAnyScore"]
+    return runs.select("run_id", "as_of").join(counts, "run_id", "left").select(
+        "run_id", "as_of", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in names]
+    )
+
+
+def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores that a snapshot taken on each stored analysis date would have got wrong."""
+    return landing_impact(scoring_jobs.purchases_clean(spark, data_dir), read_runs(spark, data_dir))
+
+
+LATE_ARRIVAL_IMPACT_SQL = with_ctes(
+    TYPED,
+    CLEAN,
+    # Each run twice: v = 0 counts purchases by order time, v = 1 as landed.
+    """totals AS (
+  SELECT r.run_id, r.v, c.CustomerID, max(c.OrderDate) AS LastOrderDate, count(*) AS Frequency,
+         CAST(round_even(sum(CAST(c.TransactionAmount AS DECIMAL(24,6))), 2) AS DOUBLE) AS Monetary,
+         any_value(r.as_of) AS as_of
+  FROM clean c JOIN (SELECT run_id, as_of, v FROM analysis_runs, (VALUES (0), (1)) t(v)) r
+    ON c.OrderDate < r.as_of AND (r.v = 0 OR greatest(c.OrderDate, c.ingested_at) < r.as_of)
+  GROUP BY r.run_id, r.v, c.CustomerID
+)""",
+    """features AS (
+  SELECT run_id, v, CustomerID,
+         CAST(floor((epoch_us(as_of) - epoch_us(LastOrderDate)) / 86400000000.0) AS BIGINT) AS Recency,
+         Frequency, Monetary
+  FROM totals
+)""",
+    ranks("run_id, v"),
+    scores("run_id, v"),
+    """pairs AS (
+  SELECT coalesce(f.run_id, l.run_id) AS run_id, f.CustomerID AS full_id, l.CustomerID AS landed_id,
+         f.RFM_Score <> l.RFM_Score AS total_differs,
+         f.R_Score <> l.R_Score OR f.F_Score <> l.F_Score OR f.M_Score <> l.M_Score AS any_differs
+  FROM (SELECT * FROM scores WHERE v = 0) f
+  FULL OUTER JOIN (SELECT * FROM scores WHERE v = 1) l ON f.run_id = l.run_id AND f.CustomerID = l.CustomerID
+)""",
+) + """SELECT r.run_id, r.as_of, count(p.full_id) AS Customers, count(p.landed_id) AS CustomersAsLanded,
+       count(*) FILTER (WHERE p.full_id IS NOT NULL AND p.landed_id IS NULL) AS MissingCustomers,
+       count(*) FILTER (WHERE p.full_id IS NOT NULL AND p.landed_id IS NOT NULL AND p.total_differs) AS ChangedRFMScore,
+       count(*) FILTER (WHERE p.full_id IS NOT NULL AND p.landed_id IS NOT NULL AND p.any_differs) AS ChangedAnyScore
+FROM analysis_runs r LEFT JOIN pairs p ON p.run_id = r.run_id
+GROUP BY r.run_id, r.as_of"""
+
+
 def consecutive_runs(runs: DataFrame, prefix: str = "monthly-") -> DataFrame:
     """``run_id, prev_run``: each run whose label starts with ``prefix`` and the one before it."""
     monthly = runs.where(F.col("label").startswith(prefix)).select("run_id", "as_of")

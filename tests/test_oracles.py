@@ -37,6 +37,7 @@ CASES = [
     (history.storefront_rfm_scores, history.STOREFRONT_RFM_SCORES_SQL),
     (feed_health.redelivery_counts, feed_health.REDELIVERY_COUNTS_SQL),
     (feed_health.late_arrivals, feed_health.LATE_ARRIVALS_SQL),
+    (history.late_arrival_impact, history.LATE_ARRIVAL_IMPACT_SQL),
 ]
 
 
