@@ -53,14 +53,19 @@ def snapshot_features(clean: DataFrame, dates: list[dt.datetime], visible_from:
     ``visible_from`` is the time from which a row counts towards a snapshot (default: its
     order time); Recency always uses the order time.
     """
+    if not dates:
+        raise ValueError("No analysis dates to take snapshots at.")
     visible_from = visible_from if visible_from is not None else F.col("OrderDate")
     interval = None
     for i, d in enumerate(dates):
         cond = visible_from < _as_of_literal(d)
         interval = F.when(cond, F.lit(i)) if interval is None else interval.when(cond, F.lit(i))
+    # Filter on one comparison with the last date rather than on the interval: a filter is
+    # pushed below the projection that parses the order time, and a CASE over every date
+    # would repeat the parser once per date there.
     partial = (
-        clean.withColumn("_interval", interval)
-        .where(F.col("_interval").isNotNull())
+        clean.where(visible_from < _as_of_literal(dates[-1]))
+        .withColumn("_interval", interval)
         .groupBy("CustomerID", "_interval")
         .agg(
             F.max("OrderDate").alias("_last"),
