@@ -7,10 +7,10 @@ the first ``n - ceil(percent * n) + 1`` of ``n``; with prefixes longer by ``l -
 must match it more often, which pays when its prefix holds common shingles. A pair is verified if
 it shares as many prefix shingles as the less demanding of the two asks for. No link is lost.
 
-Documents with equal sets count as one node. Each shingle's list is first compared with one of its
-members only, a star; usually that joins a group of near copies at once. Pairs of lists whose
-members then still lie in different components are all examined, so the components are exact
-without expanding large groups into pairs.
+Documents with equal sets count as one node. The documents of each shingle's list are first compared
+with one of them only, the hub; usually that joins a group of near copies at once. Pairs within a
+list whose members then still lie in different components are all examined, so the components are
+exact without expanding large groups into pairs.
 
 Words are lower-cased (A-Z only) runs of anything but white space. With fewer words than a shingle
 has, the whole text is one shingle; without words or text the set is empty and links with nothing.
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmint.llm.components import connected_components
@@ -37,6 +37,8 @@ _COUNTED_AT_ONCE = 1 << 22
 _COMMON_FROM = 8
 _MOST_MATCHES = 8
 _VERIFICATION_COST = 20
+# Document ids (8 bytes each) that may be broadcast; more are joined by shuffle.
+_BROADCAST_IDS = 1_000_000
 
 
 def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
@@ -128,8 +130,8 @@ def _signatures(docs: DataFrame, size: int, percent: int, doc_id: str, text: str
     return stored(rows.mapInArrow(run, "doc_id long, set_id long, n long, matches int, prefix array<long>"), "signatures")
 
 
-def _full_sets(docs: DataFrame, signatures: DataFrame, wanted: DataFrame, size: int, doc_id: str, text: str) -> DataFrame:
-    """``set_id`` and all ``shingles`` of the wanted sets, from one document of each."""
+def _full_sets(docs: DataFrame, signatures: DataFrame, pairs: DataFrame, size: int, doc_id: str, text: str) -> DataFrame:
+    """``set_id`` and all ``shingles`` of the sets in ``pairs``, from one document of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -138,7 +140,11 @@ def _full_sets(docs: DataFrame, signatures: DataFrame, wanted: DataFrame, size:
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))
             yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in sets], pa.int64()), lists], ["set_id", "shingles"])
 
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     holders = signatures.select("doc_id", "set_id").join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    holders = stored(holders, "set-holders")
+    if holders.count() <= _BROADCAST_IDS:
+        holders = F.broadcast(holders)
     texts = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), _texts(docs, text)).join(holders, "doc_id", "left_semi").select("text")
     return stored(texts.mapInArrow(run, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "shingle-sets")
 
@@ -148,6 +154,13 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _possible(percent: int) -> Column:
+    """Whether a pair that shares a prefix shingle can still link: the shingles before it that no
+    other prefix holds are surely not shared."""
+    most = F.least(F.col("a_n") - F.col("a_gap"), F.col("b_n") - F.col("b_gap"))
+    return _alike(F.col("a_n"), F.col("b_n"), percent) & (100 * most >= percent * (F.col("a_n") + F.col("b_n") - most))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
@@ -155,31 +168,51 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def _candidates(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` worth verifying, from one row for each prefix shingle they share.
+
+    Beyond the number of matches this uses the first match's place: what comes before it in
+    either order is not shared.
+    """
+    pairs = rows.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("shared"), F.min(F.least("a_matches", "b_matches")).alias("asked"),
+        (F.min("a_n") - F.min("a_pos")).alias("x"), (F.min("b_n") - F.min("b_pos")).alias("y"), F.min(F.col("a_n") + F.col("b_n")).alias("total"),
+    )
+    most = F.least("x", "y")
+    return pairs.where((F.col("shared") >= F.col("asked")) & (100 * most >= percent * (F.col("total") - most))).select("a", "b")
+
+
+def _side(name: str, source: str = "") -> list[Column]:
+    return [F.col(f"{source}set_id").alias(name), *(F.col(f"{source}{c}").alias(f"{name}_{c}") for c in ("n", "matches", "pos", "gap"))]
+
+
 def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
     lead to (its own if there are none)."""
     signatures = _signatures(docs, size, percent, doc_id, text)
-    nodes = signatures.where("n > 0").dropDuplicates(["set_id"])
-    entries = nodes.select("set_id", "n", "matches", F.explode("prefix").alias("shingle"))
-    lists = entries.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub <> last").select("shingle", "hub")
-    entries = stored(entries.join(lists, "shingle"), "shared-prefixes")
-    sets = _full_sets(docs, signatures, entries.select("set_id").distinct(), size, doc_id, text)
-
-    hubs = nodes.select(F.col("set_id").alias("hub"), F.col("n").alias("hub_n"))
-    stars = entries.where("hub <> set_id").select("hub", "set_id", "n").distinct().join(hubs, "hub").where(_alike(F.col("n"), F.col("hub_n"), percent))
-    stars = stored(stars.select(F.col("hub").alias("a"), F.col("set_id").alias("b")), "stars")
+    entries = signatures.where("n > 0").dropDuplicates(["set_id"]).select("set_id", "n", "matches", F.posexplode("prefix").alias("pos", "shingle"))
+    same = Window.partitionBy("shingle")
+    entries = entries.withColumn("other", F.max("set_id").over(same) != F.min("set_id").over(same)).where("other").drop("other")
+    gap = F.col("pos") + 1 - F.row_number().over(Window.partitionBy("set_id").orderBy("pos"))
+    entries = stored(entries.withColumn("gap", gap), "shared-prefixes")
+
+    # The member with the fewest rarer shingles is the list's hub: of a group of near copies it
+    # has the fewest edits, so it links with every member that links at all.
+    hubs = entries.groupBy("shingle").agg(F.min(F.struct("gap", "set_id", "n", "matches", "pos")).alias("hub"))
+    stars = entries.join(hubs, "shingle").where("hub.set_id <> set_id").select("shingle", *_side("a", "hub."), *_side("b"))
+    stars = stored(_candidates(stars.where(_possible(percent)), percent), "stars")
+    sets = _full_sets(docs, signatures, stars, size, doc_id, text)
     links = stored(_verified(stars, sets, percent), "star-links")
 
     joined = connected_components(links)
-    placed = entries.join(joined, F.col("set_id") == F.col("node"), "left").withColumn("part", F.coalesce("root", "set_id")).drop("node", "root", "hub")
+    placed = entries.join(joined, F.col("set_id") == F.col("node"), "left").withColumn("part", F.coalesce("root", "set_id")).drop("node", "root")
     split = placed.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("shingle")
     placed = stored(placed.join(split, "shingle", "left_semi"), "split-lists")
-    one = placed.select("shingle", *[F.col(c).alias(f"{c}_1") for c in ("set_id", "n", "matches", "part")])
-    two = placed.select("shingle", *[F.col(c).alias(f"{c}_2") for c in ("set_id", "n", "matches", "part")])
-    apart = (F.col("set_id_1") < F.col("set_id_2")) & (F.col("part_1") != F.col("part_2")) & _alike(F.col("n_1"), F.col("n_2"), percent)
-    pairs = one.join(two, "shingle").where(apart).groupBy(F.col("set_id_1").alias("a"), F.col("set_id_2").alias("b")).agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("matches_1", "matches_2")).alias("asked"))
-    pairs = pairs.where("shared >= asked").select("a", "b").join(stars, ["a", "b"], "left_anti")
-    more = stored(_verified(pairs, sets, percent), "other-links")
+    one, two = (placed.select("shingle", F.col("part").alias(f"{name}_part"), *_side(name)) for name in "ab")
+    apart = (F.col("a") < F.col("b")) & (F.col("a_part") != F.col("b_part")) & _possible(percent)
+    known = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = stored(_candidates(one.join(two, "shingle").where(apart), percent).join(known, ["a", "b"], "left_anti"), "other-pairs")
+    more = stored(_verified(pairs, _full_sets(docs, signatures, pairs, size, doc_id, text), percent), "other-links")
     if not more.isEmpty():
         joined = connected_components(links.unionAll(more))
 
