@@ -35,8 +35,9 @@ from segmint.sources import read_table
 _KNOWN_COMMON = 1 << 18
 _COUNTED_AT_ONCE = 1 << 22
 _COMMON_FROM = 8
-_MOST_MATCHES = 8
-_VERIFICATION_COST = 20
+_MOST_MATCHES = 32
+# Partners expected behind a shingle that is not known as common.
+_RARE_PARTNERS = 0.1
 # Document ids (8 bytes each) that may be broadcast; more are joined by shuffle.
 _BROADCAST_IDS = 1_000_000
 
@@ -96,15 +97,17 @@ def common_shingles(docs: DataFrame, size: int, text: str = "text") -> tuple[np.
 def choose_prefix(shingles: np.ndarray, partners: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
     """Matches that a partner must have, and the prefix, given each shingle's estimated partners.
 
-    ``partners`` summed over a prefix and divided by the matches bounds the pairs to verify.
+    A prefix costs one list entry for each shingle. Its partners, added up and divided by the
+    matches asked for, bound the pairs to verify, which cost the reading of a set each.
     """
     order = np.lexsort((shingles, partners))
     n = len(shingles)
     overlap = -(-percent * n // 100)
     matches = np.arange(1, min(_MOST_MATCHES, overlap) + 1)
-    entries = np.concatenate(([0], np.cumsum(partners[order])))[n - overlap + matches]
-    best = int(np.argmin(entries * (1 + _VERIFICATION_COST / matches) + matches))
-    return best + 1, shingles[order[: n - overlap + best + 1]]
+    length = n - overlap + matches
+    pairs = np.cumsum(np.maximum(partners[order], _RARE_PARTNERS))[length - 1] / matches
+    best = int(np.argmin(length + pairs * n))
+    return best + 1, shingles[order[: length[best]]]
 
 
 def _signatures(docs: DataFrame, size: int, percent: int, doc_id: str, text: str) -> DataFrame:
