@@ -146,9 +146,7 @@ def _full_sets(docs: DataFrame, signatures: DataFrame, pairs: DataFrame, size: i
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     holders = signatures.select("doc_id", "set_id").join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     holders = stored(holders, "set-holders")
-    if holders.count() <= _BROADCAST_IDS:
-        holders = F.broadcast(holders)
-    texts = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), _texts(docs, text)).join(holders, "doc_id", "left_semi").select("text")
+    texts = _within(docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), _texts(docs, text)), holders, "doc_id").select("text")
     return stored(texts.mapInArrow(run, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "shingle-sets")
 
 
@@ -157,6 +155,20 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
+def _within(df: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows of ``df`` whose id is listed; a list of proven size is broadcast."""
+    return df.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, column, "left_semi")
+
+
+def _matching(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs that share as many prefix shingles as the less demanding side asks for."""
+    members = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "pair-members")
+    prefixes = _within(nodes, members, "set_id")
+    left, right = (prefixes.select(F.col("set_id").alias(n), F.col("prefix").alias(f"{n}_prefix"), F.col("matches").alias(f"{n}_matches")) for n in "ab")
+    shared = F.size(F.array_intersect("a_prefix", "b_prefix"))
+    return pairs.join(left, "a").join(right, "b").where(shared >= F.least("a_matches", "b_matches")).select("a", "b")
+
+
 def _possible(percent: int) -> Column:
     """Whether a pair that shares a prefix shingle can still link: the shingles before it that no
     other prefix holds are surely not shared."""
@@ -172,38 +184,37 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _candidates(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` worth verifying, from one row for each prefix shingle they share.
-
-    Beyond the number of matches this uses the first match's place: what comes before it in
-    either order is not shared.
-    """
+    """Pairs ``a``, ``b`` that can link, from rows with the prefix shingles they share, the first
+    among them: what comes before it in either order is not shared."""
     pairs = rows.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("shared"), F.min(F.least("a_matches", "b_matches")).alias("asked"),
         (F.min("a_n") - F.min("a_pos")).alias("x"), (F.min("b_n") - F.min("b_pos")).alias("y"), F.min(F.col("a_n") + F.col("b_n")).alias("total"),
     )
     most = F.least("x", "y")
-    return pairs.where((F.col("shared") >= F.col("asked")) & (100 * most >= percent * (F.col("total") - most))).select("a", "b")
+    return pairs.where(100 * most >= percent * (F.col("total") - most)).select("a", "b")
 
 
 def _side(name: str, source: str = "") -> list[Column]:
-    return [F.col(f"{source}set_id").alias(name), *(F.col(f"{source}{c}").alias(f"{name}_{c}") for c in ("n", "matches", "pos", "gap"))]
+    return [F.col(f"{source}set_id").alias(name), *(F.col(f"{source}{c}").alias(f"{name}_{c}") for c in ("n", "pos", "gap", "previous"))]
 
 
 def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
     lead to (its own if there are none)."""
     signatures = _signatures(docs, size, percent, doc_id, text)
-    entries = signatures.where("n > 0").dropDuplicates(["set_id"]).select("set_id", "n", "matches", F.posexplode("prefix").alias("pos", "shingle"))
+    nodes = signatures.where("n > 0").dropDuplicates(["set_id"])
+    entries = nodes.select("set_id", "n", F.posexplode("prefix").alias("pos", "shingle"))
     same = Window.partitionBy("shingle")
     entries = entries.withColumn("other", F.max("set_id").over(same) != F.min("set_id").over(same)).where("other").drop("other")
-    gap = F.col("pos") + 1 - F.row_number().over(Window.partitionBy("set_id").orderBy("pos"))
-    entries = stored(entries.withColumn("gap", gap), "shared-prefixes")
+    own = Window.partitionBy("set_id").orderBy("pos")
+    entries = entries.withColumn("gap", F.col("pos") + 1 - F.row_number().over(own)).withColumn("previous", F.lag("shingle").over(own))
+    entries = stored(entries, "shared-prefixes")
 
     # The member with the fewest rarer shingles is the list's hub: of a group of near copies it
     # has the fewest edits, so it links with every member that links at all.
-    hubs = entries.groupBy("shingle").agg(F.min(F.struct("gap", "set_id", "n", "matches", "pos")).alias("hub"))
+    hubs = entries.groupBy("shingle").agg(F.min(F.struct("gap", "set_id", "n", "pos", "previous")).alias("hub"))
     stars = entries.join(hubs, "shingle").where("hub.set_id <> set_id").select("shingle", *_side("a", "hub."), *_side("b"))
-    stars = stored(_candidates(stars.where(_possible(percent)), percent), "stars")
+    stars = stored(_candidates(stars.where(_possible(percent)), percent), "star-pairs")
+    stars = stored(_matching(stars, nodes), "stars")
     sets = _full_sets(docs, signatures, stars, size, doc_id, text)
     links = stored(_verified(stars, sets, percent), "star-links")
 
@@ -213,8 +224,11 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, doc_id:
     placed = stored(placed.join(split, "shingle", "left_semi"), "split-lists")
     one, two = (placed.select("shingle", F.col("part").alias(f"{name}_part"), *_side(name)) for name in "ab")
     apart = (F.col("a") < F.col("b")) & (F.col("a_part") != F.col("b_part")) & _possible(percent)
+    # Near copies share long runs of their orders; a pair is listed at the start of each run.
+    apart &= F.coalesce(F.col("a_previous") != F.col("b_previous"), F.lit(True))
     known = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = stored(_candidates(one.join(two, "shingle").where(apart), percent).join(known, ["a", "b"], "left_anti"), "other-pairs")
+    pairs = stored(_candidates(one.join(two, "shingle").where(apart), percent).join(known, ["a", "b"], "left_anti"), "run-pairs")
+    pairs = stored(_matching(pairs, nodes), "other-pairs")
     more = stored(_verified(pairs, _full_sets(docs, signatures, pairs, size, doc_id, text), percent), "other-links")
     if not more.isEmpty():
         joined = connected_components(links.unionAll(more))
