@@ -4,7 +4,7 @@ The customer aggregate is one hash aggregation: Spark combines partial aggregate
 each task before the shuffle by customer, so a single account holding a large share of all
 rows costs one partial row per task, not a hot shuffle partition.
 
-Spend is summed as an exact decimal: every amount is cast to ``decimal(24,6)`` (through
+Spend is summed as an exact decimal: every amount is cast to ``decimal(38,12)`` (through
 Java's shortest representation of the double, so ``103.17`` stays ``103.17``), summed, and
 rounded half to even at the cent. The total therefore does not depend on how rows are
 partitioned or ordered. Recency is the elapsed time from the last order to the analysis
@@ -20,7 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MONEY_DECIMAL = "decimal(24,6)"
+# Holds twelve decimals of any amount below 10^26; see ``money_total`` for larger ones.
+MONEY_DECIMAL = "decimal(38,12)"
 MICROS_PER_DAY = 86_400_000_000
 FEATURES = ("Recency", "Frequency", "Monetary")
 
@@ -34,15 +35,20 @@ def as_timestamp(value: dt.datetime | dt.date | str | Column) -> Column:
     if isinstance(value, Column):
         return value.cast("timestamp_ntz")
     if isinstance(value, dt.datetime):
-        return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
-    if isinstance(value, dt.date):
-        return F.lit(dt.datetime(value.year, value.month, value.day)).cast("timestamp_ntz")
+        # As text: a datetime literal would be shifted by the session's time zone.
+        return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def money_sum(amount: Column) -> Column:
-    """Exact decimal sum of a double money column."""
-    return F.sum(amount.cast(MONEY_DECIMAL))
+    """Exact decimal sum of a double money column; null if an amount or the sum is too large."""
+    exact = amount.try_cast(MONEY_DECIMAL)
+    return F.when(F.count_if(exact.isNull() & amount.isNotNull()) == 0, F.try_sum(exact))
+
+
+def money_total(amount: Column) -> Column:
+    """Sum of a double money column in cents, exact while the amounts fit the decimal type."""
+    return F.coalesce(F.bround(money_sum(amount), 2).cast("double"), F.sum(amount))
 
 
 def customer_totals(clean: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -54,7 +60,7 @@ def customer_totals(clean: DataFrame, group_cols: Sequence[str] = ()) -> DataFra
     return clean.groupBy(*keys).agg(
         F.max("OrderDate").alias("LastOrderDate"),
         F.count(F.lit(1)).alias("Frequency"),
-        F.bround(money_sum(F.col("TransactionAmount")), 2).cast("double").alias("Monetary"),
+        money_total(F.col("TransactionAmount")).alias("Monetary"),
     )
 
 
@@ -105,9 +111,9 @@ def enforce_feature_checks(checks: DataFrame) -> dict:
     if row is None or not row["Passed"]:
         details = row.asDict() if row is not None else {}
         if details.get("Customers", 0) == 0:
-            raise FeatureCheckError("Cannot compute RFM features from an empty table.")
+            raise FeatureCheckError("There are no customers to score.")
         if details.get("NullFeatures", 0):
-            raise FeatureCheckError("RFM feature calculation produced null values.")
+            raise FeatureCheckError(f"{details['NullFeatures']} of {details['Customers']} customers lack a feature.")
         raise FeatureCheckError(
             f"The analysis date {details.get('AsOf')} must be later than the newest order {details.get('NewestOrder')}."
         )

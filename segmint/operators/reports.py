@@ -32,14 +32,6 @@ BI_COLUMNS = [
     "ClusterQualityScore",
 ]
 
-# Default marketing actions, in business order; a playbook table overrides them.
-DEFAULT_ACTIONS = {
-    "Champions": "Reward them with member perks and early access, and ask for referrals.",
-    "Loyal Customers": "Upsell with bundles, loyalty points and tailored recommendations.",
-    "At-Risk": "Send a time-limited 20% discount with a come-back message.",
-    "Lost Customers": "Run a win-back offer and a short survey on why they left.",
-}
-
 
 def segment_order_key(c: F.Column) -> F.Column:
     return F.array_position(F.array(*[F.lit(s) for s in SEGMENT_ORDER]), c)
@@ -58,13 +50,6 @@ def segment_summary(segmented: DataFrame, group_cols: Sequence[str] = ()) -> Dat
     return summary.orderBy(*group_cols, segment_order_key(F.col("Segment")))
 
 
-def playbook_frame(spark, actions: dict[str, str] | None = None) -> DataFrame:
-    """A playbook table (segment, display_order, action) from a mapping in business order."""
-    actions = actions or DEFAULT_ACTIONS
-    rows = [(s, i + 1, actions[s]) for i, s in enumerate(SEGMENT_ORDER) if s in actions]
-    return spark.createDataFrame(rows, "segment string, display_order int, action string")
-
-
 def strategy_report(segmented: DataFrame, playbook: DataFrame) -> DataFrame:
     """Every playbook segment with its size (0 if empty) and action, in display order.
 

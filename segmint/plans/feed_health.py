@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmint.operators import cleaning
+from segmint.operators.features import as_timestamp
 from segmint.plans import intake
-from segmint.plans.history import read_runs
+from segmint.plans.history import read_runs, snapshot_dates
 from segmint.plans.sql_fragments import CLEAN, TYPED, with_ctes
 
 FEED_COLUMNS = ["purchase_id", "customer_id", "order_date", "amount", "channel", "storefront", "ingested_at", "source_file"]
@@ -21,17 +22,17 @@ FEED_COLUMNS = ["purchase_id", "customer_id", "order_date", "amount", "channel",
 def repeated_deliveries(raw: DataFrame) -> DataFrame:
     """Per landing day: rows, distinct purchases, redeliveries and exact copies.
 
-    A redelivery is a row whose purchase landed earlier from another file; an exact copy is a
+    A redelivery is a row whose purchase had landed before from another file; an exact copy is a
     row equal in every column to an earlier one (so the first occurrence is not counted).
     """
-    order = Window.partitionBy("purchase_id").orderBy("ingested_at", "source_file")
-    first_file = F.first("source_file").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    first_landing = F.min("ingested_at").over(Window.partitionBy("purchase_id"))
+    landed = F.unix_micros(F.col("ingested_at").cast("timestamp"))
+    earlier = Window.partitionBy("purchase_id").orderBy(landed).rangeBetween(Window.unboundedPreceding, -1)
+    other_file = (F.min("source_file").over(earlier) != F.col("source_file")) | (F.max("source_file").over(earlier) != F.col("source_file"))
     copies = Window.partitionBy(*FEED_COLUMNS)
     flagged = raw.select(
         F.to_date("ingested_at").alias("LandingDate"),
         "purchase_id",
-        ((F.col("ingested_at") > first_landing) & (F.col("source_file") != first_file)).alias("_redelivered"),
+        F.coalesce(other_file, F.lit(False)).alias("_redelivered"),
         (F.row_number().over(copies.orderBy("source_file")) > 1).alias("_copy"),
     )
     return flagged.groupBy("LandingDate").agg(
@@ -49,14 +50,13 @@ def redelivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REDELIVERY_COUNTS_SQL = """WITH flagged AS (
   SELECT CAST(ingested_at AS DATE) AS LandingDate, purchase_id,
-         ingested_at > min(ingested_at) OVER (PARTITION BY purchase_id)
-           AND source_file <> first_value(source_file) OVER (
-             PARTITION BY purchase_id ORDER BY ingested_at, source_file
-             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS redelivered,
+         source_file <> min(source_file) OVER earlier OR source_file <> max(source_file) OVER earlier AS redelivered,
          row_number() OVER (
            PARTITION BY purchase_id, customer_id, order_date, amount, channel, storefront, ingested_at, source_file
            ORDER BY source_file) > 1 AS copy
   FROM purchases
+  WINDOW earlier AS (PARTITION BY purchase_id ORDER BY epoch_us(ingested_at)
+                     RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT LandingDate, count(*) AS Rows, count(DISTINCT purchase_id) AS Purchases,
        count(*) FILTER (WHERE redelivered) AS Redeliveries, count(*) FILTER (WHERE copy) AS ExactCopies
@@ -65,18 +65,23 @@ FROM flagged GROUP BY LandingDate"""
 
 def late_rows(clean: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run: clean rows ordered before its analysis date, and how many of them landed on
-    or after it (rows a snapshot taken on that date would have missed)."""
-    small = F.broadcast(runs.select("run_id", "as_of"))
-    joined = clean.select("OrderDate", "ingested_at").join(small, F.col("OrderDate") < F.col("as_of"))
-    counted = joined.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("RowsBefore"),
-        F.count_if(F.col("ingested_at") >= F.col("as_of")).alias("LandedLate"),
-    )
-    return runs.select("run_id", "as_of").join(counted, "run_id", "left").select(
-        "run_id",
-        "as_of",
-        F.coalesce("RowsBefore", F.lit(0)).alias("RowsBefore"),
-        F.coalesce("LandedLate", F.lit(0)).alias("LandedLate"),
+    or after it (rows a snapshot taken on that date would have missed).
+
+    Purchases are first counted by how many analysis dates had passed when they were ordered and
+    when they landed; only those few counts meet the dates.
+    """
+    dates = snapshot_dates(runs)
+    passed = F.array(*[as_timestamp(d) for d in dates])
+
+    def dates_until(c: str) -> F.Column:
+        return F.size(F.filter(passed, lambda d: d <= F.col(c)))
+
+    counts = clean.groupBy(dates_until("OrderDate").alias("_ordered"), dates_until("ingested_at").alias("_landed")).count()
+    place = F.array_position(passed, F.col("as_of")) - 1
+    placed = runs.select("run_id", "as_of", place.alias("_place"))
+    return placed.join(counts, F.col("_ordered") <= F.col("_place"), "left").groupBy("run_id", "as_of").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("RowsBefore"),
+        F.coalesce(F.sum(F.when(F.col("_landed") > F.col("_place"), F.col("count"))), F.lit(0)).alias("LandedLate"),
     )
 
 

@@ -81,7 +81,7 @@ def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = cleaning.quality_counts(typed_purchases(read_purchases(spark, data_dir)))
     row = counts.first()
     if row is None or row["RowsIn"] == 0:
-        raise cleaning.EmptyInputError("The transactions table is empty.")
+        raise cleaning.EmptyInputError("The purchase feed has no rows.")
     return spark.createDataFrame([row], counts.schema)
 
 
@@ -104,7 +104,7 @@ FROM flagged"""
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed feed rows with a customer, a valid time and a positive amount; fails if none."""
     clean = clean_purchases(read_purchases(spark, data_dir))
-    cleaning.require_rows(clean, cleaning.NothingLeftError, "No valid transactions remain after cleaning.")
+    cleaning.require_rows(clean, cleaning.NothingLeftError, "Cleaning rejected every purchase.")
     return clean
 
 
@@ -112,9 +112,12 @@ CLEAN_TRANSACTIONS_SQL = with_ctes(TYPED, CLEAN) + "SELECT * FROM clean"
 
 
 def rejected_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed row that cleaning drops, raw values unchanged, with its first reason."""
-    raw = read_purchases(spark, data_dir)
-    return cleaning.rejected_transactions(raw, PURCHASE_FEED_MAPPING, REJECTED_COLUMNS)
+    """Every feed row that cleaning drops, raw values unchanged, with its first reason, written
+    to the quarantine table (replacing earlier output) and read back."""
+    rejected = cleaning.rejected_transactions(read_purchases(spark, data_dir), PURCHASE_FEED_MAPPING, REJECTED_COLUMNS)
+    path = output_path(spark, "rejected_transactions")
+    rejected.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 REJECTED_TRANSACTIONS_SQL = (
@@ -153,14 +156,14 @@ def ingest(raw: DataFrame, output_dir: str) -> DataFrame:
     Returns the clean rows. Reruns replace the outputs.
     """
     mapped = mapped_purchases(raw)
-    cleaning.require_rows(raw, cleaning.EmptyInputError, "The transactions table is empty.")
+    cleaning.require_rows(raw, cleaning.EmptyInputError, "The purchase feed has no rows.")
     raw = conform_feed_types(raw)
     mapped = mapped_purchases(raw)
     typed = cleaning.coerce_types(mapped)
     counts = cleaning.quality_counts(typed)
     row = counts.first()
     if row["RowsOut"] == 0:
-        raise cleaning.NothingLeftError("No valid transactions remain after cleaning.")
+        raise cleaning.NothingLeftError(f"Cleaning rejected all {row['RowsIn']} purchases.")
     spark = raw.sparkSession
     spark.createDataFrame([row], counts.schema).write.mode("overwrite").parquet(f"{output_dir}/quality_counts")
     clean = cleaning.clean_transactions(typed)

@@ -39,12 +39,11 @@ def _plain_decimal_text(c: F.Column) -> F.Column:
     """A double as plain decimal text without exponent, e.g. 12345678.9 -> '12345678.9'.
 
     The cast to a wide decimal goes through Java's shortest representation of the double,
-    so no digit is lost or added for values below 1e20 with up to 18 fraction digits.
+    so no digit is lost or added. Values that no decimal type holds keep their exponent.
     """
-    as_decimal = c.cast("decimal(38,18)")
-    text = as_decimal.cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", ".0")
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(stripped)
+    text = F.coalesce(c.try_cast("decimal(38,18)").cast("string"), F.concat(c.try_cast("decimal(38,0)").cast("string"), F.lit(".")))
+    stripped = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", ".0")
+    return F.when(stripped.cast("double") == c, stripped).otherwise(c.cast("string"))
 
 
 def _timestamp_text(c: F.Column) -> F.Column:

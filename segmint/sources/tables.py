@@ -52,9 +52,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_purchase_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV copy of the purchase export, every column read as text (no inference)."""
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in PURCHASE_FEED_SCHEMA.fields])
-    return spark.read.option("header", True).schema(text_schema).csv(path)
+    """A CSV copy of the purchase export: columns named by the header, every value text."""
+    return spark.read.options(header=True, inferSchema=False, quote='"', escape='"').csv(path)
 
 
 def conform_feed_types(df: DataFrame, schema: T.StructType = PURCHASE_FEED_SCHEMA) -> DataFrame:
@@ -80,7 +79,7 @@ def check_required_columns(df: DataFrame, mapping: Mapping[str, str]) -> None:
     present = set(df.columns)
     missing = sorted(src for src in mapping.values() if src not in present)
     if missing:
-        raise MissingColumnsError(f"Missing required columns: {missing}")
+        raise MissingColumnsError(f"The source has no {missing}; it has {sorted(present)}")
 
 
 def scan_transactions(df: DataFrame, mapping: Mapping[str, str] | None = None) -> DataFrame:

@@ -94,7 +94,7 @@ _TOTALS_LOG = T.StructType(
         T.StructField("CustomerID", T.StringType()),
         T.StructField("LastOrderDate", T.TimestampNTZType()),
         T.StructField("Frequency", T.LongType()),
-        T.StructField("MonetaryExact", T.DecimalType(34, 6)),
+        T.StructField("MonetaryExact", T.DecimalType(38, 12)),
         T.StructField(BATCH, T.LongType()),
     ]
 )

@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 
 from segmint.plans.intake import CLEAN_SCHEMA
 from segmint.sources.paths import output_path
+from segmint.sources.tables import PURCHASE_FEED_MAPPING, check_required_columns, read_table, table_path
 from segmint.streaming import feeds
 
-FEED_GLOB = "purchases.parquet"
+FILES_PER_BATCH = 1000
+
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's files as a stream, whether it is one file or a folder of parts. A missing feed
+    or column fails here, before any progress is kept."""
+    check_required_columns(read_table(spark, data_dir, "purchases"), PURCHASE_FEED_MAPPING)
+    return feeds.read_feed(spark, table_path(data_dir, "purchases"), max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _feed_tag(spark: SparkSession, data_dir: str) -> str:
@@ -31,7 +39,7 @@ def _locations(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
 def customer_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer totals kept current while the feed is read as a stream."""
     out, progress = _locations(spark, data_dir, "customer_totals")
-    stream = feeds.read_feed(spark, data_dir, FEED_GLOB, max_files_per_trigger=1)
+    stream = _feed(spark, data_dir)
     feeds.stream_customer_totals(stream, f"{out}/log", progress)
     return feeds.current_totals(spark, f"{out}/log")
 
@@ -39,7 +47,7 @@ def customer_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's quality counts kept current while the feed is read as a stream."""
     out, progress = _locations(spark, data_dir, "quality_counts")
-    stream = feeds.read_feed(spark, data_dir, FEED_GLOB, max_files_per_trigger=1)
+    stream = _feed(spark, data_dir)
     feeds.stream_quality_counts(stream, f"{out}/log", progress)
     return feeds.current_quality_counts(spark, f"{out}/log")
 
@@ -47,6 +55,6 @@ def quality_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows appended while the feed is read as a stream (rejects go to quarantine)."""
     out, progress = _locations(spark, data_dir, "clean_transactions")
-    stream = feeds.read_feed(spark, data_dir, FEED_GLOB, max_files_per_trigger=1)
+    stream = _feed(spark, data_dir)
     feeds.stream_clean_transactions(stream, f"{out}/clean", f"{out}/quarantine", progress)
     return feeds.read_appended(spark, f"{out}/clean", CLEAN_SCHEMA)

@@ -78,11 +78,13 @@ def test_summary_and_strategy(spark, segmented):
     assert [r.Segment for r in summary] == ["Champions", "Loyal Customers", "Lost Customers"]
     loyal = summary[1]
     assert (loyal.CustomerCount, loyal.AvgRecency, loyal.AvgFrequency, loyal.AvgMonetary, loyal.AvgRFMScore) == (2, 25.5, 5.5, 375.25, 8.5)
-    report = reports.strategy_report(segmented, reports.playbook_frame(spark)).collect()
+    names = ["Champions", "Loyal Customers", "At-Risk", "Lost Customers"]
+    playbook = spark.createDataFrame([(n, i, f"do {i}") for i, n in enumerate(names)], "segment string, display_order int, action string")
+    report = reports.strategy_report(segmented, playbook).collect()
     assert [(r.Segment, r.CustomerCount) for r in report] == [
         ("Champions", 1), ("Loyal Customers", 2), ("At-Risk", 0), ("Lost Customers", 1)
     ]
-    assert report[2].Strategy == reports.DEFAULT_ACTIONS["At-Risk"]
+    assert report[2].Strategy == "do 2"
 
 
 def test_preview_is_first_ten_keys(spark):
