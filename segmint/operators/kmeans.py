@@ -46,7 +46,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _CHUNK = 4096
 _G = "_g"
 _H = "_h"
-_MAX_STATE_MODELS = 200_000
+# Models fitted together; groups beyond that are fitted in later waves.
+WAVE_MODELS = 20_000
+_MOST_PASSES = 100_000
+
+
+class NotSettledError(RuntimeError):
+    """A model still changed after far more passes than k-means needs."""
 
 
 @dataclass(frozen=True)
@@ -62,7 +68,7 @@ class SweepSettings:
 
     def validate(self) -> None:
         if self.min_k < 2 or self.max_k <= self.min_k:
-            raise ValueError("Invalid k range supplied for elbow calculation.")
+            raise ValueError(f"Cluster counts must rise from at least 2, not {self.min_k} to {self.max_k}.")
         if self.n_init < 1 or self.max_iter < 1:
             raise ValueError("n_init and max_iter must be positive.")
 
@@ -114,9 +120,9 @@ def _mix64(x: np.ndarray) -> np.ndarray:
         return x ^ (x >> np.uint64(31))
 
 
-def _salt(seed: int, restart: int, step: int) -> np.uint64:
-    value = ((seed & 0xFFFFFFFF) << 24 | (restart & 0xFFFF) << 8 | (step & 0xFF)) & 0xFFFFFFFFFFFFFFFF
-    return _mix64(np.array([value], dtype=np.uint64))[0]
+def _salt(seed: int, restart: int, step: int, trial: int) -> np.uint64:
+    run = _mix64(np.array([(seed & 0xFFFFFFFF) << 32 | (restart & 0xFFFFFFFF)], dtype=np.uint64))
+    return _mix64(run ^ np.uint64(step << 32 | trial))[0]
 
 
 def _uniforms(hashes: np.ndarray, salts: np.ndarray) -> np.ndarray:
@@ -129,18 +135,15 @@ def _uniforms(hashes: np.ndarray, salts: np.ndarray) -> np.ndarray:
 
 
 def prepare_points(
-    df: DataFrame, key: str, coords: Sequence[str], group_cols: Sequence[str] = (), max_groups: int = 100_000
+    df: DataFrame, key: str, coords: Sequence[str], group_cols: Sequence[str] = ()
 ) -> PointSet:
     """Persist ``(group index, key hash, coords)`` and list the groups with their sizes.
 
-    The group list has one row per group, so it is collected only after checking its size.
+    The driver keeps one row per group, like the models it steers.
     """
     group_cols = list(group_cols)
     if group_cols:
         sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-        n_groups = sizes.count()
-        if n_groups > max_groups:
-            raise ValueError(f"{n_groups} groups exceed the limit of {max_groups} for one sweep.")
         rows = sizes.orderBy(*group_cols).collect()
         groups = [tuple(r[c] for c in group_cols) for r in rows]
         counts = [int(r["_n"]) for r in rows]
@@ -149,7 +152,7 @@ def prepare_points(
             [(*g, i) for i, g in enumerate(groups)],
             T.StructType([*[df.schema[c] for c in group_cols], T.StructField(_G, T.IntegerType(), False)]),
         )
-        with_group = df.join(F.broadcast(index), group_cols)
+        with_group = df.join(index, group_cols)
     else:
         groups = [()]
         counts = [int(df.count())]
@@ -441,7 +444,7 @@ def _seed(points: PointSet, models: list[Model]) -> None:
         for (g, k), ms in sorted(blocks.items()):
             trials = 1 if step == 0 else _trials(k)
             ids = np.array([m.model_id for m in ms], np.int32)
-            salts = np.array([[_salt(m.seed, m.restart, step * 16 + t) for t in range(trials)] for m in ms], np.uint64)
+            salts = np.array([[_salt(m.seed, m.restart, step, t) for t in range(trials)] for m in ms], np.uint64)
             centres = None if step == 0 else np.stack([np.stack(chosen[m.model_id]) for m in ms])
             state.setdefault(g, []).append((ids, salts, centres))
         kernel, schema = _seed_kernel(state, points.coords)
@@ -569,8 +572,7 @@ def _sized_for(points: PointSet, models: list[Model]) -> PointSet:
     for m in models:
         centres_per_group[m.group] = centres_per_group.get(m.group, 0) + m.k
     work = sum(points.sizes[g] * c for g, c in centres_per_group.items())
-    spark = points.frame.sparkSession
-    wanted = max(1, min(int(math.ceil(work / _CENTRE_EVALS_PER_TASK)), 4 * spark.sparkContext.defaultParallelism))
+    wanted = max(1, int(math.ceil(work / _CENTRE_EVALS_PER_TASK)))
     current = points.frame.rdd.getNumPartitions()
     if wanted == current:
         return points
@@ -596,18 +598,21 @@ def fit_sweep(points: PointSet, settings: SweepSettings, ks_by_group: dict[int,
             for r in range(restarts):
                 models.append(Model(model_id=next_id, group=gi, k=k, restart=r, seed=seed))
                 next_id += 1
-    if len(models) > _MAX_STATE_MODELS:
-        raise ValueError(f"{len(models)} models exceed the per-sweep limit of {_MAX_STATE_MODELS}; split the groups.")
-    if models:
-        sized = _sized_for(points, models)
-        _seed(sized, models)
-        _iterate(sized, models, settings.max_iter, settings.tol)
+    for wave in _waves(models):
+        sized = _sized_for(points, wave)
+        _seed(sized, wave)
+        _iterate(sized, wave, settings.max_iter, settings.tol)
         points.sized = sized
     return models
 
 
-def refine(points: PointSet, models: list[Model], max_iter: int = 300) -> None:
-    """Continue the given models until no point changes cluster (or ``max_iter`` passes).
+def _waves(models: list[Model]) -> list[list[Model]]:
+    """The models in batches of about ``WAVE_MODELS``, each model in one."""
+    return [models[i : i + WAVE_MODELS] for i in range(0, len(models), WAVE_MODELS)]
+
+
+def refine(points: PointSet, models: list[Model]) -> None:
+    """Continue the given models until no point changes cluster.
 
     After a tolerance-stopped sweep this is run on the winners only, so that their centres
     are exactly the means of their members and every member is nearest its own centre.
@@ -615,9 +620,10 @@ def refine(points: PointSet, models: list[Model], max_iter: int = 300) -> None:
     pending = [m for m in models if not m.converged]
     for m in pending:
         m.done = False
-    if pending:
-        sized = getattr(points, "sized", None) or _sized_for(points, pending)
-        _iterate(sized, pending, max_iter, None)
+    for wave in _waves(pending):
+        _iterate(points.sized or _sized_for(points, wave), wave, _MOST_PASSES, None)
+    if unsettled := [m for m in pending if not m.converged]:
+        raise NotSettledError(f"{len(unsettled)} models changed for {_MOST_PASSES} passes.")
 
 
 def best_models(models: list[Model]) -> dict[tuple[int, int], Model]:
@@ -665,10 +671,10 @@ def assign_nearest(df: DataFrame, points: PointSet, centres: DataFrame, out_col:
             [(*g, i) for i, g in enumerate(points.groups)],
             T.StructType([*[df.schema[c] for c in points.group_cols], T.StructField(_G, T.IntegerType(), False)]),
         )
-        keyed = df.join(F.broadcast(index), points.group_cols)
+        keyed = df.join(index, points.group_cols)
     else:
         keyed = df.withColumn(_G, F.lit(0))
-    joined = keyed.join(F.broadcast(arrays), _G)
+    joined = keyed.join(arrays, _G)
 
     def dist(c):
         total = None

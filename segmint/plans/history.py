@@ -27,7 +27,6 @@ from segmint.plans.sql_fragments import features as features_cte
 from segmint.sources.tables import read_table
 
 _SNAP = "_snapshot"
-MAX_RUNS = 10_000
 
 
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +38,8 @@ def _as_of_literal(value: dt.datetime) -> F.Column:
 
 
 def snapshot_dates(runs: DataFrame) -> list[dt.datetime]:
-    """The distinct analysis dates of a run-settings table, ascending (a settings table of a
-    few rows; its size is checked before it is read)."""
-    n = runs.select("as_of").distinct().count()
-    if n > MAX_RUNS:
-        raise ValueError(f"{n} analysis dates exceed the limit of {MAX_RUNS}.")
+    """The distinct analysis dates of a run-settings table, ascending (a table of
+    settings that people keep, one row a run)."""
     return sorted(r["as_of"] for r in runs.select("as_of").distinct().collect())
 
 
@@ -274,12 +270,9 @@ GROUP BY s.run_id, p2.RFM_Score, s.RFM_Score""",
 
 
 def _run_settings(runs: DataFrame) -> dict[int, tuple[SweepSettings, int]]:
-    rows = runs.limit(MAX_RUNS + 1).collect()
-    if len(rows) > MAX_RUNS:
-        raise ValueError(f"More than {MAX_RUNS} runs.")
     return {
         int(r["run_id"]): SweepSettings(min_k=int(r["min_k"]), max_k=int(r["max_k"]), n_init=int(r["restarts"]), seed=int(r["seed"]))
-        for r in rows
+        for r in runs.collect()
     }
 
 

@@ -97,12 +97,15 @@ def fit_clusters(
             cands = s.candidates(n)
             if len(cands) < 2:
                 if not group_cols:
-                    raise NotEnoughCandidatesError("Not enough samples to evaluate multiple cluster sizes.")
+                    raise NotEnoughCandidatesError(f"{n} customers allow {len(cands)} of the cluster counts {s.min_k} to {s.max_k}; choosing needs two.")
                 cands = []
         ks_by_group[gi] = cands
         seeds[gi] = (s.seed, s.n_init)
     models = kmeans.fit_sweep(points, settings, ks_by_group, seeds)
-    return points, models, kmeans.best_models(models)
+    best = kmeans.best_models(models)
+    # Inertias are compared, and centres used, only once no point changes cluster any more.
+    kmeans.refine(points, list(best.values()))
+    return points, models, best
 
 
 def curve_frame(spark: SparkSession, scaled: DataFrame, points: kmeans.PointSet, best: dict) -> DataFrame:
@@ -125,7 +128,7 @@ def assign(scaled: DataFrame, points: kmeans.PointSet, centres: dict[int, np.nda
     assigned = kmeans.assign_nearest(scaled, points, table)
     fields = _group_schema(scaled, points.group_cols) + [T.StructField("_g", T.IntegerType(), False)]
     index = _small_frame(spark, [(*g, i) for i, g in enumerate(points.groups)], fields)
-    centres_df = table.join(F.broadcast(index), "_g").drop("_g")
+    centres_df = table.join(index, "_g").drop("_g")
     return assigned, centres_df
 
 
@@ -146,7 +149,6 @@ def segment_customers(
     chosen = elbow.elbow(curve_frame(spark, scaled, points, best), group_cols).persist()
     group_index = {g: i for i, g in enumerate(points.groups)}
     chosen_k = {group_index[tuple(r[c] for c in group_cols)]: int(r["ChosenK"]) for r in chosen.collect()}
-    kmeans.refine(points, [best[(g, k)] for g, k in chosen_k.items() if (g, k) in best], settings.max_iter)
     curve = curve_frame(spark, scaled, points, best).persist()
     centres = centres_for(points, best, chosen_k)
     assigned, centres_df = assign(scaled, points, centres)
@@ -173,26 +175,25 @@ def segment_customers(
 # --- jobs on the purchase feed ------------------------------------------------------------
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring_jobs.rfm_scores(spark, data_dir).persist()
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring_jobs.rfm_features(spark, data_dir).persist()
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's z-scores of Recency, Frequency and Monetary."""
-    scored = _scored(spark, data_dir)
+    scored = _features(spark, data_dir)
     return scaling.scale_features(scored).select("CustomerID", *SCALED)
 
 
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population standard deviation of each feature."""
-    return scaling.scaler_stats(_scored(spark, data_dir))
+    return scaling.scaler_stats(_features(spark, data_dir))
 
 
-def fixed_k_fit(scored: DataFrame, k: int = 4, settings: SweepSettings = SweepSettings()) -> tuple[DataFrame, DataFrame]:
+def fixed_k_fit(feats: DataFrame, k: int = 4, settings: SweepSettings = SweepSettings()) -> tuple[DataFrame, DataFrame]:
     """Best of ``n_init`` restarts at one k: (centres with counts, assigned customers)."""
-    scaled = materialize(scaling.scale_features(scored), "scaled-customers").persist()
+    scaled = materialize(scaling.scale_features(feats), "scaled-customers").persist()
     points, _, best = fit_clusters(scaled, settings, ks=[k])
-    kmeans.refine(points, [best[(0, k)]], settings.max_iter)
     centres = centres_for(points, best, {0: k})
     assigned, centres_df = assign(scaled, points, centres)
     assigned = assigned.persist()
@@ -200,23 +201,23 @@ def fixed_k_fit(scored: DataFrame, k: int = 4, settings: SweepSettings = SweepSe
     centres_df = centres_df.join(counts, "Cluster", "left").select(
         "Cluster", *SCALED, F.coalesce("Customers", F.lit(0)).cast("long").alias("Customers")
     )
-    return centres_df, assigned
+    return centres_df.orderBy("Cluster"), assigned
 
 
 def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres of the best of 20 k-means++ restarts at k = 4, numbered in centre order."""
-    centres, _ = fixed_k_fit(_scored(spark, data_dir))
+    centres, _ = fixed_k_fit(_features(spark, data_dir))
     return centres
 
 
 def cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's nearest fitted centre (k = 4), next to its z-scores."""
-    _, assigned = fixed_k_fit(_scored(spark, data_dir))
+    _, assigned = fixed_k_fit(_features(spark, data_dir))
     return assigned.select("CustomerID", "Cluster", *SCALED)
 
 
 def _sweep(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    scored = _scored(spark, data_dir)
+    scored = _features(spark, data_dir)
     scaled = materialize(scaling.scale_features(scored), "scaled-customers").persist()
     settings = SweepSettings()
     points, _, best = fit_clusters(scaled, settings)
@@ -238,19 +239,19 @@ def chosen_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's z-scores projected on the first two principal components."""
-    scaled = scaling.scale_features(_scored(spark, data_dir)).persist()
+    scaled = scaling.scale_features(_features(spark, data_dir)).persist()
     return pca.pca_projection(scaled, SCALED)
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two principal axes of the z-scores and the variance share each explains."""
-    scaled = scaling.scale_features(_scored(spark, data_dir))
+    scaled = scaling.scale_features(_features(spark, data_dir))
     return pca.pca_components(scaled, SCALED, ["Recency", "Frequency", "Monetary"])
 
 
 def kmeans_reproducible(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer k-means (k = 5, 5 iterations) on the customers' z-scores."""
-    scaled = scaling.scale_features(_scored(spark, data_dir))
+    scaled = scaling.scale_features(_features(spark, data_dir))
     return reproducible.reproducible_kmeans(reproducible.quantised(scaled, SCALED), 3)
 
 
@@ -342,13 +343,15 @@ KMEANS_REPRODUCIBLE_SQL = _reproducible_sql()
 # --- the whole job ------------------------------------------------------------------------
 
 
-def write_outputs(seg: Segmentation, playbook: DataFrame, output_dir: str, group_cols: Sequence[str] = ()) -> None:
-    """Persist the sweep (curve, chosen k) and write the BI export, summary and action report."""
+def write_outputs(seg: Segmentation, playbook: DataFrame | None, output_dir: str, group_cols: Sequence[str] = ()) -> None:
+    """Persist the sweep (curve, chosen k) and write the BI export, the summary and, given a
+    playbook, the action report."""
     seg.curve.write.mode("overwrite").parquet(f"{output_dir}/inertia_curve")
     seg.chosen.write.mode("overwrite").parquet(f"{output_dir}/chosen_k")
     reports.bi_export(seg.segmented, f"{output_dir}/customer_segments_bi_ready")
     if not group_cols:
         reports.write_segment_summary(reports.segment_summary(seg.segmented), f"{output_dir}/segment_summary")
+    if playbook is not None and not group_cols:
         reports.write_segment_summary(reports.strategy_report(seg.segmented, playbook), f"{output_dir}/strategy_report")
 
 
@@ -380,7 +383,6 @@ def run_segmentation(
     checks = features.enforce_feature_checks(features.feature_checks(feats, totals, as_of))
     scored = scoring.rfm_scores(feats, n_rows=checks["Customers"]).select(*scoring_jobs.SCORE_OUTPUT).persist()
     seg = segment_customers(scored, settings)
-    playbook = playbook if playbook is not None else reports.playbook_frame(spark)
     write_outputs(seg, playbook, output_dir)
     return seg.segmented
 
