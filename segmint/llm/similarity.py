@@ -170,9 +170,9 @@ def _matching(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _possible(percent: int) -> Column:
-    """Whether a pair that shares a prefix shingle can still link: the shingles before it that no
-    other prefix holds are surely not shared."""
-    most = F.least(F.col("a_n") - F.col("a_gap"), F.col("b_n") - F.col("b_gap"))
+    """Whether a pair can link if this is the first prefix shingle it shares, so that none before
+    it is shared. A pair that links passes at its first one, which is enough to list it."""
+    most = F.least(F.col("a_n") - F.col("a_pos"), F.col("b_n") - F.col("b_pos"))
     return _alike(F.col("a_n"), F.col("b_n"), percent) & (100 * most >= percent * (F.col("a_n") + F.col("b_n") - most))
 
 
@@ -183,18 +183,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
-def _candidates(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` that can link, from rows with the prefix shingles they share, the first
-    among them: what comes before it in either order is not shared."""
-    pairs = rows.groupBy("a", "b").agg(
-        (F.min("a_n") - F.min("a_pos")).alias("x"), (F.min("b_n") - F.min("b_pos")).alias("y"), F.min(F.col("a_n") + F.col("b_n")).alias("total"),
-    )
-    most = F.least("x", "y")
-    return pairs.where(100 * most >= percent * (F.col("total") - most)).select("a", "b")
-
-
 def _side(name: str, source: str = "") -> list[Column]:
-    return [F.col(f"{source}set_id").alias(name), *(F.col(f"{source}{c}").alias(f"{name}_{c}") for c in ("n", "pos", "gap", "previous"))]
+    return [F.col(f"{source}set_id").alias(name), *(F.col(f"{source}{c}").alias(f"{name}_{c}") for c in ("n", "pos", "previous"))]
 
 
 def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -213,7 +203,7 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, doc_id:
     # has the fewest edits, so it links with every member that links at all.
     hubs = entries.groupBy("shingle").agg(F.min(F.struct("gap", "set_id", "n", "pos", "previous")).alias("hub"))
     stars = entries.join(hubs, "shingle").where("hub.set_id <> set_id").select("shingle", *_side("a", "hub."), *_side("b"))
-    stars = stored(_candidates(stars.where(_possible(percent)), percent), "star-pairs")
+    stars = stored(stars.where(_possible(percent)).select("a", "b").distinct(), "star-pairs")
     stars = stored(_matching(stars, nodes), "stars")
     sets = _full_sets(docs, signatures, stars, size, doc_id, text)
     links = stored(_verified(stars, sets, percent), "star-links")
@@ -227,7 +217,8 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, doc_id:
     # Near copies share long runs of their orders; a pair is listed at the start of each run.
     apart &= F.coalesce(F.col("a_previous") != F.col("b_previous"), F.lit(True))
     known = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = stored(_candidates(one.join(two, "shingle").where(apart), percent).join(known, ["a", "b"], "left_anti"), "run-pairs")
+    pairs = one.join(two, "shingle").where(apart).select("a", "b").distinct()
+    pairs = stored(pairs.join(known, ["a", "b"], "left_anti"), "run-pairs")
     pairs = stored(_matching(pairs, nodes), "other-pairs")
     more = stored(_verified(pairs, _full_sets(docs, signatures, pairs, size, doc_id, text), percent), "other-links")
     if not more.isEmpty():
