@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.llm.tokenizing import Encoder, tokenizer_json
+from segmint.llm.tokenizing import shared_encoder, tokenizer_json
 from segmint.llm.words import text_slices
 from segmint.sources import read_table
 
@@ -100,7 +100,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
     schema = pa.schema([(n, pa.binary() if n == "ids" else pa.int64()) for n in names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer, rows, sequence = Encoder(content.value).encode, Packer(window, open_windows), [], None
+        encode, packer, rows, sequence = shared_encoder(content.value).encode, Packer(window, open_windows), [], None
 
         def emit(windows: Iterator[list[Piece]]) -> None:
             nonlocal sequence

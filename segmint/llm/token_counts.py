@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from segmint.llm.tokenizing import Encoder, tokenizer_json
+from segmint.llm.tokenizing import shared_encoder, tokenizer_json
 from segmint.llm.words import text_slices
 from segmint.sources import read_table
 
@@ -66,7 +66,7 @@ def section_tokens(docs: DataFrame, tokenizer: str, rule: str = "majority", doc_
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(content.value)
+        encode = shared_encoder(content.value)
         widths = token_bytes(encode.tokenizer)
         for batch in text_slices(batches, "text"):
             out = [[], [], [], [], []]

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.llm.storage import shared_folder
-from segmint.llm.tokenizing import Encoder, tokenizer_json
+from segmint.llm.tokenizing import shared_encoder, tokenizer_json
 from segmint.llm.words import text_slices
 from segmint.sources import read_table
 
@@ -92,7 +92,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
     schema = _arrow_schema()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, first, doc_ids, pieces, held, part = Encoder(content.value).encode, 0, [], [], 0, 0
+        encode, first, doc_ids, pieces, held, part = shared_encoder(content.value).encode, 0, [], [], 0, 0
         for batch in text_slices(batches, "text"):
             for key, value, part in zip(*(c.to_pylist() for c in batch.columns[:3]), strict=True):
                 doc_ids.append(key)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -69,3 +70,9 @@ class Encoder:
         if self._pieces is None:
             return self._whole(text)
         return b"".join(map(self._pieces.__getitem__, _PIECES.findall(text)))
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(content: str) -> Encoder:
+    """One encoder for each worker process, so that later tasks find the pieces of earlier ones."""
+    return Encoder(content)
