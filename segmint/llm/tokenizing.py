@@ -18,7 +18,7 @@ import regex
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PIECES = 200_000
 # The split pattern of byte-level tokenizers.
 _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 

@@ -21,7 +21,7 @@ _LOWER[65:91] += 32
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=U64) * U64(2) + U64(1)
 _BYTE_CODES[_SPACE] = 0
 _BASE = U64(0x9E3779B97F4A7C15)
-_HASHED_BYTES = 1 << 21
+_HASHED_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -97,7 +97,7 @@ def chain(parts: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose texts hold about ``limit`` bytes, so that array work on
     them stays small; a longer text gets a slice of its own."""
     for batch in batches:
