@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 # Holds twelve decimals of any amount below 10^26; see ``money_total`` for larger ones.
@@ -51,6 +51,19 @@ def money_total(amount: Column) -> Column:
     return F.coalesce(F.bround(money_sum(amount), 2).cast("double"), F.sum(amount))
 
 
+def merged_money(exact: Column, rough: Column, window: WindowSpec | None = None) -> Column:
+    """Total in cents of partial sums, ``exact`` from ``money_sum`` and ``rough`` in doubles.
+
+    The doubles count only where an exact sum is null. With a window, a running total.
+    """
+
+    def placed(c: Column) -> Column:
+        return c if window is None else c.over(window)
+
+    total = F.when(placed(F.count_if(exact.isNull())) == 0, placed(F.try_sum(exact)))
+    return F.coalesce(F.bround(total, 2).cast("double"), placed(F.sum(rough)))
+
+
 def customer_totals(clean: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """One row per (group, customer): ``LastOrderDate``, ``Frequency`` and ``Monetary``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmint.functions.rounding import round_ratio_half_even
-from segmint.operators.features import MONEY_DECIMAL, money_sum
+from segmint.operators.features import MONEY_DECIMAL, merged_money, money_sum
 from segmint.operators.labeling import SEGMENT_ORDER
 from segmint.sources.csv import read_csv, write_csv
 
@@ -88,25 +88,39 @@ def write_segment_summary(summary: DataFrame, path: str) -> str:
     return write_csv(summary, path, money_columns=["AvgMonetary"], single_file=True)
 
 
-def channel_mix(clean: DataFrame, segmented: DataFrame, channel: str = "channel") -> DataFrame:
+def channel_totals(clean: DataFrame, channel: str = "channel") -> DataFrame:
+    """One row per customer and sales channel, with the customer's latest order there, purchases
+    and spend. An account holding a large share of all rows costs one partial row per task."""
+    return clean.groupBy("CustomerID", F.col(channel).alias("Channel")).agg(
+        F.max("OrderDate").alias("LastOrderDate"),
+        F.count(F.lit(1)).alias("Purchases"),
+        money_sum(F.col("TransactionAmount")).alias("ExactSpend"),
+        F.sum("TransactionAmount").alias("RoughSpend"),
+    )
+
+
+def totals_over_channels(per_channel: DataFrame) -> DataFrame:
+    """Customer totals (``LastOrderDate``, ``Frequency``, ``Monetary``) from ``channel_totals``."""
+    return per_channel.groupBy("CustomerID").agg(
+        F.max("LastOrderDate").alias("LastOrderDate"),
+        F.sum("Purchases").alias("Frequency"),
+        merged_money(F.col("ExactSpend"), F.col("RoughSpend")).alias("Monetary"),
+    )
+
+
+def channel_mix(per_channel: DataFrame, segmented: DataFrame) -> DataFrame:
     """Per segment and sales channel: purchases, buying customers, spend and purchase share.
 
-    ``clean`` holds purchase rows (``CustomerID``, ``TransactionAmount`` and the channel
-    column); ``segmented`` maps each customer to a ``Segment``. Purchases are first reduced to
-    one row per (customer, channel) with map-side partial aggregation, so an account holding a
-    large share of all rows costs one partial row per task; only that reduced table is joined
-    to the segments. Spend is summed exactly and rounded to cents at the end. A null channel is kept as its own group. PurchaseShare is the channel's
-    part of the segment's purchases; the shares of a segment add up to one.
+    ``per_channel`` comes from ``channel_totals``; ``segmented`` maps each customer to a
+    ``Segment``. Spend is summed exactly and rounded to cents at the end. A null channel is kept
+    as its own group. PurchaseShare is the channel's part of the segment's purchases; the shares
+    of a segment add up to one.
     """
-    per_customer = clean.groupBy("CustomerID", F.col(channel).alias("Channel")).agg(
-        F.count(F.lit(1)).alias("_purchases"),
-        money_sum(F.col("TransactionAmount")).alias("_spend"),
-    )
-    joined = per_customer.join(segmented.select("CustomerID", "Segment"), "CustomerID")
+    joined = per_channel.join(segmented.select("CustomerID", "Segment"), "CustomerID")
     mix = joined.groupBy("Segment", "Channel").agg(
-        F.sum("_purchases").alias("Purchases"),
+        F.sum("Purchases").alias("Purchases"),
         F.count(F.lit(1)).alias("Customers"),
-        F.bround(F.sum("_spend"), 2).cast("double").alias("Spend"),
+        merged_money(F.col("ExactSpend"), F.col("RoughSpend")).alias("Spend"),
     )
     # One row per (segment, channel): a handful of rows per segment window.
     per_segment = Window.partitionBy("Segment")

@@ -2,9 +2,9 @@
 
 Snapshots score the customers as of every stored analysis date using only purchases placed
 before it. Rather than joining every purchase to every date, purchases are first
-pre-aggregated per (customer, interval between consecutive dates); each interval total then
-feeds the snapshots at or after it. The expansion is bounded by customers x dates instead of
-purchases x dates, and a customer with a large share of all rows still costs one partial
+pre-aggregated per (customer, interval between consecutive dates); running totals then fill the
+snapshots up to the customer's next interval. That makes one row at most per customer and date,
+and a customer with a large share of all rows still costs one partial
 row per task and interval. Ranks and quartiles are computed within each snapshot by the
 grouped exact ranking.
 """
@@ -66,22 +66,24 @@ def snapshot_features(clean: DataFrame, dates: list[dt.datetime], visible_from:
         .agg(
             F.max("OrderDate").alias("_last"),
             F.count(F.lit(1)).alias("_n"),
-            F.sum(F.col("TransactionAmount").cast(features.MONEY_DECIMAL)).alias("_sum"),
+            features.money_sum(F.col("TransactionAmount")).alias("_exact"),
+            F.sum("TransactionAmount").alias("_rough"),
         )
     )
-    as_of = None
-    for i, d in enumerate(dates):
-        cond = F.col(_SNAP) == i
-        lit = _as_of_literal(d)
-        as_of = F.when(cond, lit) if as_of is None else as_of.when(cond, lit)
-    # An interval's totals count towards its own snapshot and every later one.
-    last = F.lit(len(dates) - 1)
-    expanded = partial.withColumn(_SNAP, F.explode(F.sequence(F.col("_interval"), last)))
-    totals = expanded.groupBy(_SNAP, "CustomerID").agg(
-        F.max("_last").alias("LastOrderDate"),
-        F.sum("_n").alias("Frequency"),
-        F.bround(F.sum("_sum"), 2).cast("double").alias("Monetary"),
+    # Running totals per customer hold from their interval until the customer's next one, so
+    # the rows never outnumber customers x dates.
+    order = Window.partitionBy("CustomerID").orderBy("_interval")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = partial.select(
+        "CustomerID",
+        "_interval",
+        F.lead("_interval", 1, len(dates)).over(order).alias("_next"),
+        F.max("_last").over(so_far).alias("LastOrderDate"),
+        F.sum("_n").over(so_far).alias("Frequency"),
+        features.merged_money(F.col("_exact"), F.col("_rough"), so_far).alias("Monetary"),
     )
+    totals = running.withColumn(_SNAP, F.explode(F.sequence(F.col("_interval"), F.col("_next") - 1)))
+    as_of = F.get(F.array(*map(_as_of_literal, dates)), F.col(_SNAP))
     return totals.select(
         _SNAP,
         "CustomerID",

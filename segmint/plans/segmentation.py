@@ -408,6 +408,7 @@ def orders_segmentation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each segment of the 2026-01-01 segmentation buys across sales channels."""
-    clean = scoring_jobs.purchases_clean(spark, data_dir).persist()
-    scored = scoring_jobs.score_clean(clean, scoring_jobs.AS_OF).persist()
-    return reports.channel_mix(clean, segment_customers(scored).segmented)
+    per_channel = reports.channel_totals(scoring_jobs.purchases_clean(spark, data_dir)).persist()
+    feats = features.rfm_features(reports.totals_over_channels(per_channel), scoring_jobs.AS_OF)
+    scored = scoring.rfm_scores(feats).select(*scoring_jobs.SCORE_OUTPUT).persist()
+    return reports.channel_mix(per_channel, segment_customers(scored).segmented)

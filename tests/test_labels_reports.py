@@ -8,7 +8,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from segmint.operators import labeling, reports
+from segmint.operators import features, labeling, reports
 from segmint.sources.csv import read_csv, write_csv
 
 PROFILE = "Cluster int, R_Score double, F_Score double, M_Score double, RFM_Score double, Monetary double, Frequency double"
@@ -112,6 +112,10 @@ def test_csv_round_trip_is_exact(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
+def assert_same_rows(one, two):
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect()))
+
+
 def test_channel_mix_matches_brute_force(spark, segmented):
     # Made-up purchases: a heavy customer, repeated rows, a null channel and a customer with
     # no segment (left out of the mix).
@@ -122,7 +126,10 @@ def test_channel_mix_matches_brute_force(spark, segmented):
         ("9", "web", 100.0),
     ]
     clean = spark.createDataFrame(rows, "CustomerID string, channel string, TransactionAmount double")
-    got = reports.channel_mix(clean.repartition(3), segmented).collect()
+    clean = clean.withColumn("OrderDate", F.lit("2025-03-01").cast("timestamp_ntz"))
+    per_channel = reports.channel_totals(clean.repartition(3))
+    assert_same_rows(reports.totals_over_channels(per_channel), features.customer_totals(clean))
+    got = reports.channel_mix(per_channel, segmented).collect()
 
     segment_of = {r.CustomerID: r.Segment for r in segmented.collect()}
     expected: dict[tuple, list] = {}

@@ -169,3 +169,21 @@ def test_centre_drift_agrees_with_the_members(spark, data_root):
     # mean of its members.
     for c in SCALED:
         assert np.allclose(merged[c], merged[f"{c}_members"], atol=1e-9)
+
+
+def test_snapshot_features_equal_features_of_earlier_purchases(spark):
+    import datetime as dt
+
+    # Made-up purchases: a gap between orders, an order on an analysis date, and a huge amount.
+    rows = [("a", 1, 5.25), ("a", 1, 1.1), ("a", 25, 2.0), ("b", 10, 7.0), ("b", 31, 1e30), ("c", 45, 3.0), ("d", 12, 1e30), ("d", 22, 1.0)]
+    day = lambda n: dt.datetime(2025, 1, 1) + dt.timedelta(days=n)
+    clean = spark.createDataFrame([(c, day(n), x) for c, n, x in rows], "CustomerID string, OrderDate timestamp_ntz, TransactionAmount double")
+    dates = [day(10), day(20), day(30), day(40)]
+    got = {tuple(r) for r in history.snapshot_features(clean, dates).collect()}
+    expected = set()
+    for i, d in enumerate(dates):
+        for c in "abcd":
+            before = [(day(n), x) for k, n, x in rows if k == c and day(n) < d]
+            if before:
+                expected.add((i, c, (d - max(before)[0]).days, len(before), round(sum(x for _, x in before), 2)))
+    assert got == expected
