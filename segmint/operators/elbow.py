@@ -29,6 +29,22 @@ def best_restarts(log: DataFrame, sweep_cols: Sequence[str] = ("sweep_id",)) ->
     )
 
 
+def restart_spread(log: DataFrame, near: float = 1.01) -> DataFrame:
+    """Per (sweep, k): how far the inertias of its restarts lie apart, and the share of restarts
+    within ``near`` times the best. Rows logged twice change nothing; failed restarts are ignored."""
+    ok = log.where(F.col("inertia").isNotNull() & ~F.isnan("inertia"))
+    restarts = ok.groupBy("sweep_id", "k", "restart").agg(F.min("inertia").alias("inertia"))
+    best = F.min("inertia").over(Window.partitionBy("sweep_id", "k"))
+    close = restarts.withColumn("close", F.col("inertia") <= near * best)
+    return close.groupBy("sweep_id", "k").agg(
+        F.count(F.lit(1)).alias("Restarts"),
+        F.min("inertia").alias("MinInertia"),
+        F.median("inertia").alias("MedianInertia"),
+        F.max("inertia").alias("MaxInertia"),
+        (F.count_if("close") / F.count(F.lit(1))).alias("ShareNearBest"),
+    )
+
+
 def elbow(curve: DataFrame, group_cols: Sequence[str] = (), k_col: str = "K", inertia_col: str = "Inertia") -> DataFrame:
     """Per group with at least two k: ``ChosenK``, its ``Distance`` and ``Candidates``.
 

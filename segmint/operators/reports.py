@@ -88,10 +88,10 @@ def write_segment_summary(summary: DataFrame, path: str) -> str:
     return write_csv(summary, path, money_columns=["AvgMonetary"], single_file=True)
 
 
-def channel_totals(clean: DataFrame, channel: str = "channel") -> DataFrame:
-    """One row per customer and sales channel, with the customer's latest order there, purchases
+def channel_totals(clean: DataFrame, channel: str = "channel", group_cols: Sequence[str] = ()) -> DataFrame:
+    """One row per (group, customer) and sales channel, with the customer's latest order there, purchases
     and spend. An account holding a large share of all rows costs one partial row per task."""
-    return clean.groupBy("CustomerID", F.col(channel).alias("Channel")).agg(
+    return clean.groupBy(*group_cols, "CustomerID", F.col(channel).alias("Channel")).agg(
         F.max("OrderDate").alias("LastOrderDate"),
         F.count(F.lit(1)).alias("Purchases"),
         money_sum(F.col("TransactionAmount")).alias("ExactSpend"),
@@ -99,36 +99,37 @@ def channel_totals(clean: DataFrame, channel: str = "channel") -> DataFrame:
     )
 
 
-def totals_over_channels(per_channel: DataFrame) -> DataFrame:
+def totals_over_channels(per_channel: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Customer totals (``LastOrderDate``, ``Frequency``, ``Monetary``) from ``channel_totals``."""
-    return per_channel.groupBy("CustomerID").agg(
+    return per_channel.groupBy(*group_cols, "CustomerID").agg(
         F.max("LastOrderDate").alias("LastOrderDate"),
         F.sum("Purchases").alias("Frequency"),
         merged_money(F.col("ExactSpend"), F.col("RoughSpend")).alias("Monetary"),
     )
 
 
-def channel_mix(per_channel: DataFrame, segmented: DataFrame) -> DataFrame:
-    """Per segment and sales channel: purchases, buying customers, spend and purchase share.
+def channel_mix(per_channel: DataFrame, segmented: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Per (group,) segment and sales channel: purchases, buying customers, spend and purchase share.
 
     ``per_channel`` comes from ``channel_totals``; ``segmented`` maps each customer to a
     ``Segment``. Spend is summed exactly and rounded to cents at the end. A null channel is kept
     as its own group. PurchaseShare is the channel's part of the segment's purchases; the shares
     of a segment add up to one.
     """
-    joined = per_channel.join(segmented.select("CustomerID", "Segment"), "CustomerID")
-    mix = joined.groupBy("Segment", "Channel").agg(
+    joined = per_channel.join(segmented.select(*group_cols, "CustomerID", "Segment"), [*group_cols, "CustomerID"])
+    mix = joined.groupBy(*group_cols, "Segment", "Channel").agg(
         F.sum("Purchases").alias("Purchases"),
         F.count(F.lit(1)).alias("Customers"),
         merged_money(F.col("ExactSpend"), F.col("RoughSpend")).alias("Spend"),
     )
     # One row per (segment, channel): a handful of rows per segment window.
-    per_segment = Window.partitionBy("Segment")
+    per_segment = Window.partitionBy(*group_cols, "Segment")
     return mix.select(
+        *group_cols,
         "Segment",
         "Channel",
         "Purchases",
         "Customers",
         "Spend",
         (F.col("Purchases") / F.sum("Purchases").over(per_segment)).alias("PurchaseShare"),
-    ).orderBy(segment_order_key(F.col("Segment")), F.asc_nulls_last("Channel"))
+    ).orderBy(*group_cols, segment_order_key(F.col("Segment")), F.asc_nulls_last("Channel"))

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmint.operators import cleaning, elbow, features, kmeans, scaling, scoring
+from segmint.operators import cleaning, elbow, features, kmeans, reports, scaling, scoring
 from segmint.operators.kmeans import SweepSettings
 from segmint.plans import intake
 from segmint.plans import scoring as scoring_jobs
@@ -401,6 +401,41 @@ def segment_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_transitions(segments_per_run(clean, runs).persist(), runs)
 
 
+def move_value(clean: DataFrame, segmented_runs: DataFrame, runs: DataFrame, prefix: str = "monthly-") -> DataFrame:
+    """Per monthly run and segment move: the customers who made it, and what they spent from the
+    previous monthly analysis date up to the run's own.
+
+    Purchases are first summed per customer and stretch between dates, so each customer adds at
+    most one row to a run. Customers new in a run come from the null segment.
+    """
+    monthly = runs.where(F.col("label").startswith(prefix)).select("run_id", "as_of")
+    # The settings table has a few rows, so joining it with itself is cheap.
+    earlier = monthly.select(F.col("run_id").alias("prev_run"), F.col("as_of").alias("since"))
+    pairs = monthly.join(earlier, F.col("since") < F.col("as_of")).groupBy("run_id", "as_of")
+    pairs = pairs.agg(F.max(F.struct("since", "prev_run"))["prev_run"].alias("prev_run"))
+
+    dates = F.array(*map(_as_of_literal, snapshot_dates(monthly)))
+    until = F.get(F.filter(dates, lambda d: d > F.col("OrderDate")), F.lit(0))
+    spent = clean.groupBy("CustomerID", until.alias("as_of")).agg(
+        features.money_sum(F.col("TransactionAmount")).alias("_exact"), F.sum("TransactionAmount").alias("_rough")
+    )
+    current = segmented_runs.join(pairs, "run_id").select("run_id", "as_of", "prev_run", "CustomerID", F.col("Segment").alias("ToSegment"))
+    previous = segmented_runs.select(F.col("run_id").alias("prev_run"), "CustomerID", F.col("Segment").alias("FromSegment"))
+    moved = current.join(previous, ["prev_run", "CustomerID"], "left").join(spent, ["CustomerID", "as_of"], "left")
+    exact = F.when(F.col("_rough").isNull(), F.lit(0).cast(features.MONEY_DECIMAL)).otherwise(F.col("_exact"))
+    return moved.groupBy("run_id", "FromSegment", "ToSegment").agg(
+        F.count(F.lit(1)).alias("Customers"),
+        features.merged_money(exact, F.coalesce("_rough", F.lit(0.0))).alias("Spend"),
+    )
+
+
+def segment_move_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers spent while they moved from one segment to another between monthly runs."""
+    runs = read_runs(spark, data_dir)
+    clean = scoring_jobs.purchases_clean(spark, data_dir)
+    return move_value(clean, segments_per_run(clean, runs).persist(), runs)
+
+
 def segment_size_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers per segment for every stored analysis date, each run with its own settings."""
     clean = scoring_jobs.purchases_clean(spark, data_dir)
@@ -421,6 +456,21 @@ FROM restart_log WHERE inertia IS NOT NULL AND NOT isnan(inertia)
 GROUP BY sweep_id, k"""
 
 
+def restart_inertia_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the restarts of each logged sweep and cluster count lie apart."""
+    return elbow.restart_spread(read_table(spark, data_dir, "restart_log"))
+
+
+RESTART_INERTIA_SPREAD_SQL = """WITH restarts AS (
+  SELECT sweep_id, k, restart, min(inertia) AS inertia FROM restart_log
+  WHERE inertia IS NOT NULL AND NOT isnan(inertia) GROUP BY ALL
+),
+close AS (SELECT *, inertia <= 1.01::DOUBLE * min(inertia) OVER (PARTITION BY sweep_id, k) AS near FROM restarts)
+SELECT sweep_id, k, count(*) AS Restarts, min(inertia) AS MinInertia, median(inertia) AS MedianInertia,
+       max(inertia) AS MaxInertia, count(*) FILTER (near) / count(*) AS ShareNearBest
+FROM close GROUP BY sweep_id, k"""
+
+
 def elbow_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elbow-chosen cluster count of every logged sweep."""
     curves = elbow.best_restarts(read_table(spark, data_dir, "restart_log"))
@@ -525,3 +575,12 @@ def storefront_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     seg = segmentation.segment_customers(scored, SweepSettings(), group_cols=["storefront"])
     return seg.segmented
 
+
+def storefront_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the segments of each storefront's own segmentation buy across sales channels."""
+    clean = scoring_jobs.purchases_clean(spark, data_dir).where(F.col("storefront").isNotNull())
+    per_channel = reports.channel_totals(clean, group_cols=["storefront"]).persist()
+    feats = features.rfm_features(reports.totals_over_channels(per_channel, ["storefront"]), scoring_jobs.AS_OF, ["storefront"])
+    scored = scoring.rfm_scores(feats, group_cols=["storefront"]).select("storefront", *scoring_jobs.SCORE_OUTPUT).persist()
+    seg = segmentation.segment_customers(scored, SweepSettings(), group_cols=["storefront"])
+    return reports.channel_mix(per_channel, seg.segmented, ["storefront"]).withColumnRenamed("Channel", "channel")

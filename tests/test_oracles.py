@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from segmint.plans import feed_health, history, intake, scoring, segmentation
+from segmint.plans import customers, feed_health, history, intake, scoring, segmentation
 from tests.oracle_compare import assert_same_rows, duckdb_over
 
 CASES = [
@@ -37,6 +37,9 @@ CASES = [
     (history.storefront_rfm_scores, history.STOREFRONT_RFM_SCORES_SQL),
     (feed_health.redelivery_counts, feed_health.REDELIVERY_COUNTS_SQL),
     (feed_health.late_arrivals, feed_health.LATE_ARRIVALS_SQL),
+    (history.restart_inertia_spread, history.RESTART_INERTIA_SPREAD_SQL),
+    (customers.customer_master, customers.CUSTOMER_MASTER_SQL),
+    (customers.cohort_retention, customers.COHORT_RETENTION_SQL),
     (history.late_arrival_impact, history.LATE_ARRIVAL_IMPACT_SQL),
 ]
 

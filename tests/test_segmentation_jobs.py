@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from segmint.operators import kmeans
-from segmint.plans import history, segmentation
+from segmint.plans import history, scoring, segmentation
 
 SCALED = segmentation.SCALED
 
@@ -187,3 +187,27 @@ def test_snapshot_features_equal_features_of_earlier_purchases(spark):
             if before:
                 expected.add((i, c, (d - max(before)[0]).days, len(before), round(sum(x for _, x in before), 2)))
     assert got == expected
+
+
+def test_mix_within_storefronts_covers_every_purchase(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = history.storefront_channel_mix(spark, folder).toPandas()
+    shares = rows.groupby(["storefront", "Segment"])["PurchaseShare"].sum()
+    assert (abs(shares - 1) < 1e-9).all() and len(shares) > 4
+    clean = scoring.purchases_clean(spark, folder).groupBy("storefront").count().toPandas().dropna()
+    counted = clean.set_index("storefront")["count"]
+    assert all(counted[s] == n for s, n in rows.groupby("storefront")["Purchases"].sum().items())
+
+
+def test_move_value_covers_every_customer(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    moves = history.segment_move_value(spark, folder).toPandas().groupby("run_id")[["Customers", "Spend"]].sum()
+    runs = {r.run_id: r.as_of for r in history.read_runs(spark, folder).collect() if r.label.startswith("monthly-")}
+    clean = scoring.purchases_clean(spark, folder).select("CustomerID", "OrderDate", "TransactionAmount").toPandas()
+    dates = sorted(runs.values())
+    assert len(moves) == len(dates) - 1
+    for run, row in moves.iterrows():
+        since = dates[dates.index(runs[run]) - 1]
+        spent = clean[(clean["OrderDate"] >= since) & (clean["OrderDate"] < runs[run])]["TransactionAmount"].sum()
+        assert row["Customers"] == clean[clean["OrderDate"] < runs[run]]["CustomerID"].nunique()
+        assert row["Spend"] == pytest.approx(spent, abs=0.2)
