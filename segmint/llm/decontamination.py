@@ -34,6 +34,7 @@ _BASE = U64(0x9E3779B97F4A7C15)
 _BITS = 20
 _SPACES = (9, 10, 11, 12, 13, 32, 0xA0)
 _BETWEEN = 0x110000  # no character has this code
+_ROWS = 64  # rows of an alignment that are compared at once
 
 
 def normalised(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -91,24 +92,30 @@ def build_index(items: list[tuple], edit_share: float, min_chars: int) -> ItemIn
     )
 
 
-def banded_distance(item: np.ndarray, text: np.ndarray, low: int, width: int) -> tuple[int, int]:
+def banded_distance(item: np.ndarray, text: np.ndarray, low: int, width: int, most: int) -> tuple[int, int]:
     """Fewest edits that turn ``item`` into a stretch of ``text``, and that stretch's end.
 
-    Only pairs of positions whose diagonal is ``low`` to ``low + width - 1`` are compared.
+    Only pairs of positions whose diagonal is ``low`` to ``low + width - 1`` are compared. Costs
+    never fall from one row to the next, so the search ends once all exceed ``most``; the result
+    then exceeds it too.
     """
     steps = np.arange(width)
     far = len(item) + len(text) + 1
-    padded = np.full(len(item) + width + max(0, low) + len(text) + 1, _BETWEEN, dtype=np.int64)
-    padded[: len(text)] = text
+    if not len(text):
+        return far, 0
     cost = np.where((steps + low >= 0) & (steps + low <= len(text)), 0, far)
-    for i, code in enumerate(item):
-        at = i + low + steps
-        inside = (at >= 0) & (at < len(text))
-        other = np.where(inside, cost + (padded[np.maximum(at, 0)] != code), far)
-        skipped = np.append(cost[1:], far) + 1
-        cost = np.minimum(other, skipped)
-        cost = np.minimum(np.minimum.accumulate(cost - steps) + steps, far)
-        cost[(at + 1 > len(text)) | (at + 1 < 0)] = far
+    skipped = np.full(width, far)
+    for begin in range(0, len(item), _ROWS):
+        codes = item[begin : begin + _ROWS, None]
+        at = np.arange(begin, begin + len(codes))[:, None] + low + steps
+        differs = np.where((at >= 0) & (at < len(text)), text[np.clip(at, 0, len(text) - 1)] != codes, far)
+        outside = np.where((at + 1 > len(text)) | (at + 1 < 0), far, 0)
+        for i in range(len(codes)):
+            np.add(cost[1:], 1, out=skipped[:-1])
+            cost = np.minimum(cost + differs[i], skipped)
+            cost = np.minimum.accumulate(cost - steps) + steps + outside[i]
+            if i % 8 == 7 and cost.min() > most:
+                return far, 0
     best = int(np.argmin(cost))
     return int(cost[best]), len(item) + low + best
 
@@ -121,10 +128,10 @@ def _verify(item: np.ndarray, text: np.ndarray, low: int, width: int, budget: in
         at = raw.find(wanted, at + 1)
     if at >= 0:
         return 0, at // 4, at // 4 + len(item)
-    edits, end = banded_distance(item, text, low, width)
+    edits, end = banded_distance(item, text, low, width, budget)
     if edits > budget:
         return None
-    _, length = banded_distance(item[::-1], text[:end][::-1], -budget, 2 * budget + 1)
+    _, length = banded_distance(item[::-1], text[:end][::-1], -budget, 2 * budget + 1, budget)
     return edits, end - length, end
 
 
