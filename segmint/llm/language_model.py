@@ -1,14 +1,17 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing.
+"""A trigram language model with interpolated modified Kneser-Ney smoothing.
 
-Words and word pairs are counted by Spark: tasks count what they read with NumPy, the sorted
-counts are shuffled in blocks by shard, and each shard is merged and written as sorted arrays to
-shared storage. Scoring tasks memory-map these arrays and look words and pairs up by binary
-search, so a worker's own memory does not grow with the model. The number of shards follows the
-corpus size, which bounds what one task merges.
+Words, word pairs and triples are counted by Spark: tasks count what they read with NumPy, the
+sorted counts are shuffled in blocks by shard, and each shard is merged and written as sorted arrays
+to shared storage. Scoring tasks memory-map these arrays and look entries up by binary search, so a
+worker's own memory does not grow with the model. The number of shards follows the corpus size,
+which bounds what one task merges. A triple is stored as the number of its first two words' pair
+and its last word, so both levels use the same keys.
 
-A text is its lower-cased (A-Z) words and one end token. Probabilities of a pair are discounted by
-its count (three discounts, estimated from the counts of counts) and completed by how many
-different words a word follows. Words never seen share one unknown word's probability.
+A text is its lower-cased (A-Z) words and one end token. The probability of a word after the two
+before it is discounted by the triple's count and completed by the pair's probability, which rests
+on how many different words stand before the pair, and that by how many different words the word
+follows. Each level has three discounts, estimated from its counts of counts. Words never seen share
+one unknown word's probability.
 
 A null text has the end token only. Repeated rows are counted and scored one by one. An empty
 table gives no rows; with nothing to learn from, every word is unknown.
@@ -30,10 +33,11 @@ from segmint.llm.words import U64, Words, mix, text_slices
 from segmint.sources import read_table
 
 END = U64(0x0123456789ABCDEF)
-_SHARD_BYTES = 64 << 20
+_SHARD_BYTES = 32 << 20
 _HELD = 1 << 22
 _BLOCK = "shard int, n long, keys binary, counts binary"
 _BLOCK_NAMES = ["shard", "n", "keys", "counts"]
+_CONTEXT_ARRAYS = {"contexts": "<u8", "totals": "<u8", "followers-1": "<u4", "followers-2": "<u4", "followers-3": "<u4"}
 
 
 @dataclass
@@ -45,31 +49,37 @@ class Model:
     first_ids: np.ndarray
     tokens: int
     words: int
+    first_pairs: np.ndarray
     pairs: int = 0
-    discounts: tuple[float, float, float] = (0.0, 0.0, 0.0)
+    discounts: dict[str, tuple[float, float, float]] = field(default_factory=dict)
     lower_discounts: tuple[float, float, float] = (0.0, 0.0, 0.0)
     lower_left: float = 1.0
     arrays: dict = field(default_factory=dict)
 
+    @property
+    def bits(self) -> np.uint64:
+        """Bits of a key that hold its last word; the others hold what stands before it."""
+        return U64(max(1, self.words.bit_length()))
+
     def array(self, name: str, shard: int, dtype: str) -> np.ndarray:
         key = f"{name}-{shard}"
         if key not in self.arrays:
             self.arrays[key] = map_array(self.folder, key, dtype)
         return self.arrays[key]
 
-    def look_up(self, names: dict[str, str], keys: np.ndarray, shard: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def look_up(self, names: dict[str, str], keys: np.ndarray, shard: np.ndarray, ignored: np.uint64 = U64(0)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each key: its place in its shard's first array, whether it is there, and the values
-        of the other arrays (0 where it is not)."""
+        of the other arrays (0 where it is not). Keys may differ in the last ``ignored`` bits."""
         (index, kind), *rest = names.items()
         at, known = np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
         values = np.zeros((len(rest), len(keys)), dtype=np.int64)
-        order = np.argsort(shard, kind="stable")
+        order = np.lexsort((keys, shard))
         bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
         for s in np.flatnonzero(np.diff(bounds)).tolist():
             rows, stored_keys = order[bounds[s] : bounds[s + 1]], self.array(index, s, kind)
             if len(stored_keys):
                 place = np.minimum(np.searchsorted(stored_keys, keys[rows]), len(stored_keys) - 1)
-                same = stored_keys[place] == keys[rows]
+                same = stored_keys[place] >> ignored == keys[rows] >> ignored
                 at[rows], known[rows] = place, same
                 for k, (name, dtype) in enumerate(rest):
                     values[k, rows[same]] = self.array(name, s, dtype)[place[same]]
@@ -82,6 +92,20 @@ class Model:
         at, known, values = self.look_up(names, hashes, shard)
         return np.where(known, self.first_ids[shard] + at, -1), values[0], values[-1]
 
+    def pair_ids(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Numbers of pairs that the model holds."""
+        shard = _context_shard(before, self.shards)
+        return self.first_pairs[shard] + self.look_up({"pairs": "<u8"}, _keys(before, ids, self.bits), shard)[0]
+
+    def last_words(self, pairs: np.ndarray) -> np.ndarray:
+        """The second word of each pair, given in ascending order."""
+        out = np.empty(len(pairs), dtype=np.int64)
+        bounds = np.searchsorted(pairs, np.append(self.first_pairs, self.pairs))
+        for s in np.flatnonzero(np.diff(bounds)).tolist():
+            part = slice(bounds[s], bounds[s + 1])
+            out[part] = self.array("pairs", s, "<u8")[pairs[part] - self.first_pairs[s]] & ((U64(1) << self.bits) - U64(1))
+        return out
+
 
 def _word_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> U64(32)) * U64(shards) >> U64(32)).astype(np.int64)
@@ -97,11 +121,15 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.counts() + 1
 
 
-def _pairs(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Pair keys: the word before (0 at the start, else its id and one), then the word."""
-    before = np.concatenate(([0], ids[:-1] + 1))
+def _before(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """What stands before each token: 0 at a text's start, else the id and one (-1 if unknown)."""
+    before = np.concatenate(([0], np.where(ids >= 0, ids + 1, -1)[:-1]))
     before[np.cumsum(lengths)[:-1]] = 0
-    return (before.astype(U64) << U64(32)) | ids.astype(U64)
+    return before
+
+
+def _keys(before: np.ndarray, ids: np.ndarray, bits: np.uint64) -> np.ndarray:
+    return (before.astype(U64) << bits) | ids.astype(U64)
 
 
 def _blocks(keys: np.ndarray, counts: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
@@ -160,8 +188,27 @@ def _levels(counts: np.ndarray) -> np.ndarray:
     return np.minimum(counts, 3).astype(np.int64)
 
 
+def _seen(shard: int, figures: list[int], rows: int) -> pa.Array:
+    """A column with a shard's figures in the first of its rows."""
+    return pa.array([[shard, *figures]] + [None] * (rows - 1), pa.list_(pa.int64()))
+
+
+def _save_grams(folder: str, name: str, shard: int, keys: np.ndarray, counts: np.ndarray, bits: np.uint64) -> list[int]:
+    """Store a shard's counts, and the totals of each context with several followers; how many
+    counts are 1 to 4."""
+    context = keys >> bits
+    first = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
+    several = np.diff(first, append=len(keys)) > 1
+    save_array(folder, f"{name}-counts-{shard}", counts.astype("<u4"))
+    save_array(folder, f"{name}-contexts-{shard}", context[first][several].astype("<u8"))
+    save_array(folder, f"{name}-totals-{shard}", np.add.reduceat(counts, first)[several].astype("<u8"))
+    for level in (1, 2, 3):
+        save_array(folder, f"{name}-followers-{level}-{shard}", np.add.reduceat((_levels(counts) == level).astype("<u4"), first)[several].astype("<u4"))
+    return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
+
+
 def fit(docs: DataFrame, text: str = "text") -> Model:
-    """Count the words and pairs of ``docs`` and store the model in a new shared folder."""
+    """Count the words, pairs and triples of ``docs`` and store the model in a new shared folder."""
     spark = docs.sparkSession
     texts = docs.select(F.col(f"`{text}`").cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -181,32 +228,33 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
             save_array(folder, f"{name}-{shard}", np.empty(0, dtype="<u8"))
     sizes = [found[s]["n"] if s in found else 0 for s in range(shards)]
     first_ids = np.cumsum([0, *sizes])
-    model = Model(folder, shards, first_ids[:-1], sum(r["total"] for r in found.values()), int(first_ids[-1]))
+    model = Model(folder, shards, first_ids[:-1], sum(r["total"] for r in found.values()), int(first_ids[-1]), np.zeros(shards, dtype=np.int64))
+    bits = model.bits
 
-    def pair_keys(texts: list) -> np.ndarray:
+    def known_tokens(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         hashes, lengths = _tokens(texts)
         distinct, which = np.unique(hashes, return_inverse=True)
-        return _pairs(model.word_ids(distinct)[0][which], lengths)
+        ids = model.word_ids(distinct)[0][which]
+        return _before(ids, lengths), ids, lengths
+
+    def pair_keys(texts: list) -> np.ndarray:
+        before, ids, _ = known_tokens(texts)
+        return _keys(before, ids, bits)
 
     def merge_pairs(table: pa.Table) -> pa.Table:
-        keys, counts = _merged(table)
+        keys, _ = _merged(table)
         shard = table.column("shard")[0].as_py()
-        context = keys >> U64(32)
-        first = np.flatnonzero(np.concatenate(([True], context[1:] != context[:-1])))
         save_array(folder, f"pairs-{shard}", keys.astype("<u8"))
-        save_array(folder, f"pair-counts-{shard}", counts.astype("<u4"))
-        save_array(folder, f"contexts-{shard}", context[first].astype("<u8"))
-        save_array(folder, f"context-totals-{shard}", np.add.reduceat(counts, first))
-        for level in (1, 2, 3):
-            save_array(folder, f"followers-{level}-{shard}", np.add.reduceat((_levels(counts) == level).astype("<u4"), first).astype("<u4"))
-        words, befores = np.unique(keys & U64(0xFFFFFFFF), return_counts=True)
+        words, befores = np.unique(keys & ((U64(1) << bits) - U64(1)), return_counts=True)
         owner = np.searchsorted(first_ids, words.astype(np.int64), "right") - 1
         blocks = pa.Table.from_batches([_blocks(words, befores, owner)])
-        seen = pa.array([[shard, *(int((counts == k).sum()) for k in (1, 2, 3, 4))]] + [None] * (len(blocks) - 1), pa.list_(pa.int64()))
-        return blocks.append_column("seen", seen)
+        return blocks.append_column("seen", _seen(shard, [len(keys)], len(blocks)))
 
-    counted = _counted(texts, pair_keys, lambda k: _context_shard(k >> U64(32), shards))
+    counted = _counted(texts, pair_keys, lambda k: _context_shard(k >> bits, shards))
     merged = stored(counted.groupBy("shard").applyInArrow(merge_pairs, f"{_BLOCK}, seen array<long>"), "pair-continuations")
+    found_pairs = dict(r["seen"] for r in merged.where("seen is not null").select("seen").collect())
+    ends = np.cumsum([0, *(found_pairs.get(s, 0) for s in range(shards))])
+    model.first_pairs, model.pairs = ends[:-1], int(ends[-1])
 
     def merge_continuations(table: pa.Table) -> pa.Table:
         keys, counts = _merged(table)
@@ -218,16 +266,43 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
         return pa.table({"shard": pa.array([shard], pa.int32()), "total": [int(dense.sum())], "seen": [[int((dense == k).sum()) for k in (1, 2, 3, 4)]], "levels": [levels]})
 
     lower = merged.select(*_BLOCK_NAMES).groupBy("shard").applyInArrow(merge_continuations, "shard int, total long, seen array<long>, levels array<long>").collect()
-    empty = {"pairs": "<u8", "pair-counts": "<u4", "contexts": "<u8", "context-totals": "<u8", "followers-1": "<u4", "followers-2": "<u4", "followers-3": "<u4"}
-    seen = [r["seen"] for r in merged.where("seen is not null").select("seen").collect()]
-    for shard in set(range(shards)) - {s[0] for s in seen}:
-        for name, dtype in empty.items():
-            save_array(folder, f"{name}-{shard}", np.empty(0, dtype=dtype))
     for shard in set(range(shards)) - {r["shard"] for r in lower}:
         save_array(folder, f"continuations-{shard}", np.zeros(sizes[shard], dtype="<u8"))
+
+    def triple_keys(texts: list) -> np.ndarray:
+        before, ids, lengths = known_tokens(texts)
+        return _keys(_before(model.pair_ids(before, ids), lengths), ids, bits)
+
+    def merge_triples(table: pa.Table) -> pa.Table:
+        keys, counts = _merged(table)
+        shard = table.column("shard")[0].as_py()
+        save_array(folder, f"triples-{shard}", keys.astype("<u8"))
+        seen = _save_grams(folder, "triples", shard, keys, counts, bits)
+        pairs, which = np.unique((keys >> bits).astype(np.int64), return_inverse=True)
+        middle = np.zeros(len(pairs), dtype=np.int64)
+        middle[pairs > 0] = model.last_words(pairs[pairs > 0] - 1) + 1
+        ends, befores = np.unique(_keys(middle[which], keys & ((U64(1) << bits) - U64(1)), bits), return_counts=True)
+        blocks = pa.Table.from_batches([_blocks(ends, befores, _context_shard(ends >> bits, shards))])
+        return blocks.append_column("seen", _seen(shard, seen, len(blocks)))
+
+    def merge_pair_counts(table: pa.Table) -> pa.Table:
+        # Every pair ends a triple, so these are the stored pairs in their order.
+        keys, counts = _merged(table)
+        shard = table.column("shard")[0].as_py()
+        return pa.table({"seen": _seen(shard, _save_grams(folder, "pairs", shard, keys, counts, bits), 1)})
+
+    counted = _counted(texts, triple_keys, lambda k: _context_shard(k >> bits, shards))
+    merged = stored(counted.groupBy("shard").applyInArrow(merge_triples, f"{_BLOCK}, seen array<long>"), "triple-continuations")
+    seen = {
+        "triples": [r["seen"] for r in merged.where("seen is not null").select("seen").collect()],
+        "pairs": [r["seen"] for r in merged.select(*_BLOCK_NAMES).groupBy("shard").applyInArrow(merge_pair_counts, "seen array<long>").collect()],
+    }
+    for name, rows in seen.items():
+        for shard in set(range(shards)) - {r[0] for r in rows}:
+            for array, dtype in {name: "<u8", f"{name}-counts": "<u4", **{f"{name}-{k}": v for k, v in _CONTEXT_ARRAYS.items()}}.items():
+                save_array(folder, f"{array}-{shard}", np.empty(0, dtype=dtype))
+        model.discounts[name] = _discounts([sum(r[k] for r in rows) for k in (1, 2, 3, 4)])
     if lower:
-        model.pairs = sum(r["total"] for r in lower)
-        model.discounts = _discounts([sum(s[k] for s in seen) for k in (1, 2, 3, 4)])
         model.lower_discounts = _discounts([sum(r["seen"][k] for r in lower) for k in range(4)])
         model.lower_left = sum(d * sum(r["levels"][k + 1] for r in lower) for k, d in enumerate(model.lower_discounts)) / model.pairs
     return model
@@ -240,18 +315,36 @@ def word_probability(model: Model, befores: np.ndarray) -> np.ndarray:
     return own + model.lower_left / (model.words + 1)
 
 
-def pair_probability(model: Model, before: np.ndarray, ids: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Probability of words after the word before (id and one, 0 at the start, -1 unknown)."""
-    context, key = before.astype(U64), (before.astype(U64) << U64(32)) | (ids.astype(U64) & U64(0xFFFFFFFF))
+def _smoothed(model: Model, name: str, before: np.ndarray, ids: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of words after what stands before them, completed by ``lower``, and the number
+    of both together (-1 if unknown)."""
+    context = np.maximum(before, 0).astype(U64)
     shard = _context_shard(context, model.shards)
-    _, known, (count,) = model.look_up({"pairs": "<u8", "pair-counts": "<u4"}, key, shard)
-    count = np.where(known & (ids >= 0) & (before >= 0), count, 0)
-    names = {"contexts": "<u8", "context-totals": "<u8", "followers-1": "<u4", "followers-2": "<u4", "followers-3": "<u4"}
-    _, heard, (total, *followers) = model.look_up(names, context, shard)
-    discounts = np.array([0.0, *model.discounts])
-    left = sum(d * f for d, f in zip(model.discounts, followers, strict=True))
+    names = {name: "<u8", f"{name}-counts": "<u4"}
+    at, known, (count,) = model.look_up(names, _keys(context, np.maximum(ids, 0), model.bits), shard)
+    known &= (ids >= 0) & (before >= 0)
+    count = np.where(known, count, 0)
+    _, heard, (total, *followers) = model.look_up({f"{name}-{k}": v for k, v in _CONTEXT_ARRAYS.items()}, context, shard)
+    # A context with one follower has that one's count.
+    rest = np.flatnonzero(~heard)
+    _, heard[rest], (total[rest],) = model.look_up(names, context[rest] << model.bits, shard[rest], ignored=model.bits)
+    for level, n in enumerate(followers, 1):
+        n[rest] = _levels(total[rest]) == level
+    discounts = model.discounts[name]
+    left = sum(d * f for d, f in zip(discounts, followers, strict=True))
     total = np.maximum(total, 1)
-    return np.where(heard & (before >= 0), np.maximum(count - discounts[_levels(count)], 0) / total + left / total * lower, lower)
+    own = np.maximum(count - np.array([0.0, *discounts])[_levels(count)], 0) / total
+    return np.where(heard & (before >= 0), own + left / total * lower, lower), np.where(known, model.first_pairs[shard] + at, -1)
+
+
+def pair_probability(model: Model, before: np.ndarray, ids: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Probability of words after the word before (id and one, 0 at the start, -1 unknown)."""
+    return _smoothed(model, "pairs", before, ids, lower)[0]
+
+
+def triple_probability(model: Model, before: np.ndarray, ids: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Probability of words after the pair before (number and one, 0 at the start, -1 unknown)."""
+    return _smoothed(model, "triples", before, ids, lower)[0]
 
 
 def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -265,10 +358,11 @@ def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
             distinct, which = np.unique(hashes, return_inverse=True)
             ids, counts, befores = m.word_ids(distinct)
             first = np.cumsum(lengths) - lengths
-            before = np.concatenate(([0], np.where(ids >= 0, ids + 1, -1)[which][:-1]))
-            before[first] = 0
             base = np.log10((counts + 1) / (m.tokens + m.words + 1))[which]
-            own = np.log10(pair_probability(m, before, ids[which], word_probability(m, befores if m.pairs else np.zeros_like(counts))[which]))
+            ids = ids[which]
+            lower = word_probability(m, befores if m.pairs else np.zeros_like(counts))[which]
+            after_word, pairs = _smoothed(m, "pairs", _before(ids, lengths), ids, lower)
+            own = np.log10(triple_probability(m, _before(pairs, lengths), ids, after_word))
             columns = [batch.column("doc_id"), pa.array(lengths, pa.int64()), pa.array(np.add.reduceat((counts > 0)[which].astype(np.int64), first))]
             yield pa.RecordBatch.from_arrays([*columns, *(pa.array(np.add.reduceat(x, first)) for x in (base, own))], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 

@@ -219,6 +219,22 @@ def test_model_is_a_distribution_and_beats_word_frequencies(spark):
     assert scored["score"].sum() > 0.7 * scored["base_score"].sum()
 
 
+def test_model_uses_two_words_of_context(spark):
+    """Only the word before the last tells what follows "m"."""
+    rows = [(i, "a m x" if i % 2 else "b m y") for i in range(40)]
+    model = language_model.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    tried = spark.createDataFrame([(0, "a m x"), (1, "a m y"), (2, "b m y"), (3, "b m x")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score(tried, model).collect()}
+    assert min(score[0], score[2]) > max(score[1], score[3]) + 0.5
+    hashes = np.concatenate([np.array(model.array("words", k, "<u8")) for k in range(model.shards)])
+    ids, _, befores = model.word_ids(hashes)
+    words, lower = np.append(ids, -1), language_model.word_probability(model, np.append(befores, 0))
+    for pair in range(-1, model.pairs + 1):
+        word = model.last_words(np.array([pair - 1]))[0] + 1 if pair > 0 else pair
+        after_word = language_model.pair_probability(model, np.full(len(words), word), words, lower)
+        assert language_model.triple_probability(model, np.full(len(words), pair), words, after_word).sum() == pytest.approx(1)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert token_counts.section_tokens(none, tokenizer_json()).count() == 0
