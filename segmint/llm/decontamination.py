@@ -152,12 +152,12 @@ def find_passages(texts: list[str | None], index: ItemIndex) -> list[tuple[int,
     diagonal = np.repeat(at, many) - index.places[posting]
     step = index.budgets[item] + 1
     keys, counts = np.unique((item << 40) + diagonal // step + (1 << 39), return_counts=True)
-    follows = np.append(keys[1:] == keys[:-1] + 1, False) if len(keys) else np.zeros(0, dtype=bool)
-    both = counts + np.where(follows, np.append(counts[1:], 0), 0) if len(keys) else counts
-    # A band starts at a half-band with q-grams of its own or just before one.
-    enough = both >= index.needed[keys >> 40] if len(keys) else follows
+    # A band starts at a half-band with q-grams of its own or just before one, as edits near an
+    # end of the passage can leave the half-band there without any.
+    bands, band = np.unique(np.concatenate([keys, keys - 1]), return_inverse=True)
+    both = np.bincount(band, np.tile(counts, 2), len(bands))
     best: dict[tuple[int, int, int], tuple] = {}
-    for key in keys[enough].tolist():
+    for key in bands[both >= index.needed[bands >> 40]].tolist() if len(bands) else []:
         number, half = key >> 40, (key & ((1 << 40) - 1)) - (1 << 39)
         wanted, budget = index.codes[number], int(index.budgets[number])
         low, width = half * (budget + 1), 2 * (budget + 1)

@@ -136,6 +136,15 @@ def test_leaks_are_found_within_the_budget(spark, docs, texts):
     assert decontamination.drop_leaking(docs, benchmark).count() == docs.count()
 
 
+def test_leaks_with_an_early_insertion_are_found_at_any_place():
+    """The budget of 8 edits is used up: one insertion before the first whole q-gram, 7 changes at the end."""
+    item = prose(71, 20)[:80]
+    index = decontamination.build_index([(1, item)], 0.1, 40)
+    for edited in (item[:6] + "#" + item[6:73] + "#" * 7, item[:6] + item[7:73] + "#" * 7):
+        for before in range(20):
+            assert decontamination.find_passages(["." * before + edited], index), before
+
+
 def word_list(text):
     return [w for w in re.split(r"[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
 
