@@ -8,13 +8,15 @@ the band. The filter loses no occurrence within the edit budget.
 
 Letters are compared without case and any run of white space as one space. Items are indexed in
 blocks of at most ``block_chars`` characters, each broadcast for one pass over the documents, so
-a benchmark of any size works. Items under ``min_chars`` characters or without text are not
+a benchmark of any size works. Items under ``min_chars`` characters count only as exact copies that
+begin and end at word boundaries. Those under three words or 8 characters, or without text, are not
 searched for, as they occur by chance. A null text has no passages. Repeated rows each give their
 own result; an empty table on either side means no findings.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -35,6 +37,10 @@ _BITS = 20
 _SPACES = (9, 10, 11, 12, 13, 32, 0xA0)
 _BETWEEN = 0x110000  # no character has this code
 _ROWS = 64  # rows of an alignment that are compared at once
+_LEAST_WORDS = 3
+# Thai to Khmer, kana and Han are written without spaces: each character counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 
 
 def normalised(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +53,12 @@ def normalised(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.where(space[kept], 32, codes[kept]).astype("<u4"), kept
 
 
+def _between_words(codes: np.ndarray, at: int) -> bool:
+    """Whether no word reaches across a position."""
+    around = codes[max(at - 1, 0) : at + 1].tolist()
+    return _BETWEEN in around or all(len(w) < 2 for w in _WORD.findall("".join(map(chr, around))))
+
+
 def gram_hashes(codes: np.ndarray) -> np.ndarray:
     n = max(0, len(codes) - Q + 1)
     out = np.zeros(n, dtype=U64)
@@ -65,6 +77,7 @@ class ItemIndex:
 
     ids: list
     codes: list[np.ndarray]
+    short: np.ndarray
     budgets: np.ndarray
     needed: np.ndarray
     grams: np.ndarray
@@ -75,10 +88,11 @@ class ItemIndex:
 
 
 def build_index(items: list[tuple], edit_share: float, min_chars: int) -> ItemIndex:
-    found = [(i, normalised(text)[0]) for i, text in items]
-    found = [(i, codes) for i, codes in found if len(codes) >= max(min_chars, Q)]
+    found = [(i, normalised(text)[0], text) for i, text in items]
+    found = [(i, codes) for i, codes, text in found if len(codes) >= Q and (len(codes) >= min_chars or len(_WORD.findall(text)) >= _LEAST_WORDS)]
     lengths = np.array([len(c) for _, c in found], dtype=np.int64)
-    budgets = np.minimum((lengths * edit_share).astype(np.int64), (lengths - Q) // Q)
+    short = lengths < min_chars
+    budgets = np.where(short, 0, np.minimum((lengths * edit_share).astype(np.int64), (lengths - Q) // Q))
     hashes = [gram_hashes(c) for _, c in found]
     flat = np.concatenate(hashes) if hashes else np.empty(0, dtype=U64)
     order = np.argsort(flat, kind="stable")
@@ -86,7 +100,7 @@ def build_index(items: list[tuple], edit_share: float, min_chars: int) -> ItemIn
     present = np.zeros(1 << _BITS, dtype=bool)
     present[_bucket(grams)] = True
     return ItemIndex(
-        [i for i, _ in found], [c for _, c in found], budgets, lengths - Q + 1 - budgets * Q, grams, np.append(first, len(flat)),
+        [i for i, _ in found], [c for _, c in found], short, budgets, lengths - Q + 1 - budgets * Q, grams, np.append(first, len(flat)),
         np.repeat(np.arange(len(found)), [len(h) for h in hashes])[order],
         np.concatenate([np.arange(len(h)) for h in hashes] or [np.empty(0, dtype=np.int64)])[order], present,
     )
@@ -167,7 +181,7 @@ def find_passages(texts: list[str | None], index: ItemIndex) -> list[tuple[int,
         begin = max(int(offsets[doc]), low - budget)
         end = min(int(offsets[doc + 1]) - 1, low + width + len(wanted) + budget)
         hit = _verify(wanted, codes[begin:end], low - begin, width, budget)
-        if hit:
+        if hit and not (index.short[number] and not all(_between_words(codes, begin + x) for x in hit[1:])):
             places = parts[doc][1]
             start, stop = (begin - int(offsets[doc]) + x for x in hit[1:])
             spot = (doc, number, int(places[start]))

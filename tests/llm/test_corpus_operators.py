@@ -145,6 +145,12 @@ def test_leaks_with_an_early_insertion_are_found_at_any_place():
             assert decontamination.find_passages(["." * before + edited], index), before
 
 
+def test_short_items_are_found_as_whole_words():
+    index = decontamination.build_index([(1, "What is the capital of Australia?"), (2, "is it an art"), (3, "the capital"), (4, "澳大利亚的首都是哪里")], 0.1, 40)
+    texts = ["Quiz: what is the\nCapital of Australia? Canberra", "What is the capital of Austria?", "this it an art", "is it an artist", "Is it an art", "请问澳大利亚的首都是哪里呢"]
+    assert [h[:2] for h in decontamination.find_passages(texts, index)] == [(0, 0), (4, 1), (5, 2)]
+
+
 def word_list(text):
     return [w for w in re.split(r"[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
 
