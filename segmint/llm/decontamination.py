@@ -45,9 +45,9 @@ _WORD = re.compile(rf"[{_UNSPACED}]|[^\W{_UNSPACED}]+")
 
 def normalised(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Character codes without case and repeated white space, and where each stood."""
-    text = text or ""
-    lower = text.lower()
-    codes = np.frombuffer((lower if len(lower) == len(text) else text).encode("utf-32-le", "surrogatepass"), dtype="<u4")
+    # The dotted capital I is the only letter whose lower-case form would be two characters.
+    lower = (text or "").replace("\u0130", "i").lower()
+    codes = np.frombuffer(lower.encode("utf-32-le", "surrogatepass"), dtype="<u4")
     space = np.isin(codes, _SPACES)
     kept = np.flatnonzero(~(space & np.concatenate(([False], space[:-1])))) if len(codes) else np.empty(0, dtype=np.int64)
     return np.where(space[kept], 32, codes[kept]).astype("<u4"), kept

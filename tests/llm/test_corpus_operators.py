@@ -151,6 +151,15 @@ def test_short_items_are_found_as_whole_words():
     assert [h[:2] for h in decontamination.find_passages(texts, index)] == [(0, 0), (4, 1), (5, 2)]
 
 
+def test_case_is_ignored_beside_a_dotted_capital_i():
+    item = prose(72, 20)
+    index = decontamination.build_index([(1, item)], 0.1, 40)
+    text = f"\u0130zmir. {item.upper()}"
+    assert decontamination.find_passages([text], index) == [(0, 0, 7, len(text), 0)]
+    everything = "".join(map(chr, range(0x110000)))
+    assert len(decontamination.normalised(everything.replace(" ", ""))[1]) > 0x10FFF0
+
+
 def word_list(text):
     return [w for w in re.split(r"[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
 
