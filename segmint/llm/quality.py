@@ -12,6 +12,7 @@ An empty table gives an empty result; repeated rows are judged and returned one
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +38,7 @@ def _flags(characters: bytes) -> np.ndarray:
 _SYMBOLS = _flags(b"#*$%&|<>")
 _CAPITALS = _flags(bytes(range(65, 91)))
 _LETTERS = _CAPITALS | _flags(bytes(range(97, 123)))
+_ASCII = re.compile(r"[\x00-\x7f]+")
 
 
 def _repeat_words(words: Words) -> np.ndarray:
@@ -55,6 +57,7 @@ def measure_texts(texts: list[str | None]) -> dict[str, np.ndarray]:
     words = Words(texts)
     b = words.buffer
     lines = [[x for x in (t or "").split("\n") if x.strip(" \t\r\v\f")] for t in texts]
+    others = ["" if not t or t.isascii() else _ASCII.sub("", t) for t in texts]
     return {
         "n_words": words.counts(),
         "word_chars": words.sum_bytes(~_SPACE[b] & ((b & 0xC0) != 0x80)),
@@ -62,8 +65,8 @@ def measure_texts(texts: list[str | None]) -> dict[str, np.ndarray]:
         "n_dup_lines": np.array([len(x) - len(set(x)) for x in lines], dtype=np.int64),
         "n_repeat_words": _repeat_words(words),
         "n_lines": np.array([len(x) for x in lines], dtype=np.int64),
-        "n_letters": words.sum_bytes(_LETTERS[b]),
-        "n_capitals": words.sum_bytes(_CAPITALS[b]),
+        "n_letters": words.sum_bytes(_LETTERS[b]) + np.array([sum(map(str.isalpha, x)) for x in others], dtype=np.int64),
+        "n_capitals": words.sum_bytes(_CAPITALS[b]) + np.array([sum(map(str.isupper, x)) for x in others], dtype=np.int64),
     }
 
 

@@ -210,6 +210,13 @@ def test_measures_match_a_plain_count(texts):
         assert got[:4] == wanted[:4] and (len(windows) >= 400 or got == wanted)
 
 
+def test_letters_of_all_scripts_count():
+    texts = ["Страны НАТО (NATO) и USB", "나토는 NATO", "ΝΑΤΟ και NATO", "É x", None]
+    found = quality.measure_texts(texts)
+    assert found["n_letters"].tolist() == [18, 7, 11, 2, 0]
+    assert found["n_capitals"].tolist() == [12, 4, 8, 1, 0]
+
+
 def test_clean_documents_stay_on_bad_hosts(spark):
     rows = [(i, "bad # " * 3 if i % 10 else prose(i, 80), "poor") for i in range(60)] + [(100 + i, prose(i, 80), "fine") for i in range(20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
