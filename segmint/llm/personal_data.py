@@ -96,7 +96,8 @@ def _ordered(spans: Column) -> Column:
 
 def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` as column ``doc``, its ``text``, ``fixed`` spans and the ``judged`` candidates
-    that overlap none of them."""
+    that overlap none of them. A secret that reaches beyond a fixed span, such as a key with a card
+    number's digits in it, stays a candidate."""
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
 
     def found(kind: str) -> Column:
@@ -106,7 +107,12 @@ def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.when(possible, spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
     spotted = packed.select("doc", "text", _ordered(F.concat(*map(found, FIXED))).alias("fixed"), F.concat(*map(found, JUDGED)).alias("judged"))
-    apart = F.filter("judged", lambda c: ~F.exists("fixed", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
+
+    def taken(c: Column, s: Column) -> Column:
+        beyond = (c["kind"] == "secret") & ((c["start"] < s["start"]) | (c["end"] > s["end"]))
+        return (s["start"] < c["end"]) & (c["start"] < s["end"]) & ~beyond
+
+    apart = F.filter("judged", lambda c: ~F.exists("fixed", lambda s: taken(c, s)))
     return spotted.withColumn("judged", apart)
 
 

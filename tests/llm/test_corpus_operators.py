@@ -235,6 +235,13 @@ def test_personal_data_is_hidden(spark):
     assert (out[90], out[91], out[92], out[94]) == (None, "", rows[22][1], "\U0001f600 [email]")
 
 
+def test_a_key_with_a_card_number_inside_is_hidden_whole(spark):
+    """Invented keys; the digits in them are a well-known test card number."""
+    rows = [(i, f'token = "9f8e7d6c5b{i}a4111111111111111a0b1c2d3e4f5" end') for i in range(10, 30)]
+    out = personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.text for r in out} == {'token = "[secret]" end'}
+
+
 def test_model_is_a_distribution_and_beats_word_frequencies(spark):
     phrases = [prose(k, 6) for k in range(12)]
     r = random.Random(3)
