@@ -231,10 +231,15 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, doc_id:
 
 
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without those that a document of smaller id in their group stands for."""
-    groups = similar_documents(docs, size, percent)
-    copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group, that of the smallest ``doc_id``. Rows are told apart by a number of
+    their own, as an id can be missing or repeated."""
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    numbered = stored(packed, "numbered-documents")
+    groups = similar_documents(numbered.select("row", "doc.text"), size, percent, doc_id="row")
+    members = groups.join(numbered.select("row", F.col("doc.doc_id").alias("id")), F.col("doc_id") == F.col("row"))
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row"))
+    kept = stored(members.groupBy("component_id").agg(first.alias("first")).select("first.row"), "kept-documents")
+    return _within(numbered, kept, "row").select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

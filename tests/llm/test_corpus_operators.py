@@ -182,6 +182,13 @@ def test_components_match_all_pairs(spark, docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    a, b, c = (prose(k, 60) for k in (60, 61, 62))
+    rows = [(2, a), (2, a), (4, a + " more"), (None, a), (None, b), (None, b), (1, c), (4, c), (4, prose(63, 60)), (5, None)]
+    kept = similarity.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[4], rows[6], rows[8], rows[9]], key=str)
+
+
 def test_a_long_chain_is_one_component(spark):
     got = connected_components(spark.range(40).selectExpr("id a", "id + 1 b")).collect()
     assert sorted(map(tuple, got)) == [(k, 0) for k in range(1, 41)]
