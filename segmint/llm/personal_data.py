@@ -24,21 +24,26 @@ from pyspark.sql import functions as F
 
 from segmint.sources import read_table
 
-# Patterns of the fixed kinds. A match starts at the first place it can; possessive quantifiers
+# Words that stand before personal data, and before numbers that are none.
+PERSONAL_WORDS = "token secret password passwd pwd apikey api_key key bearer auth card visa iban account phone telephone tel call dial mobile fax ssn passport"
+HARMLESS_WORDS = "version isbn issn doi commit sha build revision page chapter section license"
+# What may part two digits of a number, and what leads from a word to the value it names: a sign, or
+# only a space if the value holds a digit.
+_PARTED = r"(?:[ ./-]?+\(|\)[ ./-]?+|[ ./-])?+"
+_NAMING = rf"(?i)\b(?:{'|'.join(PERSONAL_WORDS.split())})\b[\"']?+(?:\s{{0,3}}+[=:]\s{{0,3}}+[\"']?+|\s{{1,3}}+(?:is\s{{1,3}}+)?+[\"']?+(?=[^\s\"',;]*[0-9]))"
+# Patterns of the fixed kinds and the candidates. A match starts at the first place it can; possessive quantifiers
 # and the guards before them keep the search linear in the text without changing any match.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?+[0-9]){11,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "number": r"[0-9](?:[ -]?+[0-9]){8,}+",
+    "number": rf"(?:\((?=[0-9]++\)))?+[0-9](?:{_PARTED}[0-9]){{8,}}+",
     "secret": r"(?:\G|(?<![A-Za-z0-9_+/-]))[A-Za-z0-9_+/-]{20,}+",
+    "named": rf"{_NAMING}(?:\(?+[0-9](?:{_PARTED}[0-9]){{3,}}+(?![^\s\"',;.)])|[^\s\"',;]{{3,}}[^\s\"',;.)!?])",
 }
 FIXED = ["email", "ip", "card", "phone"]
 JUDGED = ["number", "secret"]
-# Words that stand before personal data, and before numbers that are none.
-PERSONAL_WORDS = "token secret password passwd pwd apikey api_key key bearer auth card visa iban account phone tel mobile fax ssn passport"
-HARMLESS_WORDS = "version isbn issn doi commit sha build revision page chapter section license"
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
@@ -60,6 +65,17 @@ def _matches(text: Column, kind: str) -> Column:
     return F.aggregate(pairs, zero.cast(f"struct<at:int,out:array<{SPAN}>>"), step, lambda s: s["out"])
 
 
+def _named(text: Column) -> Column:
+    """Values that follow a word for personal data, as numbers or secrets of any length."""
+
+    def value_only(span: Column) -> Column:
+        value = F.regexp_replace(span["value"], f"^{_NAMING}", "")
+        kind = F.when(value.rlike("^[0-9 ()./-]+$"), "number").otherwise("secret")
+        return F.struct(kind.alias("kind"), (span["end"] - F.char_length(value)).alias("start"), span["end"].alias("end"), value.alias("value"))
+
+    return F.transform(_matches(text, "named"), value_only)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -106,7 +122,9 @@ def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
         spans = F.filter(_matches(F.col("text"), kind), lambda s: _valid(kind, s["value"]))
         return F.when(possible, spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
-    spotted = packed.select("doc", "text", _ordered(F.concat(*map(found, FIXED))).alias("fixed"), F.concat(*map(found, JUDGED)).alias("judged"))
+    spotted = packed.select("doc", "text", _ordered(F.concat(*map(found, FIXED))).alias("fixed"), F.concat(*map(found, JUDGED)).alias("judged"), _named(F.col("text")).alias("named"))
+    shorter = F.filter("named", lambda c: ~F.exists("judged", lambda s: (s["start"] <= c["start"]) & (c["end"] <= s["end"])))
+    spotted = spotted.select("doc", "text", "fixed", F.concat("judged", shorter).alias("judged"))
 
     def taken(c: Column, s: Column) -> Column:
         beyond = (c["kind"] == "secret") & ((c["start"] < s["start"]) | (c["end"] > s["end"]))
@@ -117,7 +135,7 @@ def with_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _words(names: str) -> str:
-    return rf"(?i)\b(?:{'|'.join(names.split())})\b[^A-Za-z0-9]*$"
+    return rf"(?i)\b(?:{'|'.join(names.split())})\b[^A-Za-z0-9]*(?:is\b[^A-Za-z0-9]*)?$"
 
 
 def _described(text: Column, span: Column) -> dict[str, Column]:
@@ -129,14 +147,18 @@ def _described(text: Column, span: Column) -> dict[str, Column]:
     vote = lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(0)
     hexadecimal = value.rlike("^[0-9a-fA-F]{32,64}$")
     plain_number = value.rlike("^[0-9]+$") & digits.between(12, 19)
+    local_phone = value.rlike(r"^\(?[0-9]{3}\)?[ ./-]?[0-9]{3}[ ./-][0-9]{4}$")
+    date = value.rlike(r"^[0-9]{4}([./-])[0-9]{1,2}\1[0-9]{1,2}([^0-9]|$)")
+    assigned = before.rlike("[=:]\\s*[\"']?$")
     share = (10 * digits / F.char_length(value)).cast("int")
     return {
-        "v_shape": vote(hexadecimal | plain_number | (value.rlike("[a-z]") & value.rlike("[A-Z]") & (digits >= 4)), value.rlike("^(.)\\1+$") | (digits < 3)),
+        "v_shape": vote(hexadecimal | plain_number | local_phone | (value.rlike("[a-z]") & value.rlike("[A-Z]") & (digits >= 4)), value.rlike("^(.)\\1+$") | date | (digits < 3)),
         "v_gazetteer": vote(before.rlike(_words(PERSONAL_WORDS)), before.rlike(_words(HARMLESS_WORDS))),
-        "v_context": vote(last.isin("=", ":", '"', "'"), last.isin("/", "_", ".", "-") | after.isin("/", "_")),
+        "v_context": vote(last.isin("=", ":", '"', "'") | assigned, last.isin("/", "_", ".", "-") | after.isin("/", "_")),
         "f_kind": F.concat(span["kind"], F.lit(":"), F.least(F.char_length(value) / 8, F.lit(8)).cast("int").cast("string")),
         "f_digits": share.cast("string"),
-        "f_before": F.when(last == "", "start").when(last.rlike(r"\s"), "space").when(last.rlike(r"[\"'=:]"), "assign").otherwise("other"),
+        "f_form": F.when(local_phone, "phone").when(date, "date").otherwise("other"),
+        "f_before": F.when(last == "", "start").when(assigned, "assign").when(last.rlike(r"\s"), "space").when(last.rlike(r"[\"'=:]"), "assign").otherwise("other"),
         "f_word": F.when(before.rlike(_words(PERSONAL_WORDS)), "personal").when(before.rlike(_words(HARMLESS_WORDS)), "harmless").otherwise("none"),
     }
 

@@ -249,6 +249,16 @@ def test_a_key_with_a_card_number_inside_is_hidden_whole(spark):
     assert {r.text for r in out} == {'token = "[secret]" end'}
 
 
+def test_local_phone_numbers_and_short_passwords_are_hidden(spark):
+    """Invented numbers and passwords."""
+    rows = [(i, f"Call (555) 123-4{i} or tel. 555.123.4{i} now. password = hunter{i}x, phone 555-0{i}. In 2024/05/06 12 of {i} came") for i in range(100, 130)]
+    out = personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    bare = personal_data.with_candidates(spark.createDataFrame([(1, "We met (555) 123-4567 and 555.123.4567 there")], "doc_id long, text string"))
+    assert [c.value for c in bare.first().judged] == ["(555) 123-4567", "555.123.4567"]
+    for r in out:
+        assert r.text == f"Call [number] or tel. [number] now. password = [secret], phone [number]. In 2024/05/06 12 of {r.doc_id} came"
+
+
 def test_model_is_a_distribution_and_beats_word_frequencies(spark):
     phrases = [prose(k, 6) for k in range(12)]
     r = random.Random(3)
