@@ -11,9 +11,9 @@ they are first narrowed down:
 3. Where runs at an anchor differ, one text of each different run is fetched and the suffixes in
    them are sorted by hashed comparison (``suffixes``); equal neighbours repeat.
 
-The third step deals runs to tasks by ranges of anchor and run, so an anchor of any size is spread
-over many tasks, and a task sorts a few megabytes at a time. Strings at an anchor that reaches
-beyond such a block are matched between blocks by their hashes, one for each different string.
+The third step deals runs to tasks by anchor, and a task sorts a few megabytes at a time. An anchor
+with thousands of different runs is dealt in pieces; strings are then matched between its pieces by
+their hashes, one for each different string.
 
 Nulls and texts shorter than ``length`` have nothing to remove. Repeated rows are copies of each
 other and lose all their strings. An empty table gives no rows.
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmint.llm.storage import stored
+from segmint.llm.storage import discard, stored
 from segmint.llm.suffixes import PrefixHashes, equal_classes
 from segmint.llm.words import U64, text_slices
 from segmint.sources import read_table
@@ -36,9 +36,10 @@ from segmint.sources import read_table
 ANCHOR_BYTES = 48
 _SCANNED_BYTES = 1 << 20
 _PLACE_BITS = 21
-# Suffixes, and bytes, that a task sorts at a time.
-_SORTED_SUFFIXES = 1 << 18
-_SORTED_BYTES = 1 << 22
+# Bytes of runs that a task sorts at a time, and different runs that are never dealt apart.
+_SORTED_BYTES = 1 << 20
+_PIECE_RUNS = 4096
+_BROADCAST_ANCHORS = 1_000_000
 
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -131,9 +132,9 @@ def _string_ranges(texts: DataFrame, length: int) -> DataFrame:
     names = ["anchor", "run", "first", "n", "string", "alone"]
 
     def ranges(held: list[tuple]) -> Iterator[pa.RecordBatch]:
-        anchor, run, strings, lead, often = (np.array(c, dtype=np.int64) for c in list(zip(*held, strict=True))[:5])
-        offsets = np.cumsum([0] + [len(r[5]) for r in held])[:-1]
-        hashed = PrefixHashes(np.frombuffer(b"".join(r[5] for r in held), dtype=np.uint8))
+        anchor, run, strings, lead, often, pieces = (np.array(c, dtype=np.int64) for c in list(zip(*held, strict=True))[:6])
+        offsets = np.cumsum([0] + [len(r[6]) for r in held])[:-1]
+        hashed = PrefixHashes(np.frombuffer(b"".join(r[6] for r in held), dtype=np.uint8))
         owner = np.repeat(np.arange(len(held)), strings)
         place = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
         _, group = np.unique(anchor, return_inverse=True)
@@ -146,8 +147,7 @@ def _string_ranges(texts: DataFrame, length: int) -> DataFrame:
         at = np.flatnonzero(new)
         sizes = np.diff(np.append(np.cumsum(again)[at] - 1, again.sum()))
         yield _batch(anchor[owner[at]], run[owner[at]], place[at], sizes, np.zeros(len(at), dtype=np.int64), np.zeros(len(at), dtype=bool))
-        # Runs at the first and last anchor may go on in other blocks.
-        edge = one[np.isin(anchor[owner[one]], anchor[[0, -1]])]
+        edge = one[pieces[owner[one]] > 1]
         yield _batch(anchor[owner[edge]], run[owner[edge]], place[edge], np.ones(len(edge), dtype=np.int64), hashed.hashes(starts[edge], length).view(np.int64), ~again[edge])
 
     def _batch(*columns: np.ndarray) -> pa.RecordBatch:
@@ -156,19 +156,24 @@ def _string_ranges(texts: DataFrame, length: int) -> DataFrame:
         return pa.RecordBatch.from_arrays(arrays, names)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, suffixes, size = [], 0, 0
+        held, size = [], 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held.append(row)
-                suffixes, size = suffixes + row[2], size + len(row[5])
-                if suffixes >= _SORTED_SUFFIXES or size >= _SORTED_BYTES:
+                if size >= _SORTED_BYTES and (held[-1][0] != row[0] or row[5] > 1):
                     yield from ranges(held)
-                    held, suffixes, size = [], 0, 0
+                    held, size = [], 0
+                held.append(row)
+                size += len(row[6])
         if held:
             yield from ranges(held)
 
-    dealt = texts.repartitionByRange("anchor", "run").sortWithinPartitions("anchor", "run")
+    large = texts.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / _PIECE_RUNS).alias("pieces")).where("pieces > 1")
+    large = stored(large, "large-anchors")
+    few = large.count() <= _BROADCAST_ANCHORS
+    dealt = texts.join(F.broadcast(large) if few else large, "anchor", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
+    dealt = dealt.repartition("anchor", F.pmod("run", "pieces")).sortWithinPartitions("anchor").select(*names[:2], "strings", "lead", "often", "pieces", "bytes")
     found = stored(dealt.mapInArrow(sort, "anchor long, run long, first long, n long, string long, alone boolean"), "string-ranges")
+    discard(large)
     open_ = found.where("string is not null").withColumn("blocks", F.count(F.lit(1)).over(Window.partitionBy("anchor", "string")))
     return found.where("string is null").select(*names[:4]).unionAll(open_.where("alone and blocks > 1").select(*names[:4]))
 
@@ -178,14 +183,19 @@ def repeated_spans(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
     rows = _keyed(docs, doc_id, text)
     runs = _runs(rows, length)
     anchors = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), (F.min("run") != F.max("run")).alias("differ")).where("n > 1").drop("n")
-    runs = stored(runs.join(anchors.hint("shuffle_hash"), "anchor"), "repeated-anchors")
+    # Stored first, so that Spark can split a common anchor's rows in the join.
+    anchors = stored(anchors, "repeated-anchors")
+    again = stored(runs.join(anchors.hint("shuffle_hash"), "anchor"), "repeated-runs")
+    discard(runs, anchors)
 
     def span(first: Column, n: Column) -> list[Column]:
         return ["id", "tie", (F.col("start") + first).alias("begin"), (F.col("start") + first + n + length - 1).alias("end")]
 
-    whole = runs.where("not differ").select(*span(F.lit(0), F.col("strings")))
-    mixed = runs.where("differ")
-    ranges = _string_ranges(_run_texts(rows, mixed, length), length)
+    whole = again.where("not differ").select(*span(F.lit(0), F.col("strings")))
+    mixed = again.where("differ")
+    texts = _run_texts(rows, mixed, length)
+    ranges = _string_ranges(texts, length)
+    discard(texts)
     return whole.unionAll(mixed.join(ranges, ["anchor", "run"]).select(*span(F.col("first"), F.col("n"))))
 
 

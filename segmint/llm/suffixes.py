@@ -46,7 +46,9 @@ class PrefixHashes:
     def common(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
         """Symbols that the ``length`` bytes from ``a`` and from ``b`` share at their beginning."""
         most = length - _BYTES + 1
-        same = np.zeros(len(a), dtype=np.int64)
+        result = np.full(len(a), most)
+        rest = np.flatnonzero(self.symbols(a, most) != self.symbols(b, most))
+        a, b, same = a[rest], b[rest], np.zeros(len(rest), dtype=np.int64)
         a_hash, b_hash, a_inverse, b_inverse = self.prefix[a], self.prefix[b], self.inverse[a], self.inverse[b]
         step = 1 << (most.bit_length() - 1)
         while step:
@@ -54,7 +56,8 @@ class PrefixHashes:
             equal = (self.prefix[a + longer] - a_hash) * a_inverse == (self.prefix[b + longer] - b_hash) * b_inverse
             same = np.where(equal, longer, same)
             step //= 2
-        return same
+        result[rest] = same
+        return result
 
     def compare(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
         """-1, 0 or 1 as the ``length`` bytes from ``a`` come before, equal or follow those from ``b``."""

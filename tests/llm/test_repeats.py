@@ -44,10 +44,11 @@ def texts():
     return out + [prose(200) for _ in range(5)]
 
 
-@pytest.mark.parametrize("block", [1 << 18, 300])
-def test_equals_a_dictionary_of_all_strings(spark, texts, monkeypatch, block):
-    """Small blocks cut the runs at common anchors into many pieces."""
-    monkeypatch.setattr(repeats, "_SORTED_SUFFIXES", block)
+@pytest.mark.parametrize("runs", [4096, 7])
+def test_equals_a_dictionary_of_all_strings(spark, texts, monkeypatch, runs):
+    """Also when the runs at common anchors are dealt in many pieces."""
+    monkeypatch.setattr(repeats, "_PIECE_RUNS", runs)
+    monkeypatch.setattr(repeats, "_SORTED_BYTES", 1000 * runs)
     rows = [(i, t, "x", 1) for i, t in enumerate(texts)] + [(None, texts[-1], "x", 1), (3, texts[3], "x", 1)]
     found = repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
     expected = [(i, *x) for (i, *_), x in zip(rows, plain_removal([r[1] for r in rows], 200), strict=True)]
