@@ -100,7 +100,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
     schema = pa.schema([(n, pa.binary() if n == "ids" else pa.int64()) for n in names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer, rows, sequence = shared_encoder(content.value).encode, Packer(window, open_windows), [], None
+        encoder, packer, rows, sequence = shared_encoder(content.value), Packer(window, open_windows), [], None
 
         def emit(windows: Iterator[list[Piece]]) -> None:
             nonlocal sequence
@@ -117,9 +117,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = 1
             return out
 
         for batch in text_slices(batches, "text"):
-            for key, value, part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            keys, texts, parts = (c.to_pylist() for c in batch.columns)
+            for key, ids, part in zip(keys, encoder.encode_all(texts), parts, strict=True):
                 sequence = part * _TASK_SEQUENCES if sequence is None else sequence
-                emit(packer.add(key, encode(value) + end))
+                emit(packer.add(key, ids + end))
             if rows:
                 yield batch_of()
         emit(packer.finish())

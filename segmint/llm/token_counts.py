@@ -66,15 +66,16 @@ def section_tokens(docs: DataFrame, tokenizer: str, rule: str = "majority", doc_
     content = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared_encoder(content.value)
-        widths = token_bytes(encode.tokenizer)
+        encoder = shared_encoder(content.value)
+        widths = token_bytes(encoder.tokenizer)
         for batch in text_slices(batches, "text"):
             out = [[], [], [], [], []]
-            for key, value in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            keys, texts = (c.to_pylist() for c in batch.columns)
+            for key, value, ids in zip(keys, texts, encoder.encode_all(texts), strict=True):
                 lines = [x + "\n" for x in (value or "").split("\n")]
                 lines[-1] = lines[-1][:-1]
                 section_ends = np.cumsum([len(x.encode()) for x in lines])
-                token_ends = np.cumsum(widths[np.frombuffer(encode.encode(value), dtype="<u4")])
+                token_ends = np.cumsum(widths[np.frombuffer(ids, dtype="<u4")])
                 owner = allocate(token_ends, section_ends, rule) if len(token_ends) else np.empty(0, dtype=np.int64)
                 begins = np.concatenate(([0], token_ends))[:-1]
                 crossing = np.searchsorted(section_ends, begins, "right") != np.searchsorted(section_ends, token_ends - 1, "right")

@@ -92,11 +92,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
     schema = _arrow_schema()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, first, doc_ids, pieces, held, part = shared_encoder(content.value).encode, 0, [], [], 0, 0
+        encoder, first, doc_ids, pieces, held, part = shared_encoder(content.value), 0, [], [], 0, 0
         for batch in text_slices(batches, "text"):
-            for key, value, part in zip(*(c.to_pylist() for c in batch.columns[:3]), strict=True):
+            keys, texts, parts = (c.to_pylist() for c in batch.columns)
+            for key, ids, part in zip(keys, encoder.encode_all(texts), parts, strict=True):
                 doc_ids.append(key)
-                pieces.append(encode(value) + end)
+                pieces.append(ids + end)
                 held += len(pieces[-1]) // 4
                 if held >= SEGMENT_IDS:
                     yield pa.RecordBatch.from_pylist([_segment(part, first, doc_ids, pieces)], schema)

@@ -2,16 +2,17 @@
 
 The file is read once on the driver and sent to the executors as text, so it need not exist
 there. A byte-level tokenizer encodes each piece of its split pattern on its own; pieces repeat
-a lot, so their ids are remembered and only new pieces go through the tokenizer. Any other
-tokenizer encodes each text in one call. Both give the library's own ids.
+a lot, so their ids are remembered, and the new pieces of many texts go through the tokenizer in
+one call. Any other tokenizer encodes each text as a whole. Both give the library's own ids.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
-from functools import lru_cache
+import sys
+from array import array
+from types import ModuleType
 
 import numpy as np
 import regex
@@ -36,22 +37,8 @@ def _splits_bytewise(tokenizer: Tokenizer) -> bool:
     return plain and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
 
 
-class _Pieces(dict):
-    """Ids of each piece as little-endian bytes, encoded at first sight."""
-
-    def __init__(self, encode: Callable[[str], bytes]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(piece)
-        if len(self) < _REMEMBERED_PIECES and len(piece) < 64:
-            self[piece] = ids
-        return ids
-
-
 class Encoder:
-    """``encode(text)`` gives the ids as little-endian unsigned 32-bit integers.
+    """Gives ids as little-endian unsigned 32-bit integers.
 
     Strings of special tokens inside a text are ordinary text; none are added.
     """
@@ -59,20 +46,37 @@ class Encoder:
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
-        self._pieces = _Pieces(self._whole) if _splits_bytewise(self.tokenizer) else None
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self._bytewise = _splits_bytewise(self.tokenizer)
+        self._known: dict[str, bytes] = {}
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, dtype="<u4").tobytes() if sys.byteorder == "big" else array("I", x.ids).tobytes() for x in found]
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; a null text has none."""
+        if not self._bytewise:
+            return self._ids([t or "" for t in texts])
+        pieces = [_PIECES.findall(t or "") for t in texts]
+        new = list(set().union(*pieces) - self._known.keys())
+        self._known.update(zip(new, self._ids(new), strict=True))
+        out = [b"".join(map(self._known.__getitem__, p)) for p in pieces]
+        if len(self._known) > _REMEMBERED_PIECES:
+            for piece in new:
+                del self._known[piece]
+        return out
 
     def encode(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if self._pieces is None:
-            return self._whole(text)
-        return b"".join(map(self._pieces.__getitem__, _PIECES.findall(text)))
+        return self.encode_all([text])[0]
 
 
-@lru_cache(maxsize=2)
 def shared_encoder(content: str) -> Encoder:
-    """One encoder for each worker process, so that later tasks find the pieces of earlier ones."""
-    return Encoder(content)
+    """One encoder for each worker process, so that later tasks find the pieces of earlier ones.
+
+    A function reaches a worker with a copy of its module's variables, so what the process keeps
+    lies in a module of its own, which need not be installed there.
+    """
+    kept = vars(sys.modules.setdefault("_shared_encoders", ModuleType("_shared_encoders")))
+    if content not in kept:
+        kept[content] = Encoder(content)
+    return kept[content]
