@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from segmint.llm.storage import stored
+from segmint.llm.storage import discard, stored
 
 
 def _fingerprint(edges: DataFrame) -> Row | None:
@@ -30,7 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = stored(large, "links")
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         moved = F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v"))
-        edges = stored(large.join(low, "u").select(moved.alias("u"), F.col("m").alias("v")).distinct(), "links")
+        last, edges = edges, stored(large.join(low, "u").select(moved.alias("u"), F.col("m").alias("v")).distinct(), "links")
+        discard(last, large)
         after = _fingerprint(edges)
         if after == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))

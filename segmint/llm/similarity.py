@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmint.llm.components import connected_components
-from segmint.llm.storage import stored
+from segmint.llm.storage import discard, stored
 from segmint.llm.words import U64, Words, chain, mix, text_slices
 from segmint.sources import read_table
 
@@ -147,7 +147,9 @@ def _full_sets(docs: DataFrame, signatures: DataFrame, pairs: DataFrame, size: i
     holders = signatures.select("doc_id", "set_id").join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     holders = stored(holders, "set-holders")
     texts = _within(docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), _texts(docs, text)), holders, "doc_id").select("text")
-    return stored(texts.mapInArrow(run, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "shingle-sets")
+    sets = stored(texts.mapInArrow(run, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "shingle-sets")
+    discard(holders)
+    return sets
 
 
 def _alike(a: Column, b: Column, percent: int) -> Column:
@@ -203,26 +205,32 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, doc_id:
     # has the fewest edits, so it links with every member that links at all.
     hubs = entries.groupBy("shingle").agg(F.min(F.struct("gap", "set_id", "n", "pos", "previous")).alias("hub"))
     stars = entries.join(hubs, "shingle").where("hub.set_id <> set_id").select("shingle", *_side("a", "hub."), *_side("b"))
-    stars = stored(stars.where(_possible(percent)).select("a", "b").distinct(), "star-pairs")
-    stars = stored(_matching(stars, nodes), "stars")
+    candidates = stored(stars.where(_possible(percent)).select("a", "b").distinct(), "star-pairs")
+    stars = stored(_matching(candidates, nodes), "stars")
     sets = _full_sets(docs, signatures, stars, size, doc_id, text)
     links = stored(_verified(stars, sets, percent), "star-links")
+    discard(candidates, sets)
 
     joined = connected_components(links)
     placed = entries.join(joined, F.col("set_id") == F.col("node"), "left").withColumn("part", F.coalesce("root", "set_id")).drop("node", "root")
     split = placed.groupBy("shingle").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p <> q").select("shingle")
     placed = stored(placed.join(split, "shingle", "left_semi"), "split-lists")
+    discard(entries)
     one, two = (placed.select("shingle", F.col("part").alias(f"{name}_part"), *_side(name)) for name in "ab")
     apart = (F.col("a") < F.col("b")) & (F.col("a_part") != F.col("b_part")) & _possible(percent)
     # Near copies share long runs of their orders; a pair is listed at the start of each run.
     apart &= F.coalesce(F.col("a_previous") != F.col("b_previous"), F.lit(True))
     known = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = one.join(two, "shingle").where(apart).select("a", "b").distinct()
-    pairs = stored(pairs.join(known, ["a", "b"], "left_anti"), "run-pairs")
-    pairs = stored(_matching(pairs, nodes), "other-pairs")
-    more = stored(_verified(pairs, _full_sets(docs, signatures, pairs, size, doc_id, text), percent), "other-links")
+    candidates = stored(pairs.join(known, ["a", "b"], "left_anti"), "run-pairs")
+    discard(placed, stars)
+    pairs = stored(_matching(candidates, nodes), "other-pairs")
+    sets = _full_sets(docs, signatures, pairs, size, doc_id, text)
+    more = stored(_verified(pairs, sets, percent), "other-links")
+    discard(candidates, pairs, sets)
     if not more.isEmpty():
         joined = connected_components(links.unionAll(more))
+    discard(links, more)
 
     members = signatures.select("doc_id", "set_id", "n").join(joined, F.col("set_id") == F.col("node"), "left")
     members = members.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("root", "set_id")).alias("part"))
