@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.llm.array_files import map_array, pack, pack_counts, save_array, unpack, unpack_counts
-from segmint.llm.storage import shared_folder, stored
+from segmint.llm.storage import discard, shared_folder, stored
 from segmint.llm.words import U64, Words, mix, text_slices
 from segmint.sources import read_table
 
@@ -255,6 +255,8 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
     found_pairs = dict(r["seen"] for r in merged.where("seen is not null").select("seen").collect())
     ends = np.cumsum([0, *(found_pairs.get(s, 0) for s in range(shards))])
     model.first_pairs, model.pairs = ends[:-1], int(ends[-1])
+    if model.pairs.bit_length() + int(bits) > 64:
+        raise OverflowError(f"{model.pairs} word pairs and {model.words} words do not fit one 64-bit key")
 
     def merge_continuations(table: pa.Table) -> pa.Table:
         keys, counts = _merged(table)
@@ -266,6 +268,7 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
         return pa.table({"shard": pa.array([shard], pa.int32()), "total": [int(dense.sum())], "seen": [[int((dense == k).sum()) for k in (1, 2, 3, 4)]], "levels": [levels]})
 
     lower = merged.select(*_BLOCK_NAMES).groupBy("shard").applyInArrow(merge_continuations, "shard int, total long, seen array<long>, levels array<long>").collect()
+    discard(merged)
     for shard in set(range(shards)) - {r["shard"] for r in lower}:
         save_array(folder, f"continuations-{shard}", np.zeros(sizes[shard], dtype="<u8"))
 
@@ -297,6 +300,7 @@ def fit(docs: DataFrame, text: str = "text") -> Model:
         "triples": [r["seen"] for r in merged.where("seen is not null").select("seen").collect()],
         "pairs": [r["seen"] for r in merged.select(*_BLOCK_NAMES).groupBy("shard").applyInArrow(merge_pair_counts, "seen array<long>").collect()],
     }
+    discard(merged)
     for name, rows in seen.items():
         for shard in set(range(shards)) - {r[0] for r in rows}:
             for array, dtype in {name: "<u8", f"{name}-counts": "<u4", **{f"{name}-{k}": v for k, v in _CONTEXT_ARRAYS.items()}}.items():
