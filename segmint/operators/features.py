@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from segmint.functions.rounding import round2, round_ratio_half_even
+
 # Holds twelve decimals of any amount below 10^26; see ``money_total`` for larger ones.
 MONEY_DECIMAL = "decimal(38,12)"
 MICROS_PER_DAY = 86_400_000_000
@@ -51,6 +53,17 @@ def money_total(amount: Column) -> Column:
     return F.coalesce(F.bround(money_sum(amount), 2).cast("double"), F.sum(amount))
 
 
+def money_mean(amount: Column) -> Column:
+    """Mean of a double money column from its exact sum, while the amounts fit the decimal type."""
+    return F.coalesce(money_sum(amount).cast("double"), F.sum(amount)) / F.count(F.lit(1))
+
+
+def money_average(amount: Column) -> Column:
+    """``money_mean`` rounded half to even at the cent."""
+    n = F.count(F.lit(1))
+    return F.coalesce(round_ratio_half_even(money_sum(amount), n), round2(F.sum(amount) / n))
+
+
 def merged_money(exact: Column, rough: Column, window: WindowSpec | None = None) -> Column:
     """Total in cents of partial sums, ``exact`` from ``money_sum`` and ``rough`` in doubles.
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmint.functions.rounding import round2
-from segmint.operators.features import MONEY_DECIMAL
+from segmint.operators.features import money_mean
 
 CHAMPIONS = "Champions"
 LOYAL = "Loyal Customers"
@@ -47,7 +47,7 @@ def cluster_profile(df: DataFrame, group_cols: Sequence[str] = (), cluster_col:
     aggs = [F.count(F.lit(1)).alias("Customers")]
     for c in PROFILE_MEANS:
         if c == "Monetary":
-            aggs.append((F.sum(F.col(c).cast(MONEY_DECIMAL)).cast("double") / F.count(F.lit(1))).alias(c))
+            aggs.append(money_mean(F.col(c)).alias(c))
         else:
             aggs.append(F.avg(F.col(c).cast("double")).alias(c))
     return df.groupBy(*group_cols, cluster_col).agg(*aggs)

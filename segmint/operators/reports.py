@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmint.functions.rounding import round_ratio_half_even
-from segmint.operators.features import MONEY_DECIMAL, merged_money, money_sum
+from segmint.operators.features import merged_money, money_average, money_sum
 from segmint.operators.labeling import SEGMENT_ORDER
-from segmint.sources.csv import read_csv, write_csv
+from segmint.sources.csv import write_csv
 
 BI_COLUMNS = [
     "CustomerID",
@@ -44,7 +44,7 @@ def segment_summary(segmented: DataFrame, group_cols: Sequence[str] = ()) -> Dat
         n.alias("CustomerCount"),
         round_ratio_half_even(F.sum(F.col("Recency").cast("decimal(38,0)")), n).alias("AvgRecency"),
         round_ratio_half_even(F.sum(F.col("Frequency").cast("decimal(38,0)")), n).alias("AvgFrequency"),
-        round_ratio_half_even(F.sum(F.col("Monetary").cast(MONEY_DECIMAL)), n).alias("AvgMonetary"),
+        money_average(F.col("Monetary")).alias("AvgMonetary"),
         round_ratio_half_even(F.sum(F.col("RFM_Score").cast("decimal(38,0)")), n).alias("AvgRFMScore"),
     )
     return summary.orderBy(*group_cols, segment_order_key(F.col("Segment")))
@@ -74,14 +74,14 @@ def bi_export(segmented: DataFrame, path: str | None = None) -> DataFrame:
     """The eleven-column dashboard file, sorted by segment name, spend desc, then key.
 
     When ``path`` is given the rows are written there as CSV (replacing earlier output, the
-    sort kept in the part files) and the result is read back from the files.
+    sort kept in the part files). The sorted rows are kept, so files and result share one sort.
     """
     ordered = segmented.select(*BI_COLUMNS).orderBy(F.asc("Segment"), F.desc("Monetary"), F.asc("CustomerID"))
     if path is None:
         return ordered
+    ordered = ordered.persist()
     write_csv(ordered, path, money_columns=["Monetary"])
-    back = read_csv(segmented.sparkSession, path, ordered.schema)
-    return back.orderBy(F.asc("Segment"), F.desc("Monetary"), F.asc("CustomerID"))
+    return ordered
 
 
 def write_segment_summary(summary: DataFrame, path: str) -> str:

@@ -14,16 +14,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmint.operators.features import FEATURES, MONEY_DECIMAL
+from segmint.operators.features import FEATURES, money_mean
 
 SCALED = tuple(f"{f}Scaled" for f in FEATURES)
 
 
 def _exact_mean(c: str) -> F.Column:
-    decimal = MONEY_DECIMAL if c == "Monetary" else "decimal(38,0)"
+    if c == "Monetary":
+        return money_mean(F.col(c))
     # The exact sum, rounded once to a double, divided by n: a decimal quotient would be cut
     # to few fraction digits for wide sums.
-    return F.sum(F.col(c).cast(decimal)).cast("double") / F.count(F.lit(1))
+    return F.sum(F.col(c).cast("decimal(38,0)")).cast("double") / F.count(F.lit(1))
 
 
 def feature_stats(df: DataFrame, group_cols: Sequence[str] = (), features: Sequence[str] = FEATURES) -> DataFrame:

@@ -13,9 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmint.functions.rounding import round_ratio_half_even
 from segmint.functions.scoring import quartile_bin
-from segmint.operators.features import FEATURES, MONEY_DECIMAL
+from segmint.operators.features import FEATURES, money_average
 from segmint.operators.ranking import approximate_ranks, rank_features
 
 SCORE_COLUMNS = ("R_Score", "F_Score", "M_Score")
@@ -123,5 +122,5 @@ def score_grid(scores: DataFrame) -> DataFrame:
     """Recency-by-frequency score grid: customers and average spend per occupied cell."""
     return scores.groupBy("R_Score", "F_Score").agg(
         F.count(F.lit(1)).alias("Customers"),
-        round_ratio_half_even(F.sum(F.col("Monetary").cast(MONEY_DECIMAL)), F.count(F.lit(1))).alias("AvgMonetary"),
+        money_average(F.col("Monetary")).alias("AvgMonetary"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from segmint.operators import cleaning
 from segmint.plans.sql_fragments import CLEAN, TYPED, TYPED_WITH_RAW, with_ctes
-from segmint.sources.csv import read_csv, write_csv
+from segmint.sources.csv import write_csv
 from segmint.sources.paths import output_path
 from segmint.sources.tables import (
     PURCHASE_FEED_MAPPING,
@@ -135,15 +135,17 @@ SELECT * FROM reasons WHERE Reason IS NOT NULL"""
 
 
 def export_sorted_transactions(clean: DataFrame, path: str) -> DataFrame:
-    """Write clean rows sorted by customer then order time as CSV; return them read back."""
-    ordered = clean.orderBy("CustomerID", "OrderDate")
+    """Write clean rows sorted by customer then order time as CSV, and return them in that order.
+
+    The sorted rows are kept, so files and result share one sort.
+    """
+    ordered = clean.orderBy("CustomerID", "OrderDate").persist()
     write_csv(ordered, path, money_columns=["TransactionAmount"])
-    spark = clean.sparkSession
-    return read_csv(spark, path, clean.schema).orderBy("CustomerID", "OrderDate")
+    return ordered
 
 
 def transactions_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted CSV export of the clean purchases, as read back from the files."""
+    """The clean purchases in the order of their sorted CSV export."""
     clean = clean_purchases(spread_small_scan(read_purchases(spark, data_dir)))
     return export_sorted_transactions(clean, output_path(spark, "transactions_export"))
 
@@ -153,22 +155,23 @@ def ingest(raw: DataFrame, output_dir: str) -> DataFrame:
 
     Checks the required columns and fails on an empty feed before writing anything, records
     the quality counts, fails when nothing survives cleaning, and writes the sorted export.
+    The feed is parsed once, into a typed table beside the other outputs that the rest reads.
     Returns the clean rows. Reruns replace the outputs.
     """
     mapped = mapped_purchases(raw)
     cleaning.require_rows(raw, cleaning.EmptyInputError, "The purchase feed has no rows.")
-    raw = conform_feed_types(raw)
-    mapped = mapped_purchases(raw)
-    typed = cleaning.coerce_types(mapped)
+    parsed = cleaning.coerce_types(mapped_purchases(spread_small_scan(conform_feed_types(raw))))
+    table = f"{output_dir}/typed_transactions"
+    parsed.write.mode("overwrite").parquet(table)
+    spark = raw.sparkSession
+    typed = spark.read.schema(parsed.schema).parquet(table)
     counts = cleaning.quality_counts(typed)
     row = counts.first()
     if row["RowsOut"] == 0:
         raise cleaning.NothingLeftError(f"Cleaning rejected all {row['RowsIn']} purchases.")
-    spark = raw.sparkSession
     spark.createDataFrame([row], counts.schema).write.mode("overwrite").parquet(f"{output_dir}/quality_counts")
     clean = cleaning.clean_transactions(typed)
-    spread = cleaning.clean_transactions(cleaning.coerce_types(mapped_purchases(spread_small_scan(raw))))
-    export_sorted_transactions(spread, f"{output_dir}/transactions_sorted_csv")
+    export_sorted_transactions(clean, f"{output_dir}/transactions_sorted_csv").unpersist()
     return clean
 
 

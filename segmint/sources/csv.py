@@ -39,11 +39,22 @@ def _plain_decimal_text(c: F.Column) -> F.Column:
     """A double as plain decimal text without exponent, e.g. 12345678.9 -> '12345678.9'.
 
     The cast to a wide decimal goes through Java's shortest representation of the double,
-    so no digit is lost or added. Values that no decimal type holds keep their exponent.
+    so no digit is lost or added. Where no decimal type holds a value, its digits are shifted
+    as text.
     """
     text = F.coalesce(c.try_cast("decimal(38,18)").cast("string"), F.concat(c.try_cast("decimal(38,0)").cast("string"), F.lit(".")))
     stripped = F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", ".0")
-    return F.when(stripped.cast("double") == c, stripped).otherwise(c.cast("string"))
+    return F.when(stripped.cast("double") == c, stripped).otherwise(_shifted_text(c.cast("string")))
+
+
+def _shifted_text(text: F.Column) -> F.Column:
+    """``1.5E-20`` or ``1.5E40`` written out; other text as it is."""
+    sign, first, rest, exponent = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5))
+    digits = F.concat(first, F.regexp_replace(rest, "0+$", ""))
+    places = exponent.try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -places - 1), digits)
+    large = F.concat(sign, F.rpad(digits, places + 1, "0"), F.lit(".0"))
+    return F.when(places < 0, small).when(places > 0, large).otherwise(text)
 
 
 def _timestamp_text(c: F.Column) -> F.Column:

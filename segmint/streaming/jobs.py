@@ -17,13 +17,20 @@ from segmint.sources.tables import PURCHASE_FEED_MAPPING, check_required_columns
 from segmint.streaming import feeds
 
 FILES_PER_BATCH = 1000
+# Part of each job's folder: progress kept by another layout of the state cannot be resumed.
+STATE_VERSION = 2
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's files as a stream, whether it is one file or a folder of parts. A missing feed
     or column fails here, before any progress is kept."""
-    check_required_columns(read_table(spark, data_dir, "purchases"), PURCHASE_FEED_MAPPING)
-    return feeds.read_feed(spark, table_path(data_dir, "purchases"), max_files_per_trigger=FILES_PER_BATCH)
+    feed = read_table(spark, data_dir, "purchases")
+    check_required_columns(feed, PURCHASE_FEED_MAPPING)
+    folder, name = table_path(data_dir, "purchases").rsplit("/", 1)
+    # A stream reads folders only; a single file is picked out of its own.
+    if all(f.endswith(f"/{name}") for f in feed.inputFiles()):
+        return feeds.read_feed(spark, folder, name, FILES_PER_BATCH)
+    return feeds.read_feed(spark, f"{folder}/{name}", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _feed_tag(spark: SparkSession, data_dir: str) -> str:
@@ -32,7 +39,7 @@ def _feed_tag(spark: SparkSession, data_dir: str) -> str:
 
 
 def _locations(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    out = output_path(spark, "streams", job, _feed_tag(spark, data_dir))
+    out = output_path(spark, "streams", f"{job}-{STATE_VERSION}", _feed_tag(spark, data_dir))
     return out, f"{out}/_progress"
 
 

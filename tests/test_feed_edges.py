@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from segmint.functions.parsing import parse_order_date
-from segmint.operators import features, kmeans, scaling
+from segmint.operators import features, kmeans, labeling, reports, scaling
+from segmint.operators import scoring as scoring_rules
 from segmint.plans import feed_health, intake, scoring, segmentation
 from segmint.sources.csv import read_csv, write_csv
 from segmint.sources.tables import PURCHASE_FEED_SCHEMA, MissingColumnsError, read_purchase_csv, scan_transactions
@@ -120,3 +121,26 @@ def test_groups_fitted_in_waves_and_to_the_end(spark, monkeypatch):
         nearest = ((own[:, None] - model.centres[None]) ** 2).sum(axis=2).argmin(axis=1)
         total = sum(((own[nearest == c] - own[nearest == c].mean(axis=0)) ** 2).sum() for c in range(k))
         assert model.inertia == pytest.approx(total)
+
+
+def test_huge_totals_reach_the_reports(spark, scratch):
+    """Invented spends of up to 1e27, beyond the exact sums' type."""
+    rows = [(f"c{i}", f"2025-0{1 + i % 9}-01", f"{1 + i}e{27 - i}") for i in range(12)]
+    feed(spark, rows).write.parquet(f"{scratch}/huge/purchases.parquet")
+    scored = scoring.rfm_scores(spark, f"{scratch}/huge").persist()
+    mean = sum((1 + i) * 10.0 ** (27 - i) for i in range(12)) / 12
+    stats = {r["Feature"]: r["Mean"] for r in scaling.scaler_stats(scored).collect()}
+    assert stats["Monetary"] == pytest.approx(mean)
+    clustered = scored.withColumn("Cluster", F.lit(0))
+    assert labeling.cluster_profile(clustered).first()["Monetary"] == pytest.approx(mean)
+    summary = reports.segment_summary(clustered.withColumn("Segment", F.lit("Champions"))).first()
+    assert summary["AvgMonetary"] == pytest.approx(mean)
+    assert sum(r["AvgMonetary"] * r["Customers"] for r in scoring_rules.score_grid(scored).collect()) == pytest.approx(12 * mean)
+
+
+def test_no_amount_is_written_with_an_exponent(spark, scratch):
+    amounts = [1e40, 1.25e-20, -3.5e38, 1.2345678901234567e-05, 12345678.9, 0.1, 1e22, 5e-324, 1.7976931348623157e308, 0.0]
+    path = write_csv(spark.createDataFrame([(a,) for a in amounts], "x double"), f"{scratch}/amounts", ["x"])
+    texts = [r["value"] for r in spark.read.text(path).where("value <> 'x'").collect()]
+    assert not [t for t in texts if "E" in t or "e" in t]
+    assert sorted(map(float, texts)) == sorted(amounts)

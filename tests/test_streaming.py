@@ -7,11 +7,12 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from segmint.operators import cleaning, features
-from segmint.plans import intake
+from segmint.plans import intake, scoring
 from segmint.sources.tables import PURCHASE_FEED_SCHEMA
-from segmint.streaming import feeds
+from segmint.streaming import feeds, jobs
 
 
 def _land(feed_dir: str, table: pa.Table, parts: int, start: int = 0) -> None:
@@ -72,3 +73,24 @@ def test_streams_match_batch_after_resume(spark, data_root, scratch):
 def test_nothing_landed_yet_gives_empty_results(spark, scratch):
     assert feeds.current_totals(spark, f"{scratch}/never-written").count() == 0
     assert feeds.current_quality_counts(spark, f"{scratch}/never-written").first()["RowsIn"] == 0
+
+
+@pytest.mark.parametrize("single", [True, False])
+def test_stream_jobs_read_a_file_or_a_folder(spark, data_root, tmp_path, single):
+    source = pq.read_table(os.path.join(data_root, "sf0.001", "purchases.parquet"))
+    path = tmp_path / "purchases.parquet"
+    if single:
+        pq.write_table(source, path)
+        pq.write_table(source.slice(0, 5), tmp_path / "other.parquet")
+    else:
+        path.mkdir()
+        _land(str(path), source, parts=3)
+    data = str(tmp_path)
+    clean = scoring.purchases_clean(spark, data)
+    pairs = [
+        (jobs.customer_totals_stream, features.customer_totals(clean)),
+        (jobs.quality_counts_stream, intake.quality_counts(spark, data)),
+        (jobs.clean_transactions_stream, clean),
+    ]
+    for job, expected in pairs:
+        pd.testing.assert_frame_equal(_sorted(job(spark, data).toPandas()), _sorted(expected.toPandas()))
