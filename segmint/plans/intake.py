@@ -14,9 +14,11 @@ from pyspark.sql import types as T
 from segmint.operators import cleaning
 from segmint.plans.sql_fragments import CLEAN, TYPED, TYPED_WITH_RAW, with_ctes
 from segmint.sources.csv import write_csv
+from segmint.sources.headers import read_csv_by_header
 from segmint.sources.paths import output_path
 from segmint.sources.tables import (
     PURCHASE_FEED_MAPPING,
+    PURCHASE_FEED_SCHEMA,
     conform_feed_types,
     read_table,
     scan_transactions,
@@ -68,6 +70,11 @@ TRANSACTIONS_SCAN_SQL = """SELECT purchase_id, customer_id AS CustomerID, order_
 FROM purchases"""
 
 
+def scan_csv_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The feed from delivered CSV files, with columns matched by each file's header."""
+    return mapped_purchases(read_csv_by_header(spark, path, PURCHASE_FEED_SCHEMA, PURCHASE_FEED_MAPPING.values()))
+
+
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row with its order time and amount parsed; bad values become null."""
     return typed_purchases(read_purchases(spark, data_dir))

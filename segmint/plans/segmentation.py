@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segmint.operators import cleaning, elbow, features, kmeans, labeling, pca, reports, reproducible, scaling, scoring
+from segmint.operators import cleaning, elbow, features, kmeans, labeling, pca, reports, reproducible, scaling, scoring, silhouette
 from segmint.operators.kmeans import SweepSettings
 from segmint.plans import intake
 from segmint.plans import scoring as scoring_jobs
@@ -237,6 +237,13 @@ def chosen_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.select(F.col("ChosenK").alias("K"))
 
 
+def silhouette_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the best fit of each candidate cluster count separates the customers."""
+    scaled = materialize(scaling.scale_features(_features(spark, data_dir)), "scaled-customers").persist()
+    _, _, best = fit_clusters(scaled, SweepSettings())
+    return silhouette.silhouettes(scaled, SCALED, {k: m.centres for (_, k), m in sorted(best.items())})
+
+
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's z-scores projected on the first two principal components."""
     scaled = scaling.scale_features(_features(spark, data_dir)).persist()

@@ -89,8 +89,8 @@ def write_csv(df: DataFrame, path: str, money_columns: Iterable[str] = (), singl
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV written by :func:`write_csv` back with the given column names and types."""
+def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """Read CSV files as :func:`write_csv` writes them, their columns named and typed in order."""
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = spark.read.options(**_READ_OPTIONS).schema(text_schema).csv(path)
     cols = []
