@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segmint.operators import cleaning, elbow, features, kmeans, labeling, pca, reports, reproducible, scaling, scoring, silhouette
+from segmint.operators import cleaning, elbow, features, kmeans, labeling, pca, reports, reproducible, scaling, scoring, silhouette, stability
 from segmint.operators.kmeans import SweepSettings
 from segmint.plans import intake
 from segmint.plans import scoring as scoring_jobs
@@ -244,6 +244,26 @@ def silhouette_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return silhouette.silhouettes(scaled, SCALED, {k: m.centres for (_, k), m in sorted(best.items())})
 
 
+def agreement_with_draws(scaled: DataFrame, settings: SweepSettings, draws: int) -> DataFrame:
+    """Per candidate K: mean and least agreement of its best fit with fits to customers drawn anew."""
+    _, _, best = fit_clusters(scaled, settings)
+    fitted = {k: m.centres for (_, k), m in best.items()}
+    again = materialize(stability.drawn_customers(scaled.select("CustomerID", *SCALED), "CustomerID", draws, settings.seed), "drawn-customers")
+    points, _, refitted = fit_clusters(again, settings, ["draw"])
+    drawn = {(points.groups[g][0], k): m.centres for (g, k), m in refitted.items() if k in fitted}
+    found: dict[int, list[float]] = {}
+    for (_, k), shared in stability.shared_members(scaled, SCALED, fitted, drawn).items():
+        found.setdefault(k, []).append(stability.adjusted_rand(shared))
+    rows = [(k, sum(a) / len(a), min(a)) for k, a in sorted(found.items())]
+    return scaled.sparkSession.createDataFrame(rows, "K int, MeanAgreement double, LowestAgreement double")
+
+
+def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each candidate cluster count finds the same groups in 50 draws of the customers."""
+    scaled = materialize(scaling.scale_features(_features(spark, data_dir)), "scaled-customers").persist()
+    return agreement_with_draws(scaled, SweepSettings(), draws=50)
+
+
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's z-scores projected on the first two principal components."""
     scaled = scaling.scale_features(_features(spark, data_dir)).persist()
