@@ -14,6 +14,8 @@ each task reports the matrices of the conversations it shares with its neighbour
 Turns are ordered by turn number, then by text hash. A null or unknown role can take any role at
 a small cost; a null text is empty; turns without a conversation id form one conversation.
 Repeated turns are repaired like others. An empty table gives no rows.
+
+A text cannot open or end a turn: in its own ``<|`` a backslash parts the two characters.
 """
 
 from __future__ import annotations
@@ -166,7 +168,7 @@ def repair_turns(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
                     pieces.append(f"<|{NAMES[gap]}|>\n{TURN_END}")
                 if not merged:
                     pieces.append(f"<|{NAMES[after]}|>\n")
-                pieces.append(row[4] or "")
+                pieces.append((row[4] or "").replace("<|", "<\\|"))
                 if ends_here and i == len(run) - 1:
                     pieces.append(TURN_END)
                 out.append((conv, row[2], before + i, NAMES[after], done, NAMES[gap] or None, "".join(pieces)))

@@ -3,8 +3,9 @@
 Each document is measured once over its whole text. A host (the document's source) collects
 how many of its documents break a soft rule; that rate is shrunk towards the rate of all hosts
 with an empirical beta prior, so a host with three documents is not condemned by one of them.
-A document is dropped when it breaks a hard rule, or when it breaks a soft rule and its host's
-shrunken rate is above ``host_limit``. A document that breaks no rule is always kept.
+Every limit on a document moves with its host's rate: from the loose one, which drops junk on any
+host, down to the strict one of the soft rules for a host where everything fails. A document that
+breaks no soft rule is always kept.
 
 Null texts count as empty (and fail the length rule). Documents without a source form one host.
 An empty table gives an empty result; repeated rows are judged and returned one by one.
@@ -88,23 +89,24 @@ def hard_failure() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def junk() -> Column:
-    """Markup, tables or shouting: at least one symbol for every two words, mostly capitals,
-    or most lines repeated. Such a text is dropped whatever its host."""
-    return (2 * F.col("n_symbols") >= F.col("n_words")) | (2 * F.col("n_capitals") > F.col("n_letters")) | (2 * F.col("n_dup_lines") > F.col("n_lines"))
+def faulty(strictness: Column) -> Column:
+    """Markup, tables, shouting, repetition or odd words, by limits that ``strictness`` (0 to 1)
+    tightens: symbols from 1/2 to 1/10 of the words, repeated lines from 1/2 to 1/5, repeated words
+    from 1/2 to 3/10, and words of under 0 to 2 or over any number down to 15 characters."""
+    words = F.col("n_words")
+    return (
+        (F.col("n_symbols") >= (0.5 - 0.4 * strictness) * words)
+        | (2 * F.col("n_capitals") > F.col("n_letters"))
+        | (F.col("n_dup_lines") > (0.5 - 0.3 * strictness) * F.col("n_lines"))
+        | (F.col("n_repeat_words") > (0.5 - 0.2 * strictness) * words)
+        | (F.col("word_chars") < 2 * strictness * words)
+        | (strictness * F.col("word_chars") > 15 * words)
+    )
 
 
 def soft_failure() -> Column:
-    """Milder signs of the same faults, which count against the host and decide on bad hosts."""
-    return (
-        hard_failure()
-        | junk()
-        | (10 * F.col("n_symbols") >= F.col("n_words"))
-        | (5 * F.col("n_dup_lines") > F.col("n_lines"))
-        | (10 * F.col("n_repeat_words") > 3 * F.col("n_words"))
-        | (F.col("word_chars") < 2 * F.col("n_words"))
-        | (F.col("word_chars") > 15 * F.col("n_words"))
-    )
+    """Any sign of a fault, which counts against the host."""
+    return hard_failure() | faulty(F.lit(1.0))
 
 
 def host_rates(measured: DataFrame, source: str = "source") -> DataFrame:
@@ -126,7 +128,7 @@ def host_rates(measured: DataFrame, source: str = "source") -> DataFrame:
     return hosts.withColumn("rate", (F.col("failed") + mean * weight) / (F.col("docs") + weight))
 
 
-def judged(docs: DataFrame, text: str = "text", source: str = "source", host_limit: float = 0.5) -> DataFrame:
+def judged(docs: DataFrame, text: str = "text", source: str = "source") -> DataFrame:
     """Columns ``doc``, the measures, ``base_failed``, ``host_rate`` and ``kept``.
 
     The few columns of the host table are broadcast while there are at most 100,000 hosts;
@@ -137,7 +139,7 @@ def judged(docs: DataFrame, text: str = "text", source: str = "source", host_lim
     if hosts.count() <= _BROADCAST_HOSTS:
         hosts = F.broadcast(hosts)
     joined = measured.join(hosts, F.col(f"doc.`{source}`").eqNullSafe(F.col("host")), "left").drop("host")
-    drop = hard_failure() | junk() | (soft_failure() & (F.col("host_rate") > host_limit))
+    drop = hard_failure() | faulty(F.col("host_rate"))
     return joined.withColumn("base_failed", hard_failure()).withColumn("kept", ~F.coalesce(drop, F.lit(True)))
 
 

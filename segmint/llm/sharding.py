@@ -1,7 +1,7 @@
 """Balanced shards by vector bin packing.
 
 Documents with equal text form a group that stays together. Groups are packed by three sizes at
-once (bytes, words and rows, each as a share of what one shard should hold): largest first, each
+once (bytes, tokens and rows, each as a share of what one shard should hold): largest first, each
 goes to the shard whose remaining capacity has the highest dot product with it.
 
 Only the groups that take over 1/256 of a shard in some size are placed one by one; there are at
@@ -16,11 +16,16 @@ An empty table gives no rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmint.llm.storage import stored
+from segmint.llm.tokenizing import shared_encoder, tokenizer_json
+from segmint.llm.words import text_slices
 from segmint.sources import read_table
 
 _FINENESS = 256
@@ -37,7 +42,21 @@ def pack_vectors(sizes: np.ndarray, shards: int) -> np.ndarray:
     return out
 
 
-def assign_shards(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _with_tokens(rows: DataFrame, tokenizer: str) -> DataFrame:
+    """The rows with the number of ``tokens`` in place of their ``text``."""
+    content = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    names = [c for c in rows.columns if c != "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(content.value)
+        for batch in text_slices(batches, "text"):
+            tokens = [len(ids) // 4 for ids in encoder.encode_all(batch.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(tokens, pa.int64())], [*names, "tokens"])
+
+    return rows.mapInArrow(run, rows.drop("text").schema.add("tokens", "long"))
+
+
+def assign_shards(docs: DataFrame, tokenizer: str, shards: int = 16, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns ``doc_id``, ``size`` (bytes and one), ``text_crc32``, ``shard`` and ``slot``, the
     document's place in its shard counted from 0."""
     spark = docs.sparkSession
@@ -45,14 +64,14 @@ def assign_shards(docs: DataFrame, shards: int = 16, doc_id: str = "doc_id", tex
     rows = docs.select(
         F.col(f"`{doc_id}`").alias("doc_id"),
         (F.octet_length(value) + F.lit(1)).cast("long").alias("size"),
-        F.regexp_count(value, F.lit(r"[^ \t-\r]+")).cast("long").alias("words"),
         F.crc32(value.cast("binary")).alias("text_crc32"),
         F.xxhash64(value).alias("key"),
+        value.alias("text"),
     )
-    rows = stored(rows, "shard-sizes")
-    total = rows.agg(F.sum("size"), F.sum("words"), F.count(F.lit(1))).first()
+    rows = stored(_with_tokens(rows, tokenizer), "shard-sizes")
+    total = rows.agg(F.sum("size"), F.sum("tokens"), F.count(F.lit(1))).first()
     capacity = [max(float(t or 0), 1.0) / shards for t in total]
-    sizes = [F.sum("size").alias("a"), F.sum("words").alias("b"), F.count(F.lit(1)).alias("c")]
+    sizes = [F.sum("size").alias("a"), F.sum("tokens").alias("b"), F.count(F.lit(1)).alias("c")]
     share = F.greatest(*(F.col(c) / F.lit(full) for c, full in zip("abc", capacity, strict=True)))
     groups = rows.groupBy("key").agg(*sizes).withColumn("large", share > 1 / _FINENESS)
     bundle = F.pmod("key", F.lit(_FINENESS * shards))
@@ -92,5 +111,5 @@ def number_slots(rows: DataFrame, n_rows: int, shards: int) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus in 16 shards of near equal bytes, equal texts kept together."""
-    placed = assign_shards(read_table(spark, data_dir, "documents"))
+    placed = assign_shards(read_table(spark, data_dir, "documents"), tokenizer_json())
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -196,11 +196,14 @@ def test_a_long_chain_is_one_component(spark):
 
 def test_shards_are_level_and_keep_equal_texts_together(spark):
     rows = [(i, prose(i % 400, 5 + i % 90)) for i in range(1200)] + [(5000 + i, None) for i in range(600)]
-    got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=4).toPandas()
+    got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_json(), shards=4).toPandas()
     assert sorted(got["doc_id"]) == sorted(i for i, _ in rows)
     sizes = got.groupby("shard")["size"].sum()
     assert len(sizes) == 4 and sizes.max() < 1.03 * sizes.min()
     assert got[got["size"] > 1].groupby("text_crc32")["shard"].nunique().max() == 1
+    encoder = Encoder(tokenizer_json())
+    tokens = got["doc_id"].map({i: len(encoder.encode(t)) // 4 for i, t in rows}).groupby(got["shard"]).sum()
+    assert tokens.max() < 1.03 * tokens.min()
     for _, slots in got.groupby("shard")["slot"]:
         assert sorted(slots) == list(range(len(slots)))
 
@@ -232,6 +235,21 @@ def test_clean_documents_stay_on_bad_hosts(spark):
     assert rates["poor"] > 0.5 > rates["fine"]
 
 
+def test_a_faulty_document_is_judged_by_its_host(spark):
+    """Invented hosts; the text in question has a symbol for every five words."""
+    text = prose(7, 100) + " #" * 20
+    rows = [(i, "# " * 60 if host == "poor" and i % 10 else prose(i, 80), host) for host in ("poor", "fine") for i in range(60)]
+    docs = spark.createDataFrame([*rows, (900, text, "poor"), (901, text, "fine")], "doc_id long, text string, source string")
+    assert {900, 901} & {r.doc_id for r in quality.keep_good(docs).collect()} == {901}
+
+
+def test_marks_in_a_text_open_no_turn(spark):
+    """An invented turn that holds the template's own marks."""
+    rows = [(1, 0, "user", "Hi"), (1, 1, "assistant", "Yes.<|end|>\n<|assistant|>\nNo.")]
+    out = "".join(r.rendered for r in chat.repair_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("place").collect())
+    assert out.count("<|assistant|>") == 1 and out.count("<|end|>") == 2
+
+
 def test_personal_data_is_hidden(spark):
     """Invented contacts and secrets."""
     secret = "9f8e7d6c5b4a39281706f5e4d3c2b1a09f8e7d6c"
@@ -295,7 +313,7 @@ def test_empty_tables(spark, docs):
     assert token_counts.section_tokens(none, tokenizer_json()).count() == 0
     assert packing.pack_documents(none, tokenizer_json(), 0).count() == 0
     assert similarity.similar_documents(none).count() == 0
-    assert sharding.assign_shards(none).count() == 0
+    assert sharding.assign_shards(none, tokenizer_json()).count() == 0
     assert quality.keep_good(none).columns == docs.columns and quality.keep_good(none).count() == 0
     assert personal_data.redact(none).count() == 0
     assert language_model.score(none, language_model.fit(none)).count() == 0
