@@ -567,16 +567,20 @@ def _iterate(points: PointSet, models: list[Model], max_iter: int, tol: float |
 
 
 def _sized_for(points: PointSet, models: list[Model]) -> PointSet:
-    """Points spread over as many tasks as the distance work per pass calls for."""
+    """The points of the models' groups, spread over as many tasks as the distance work per pass
+    calls for."""
     centres_per_group: dict[int, int] = {}
     for m in models:
         centres_per_group[m.group] = centres_per_group.get(m.group, 0) + m.k
     work = sum(points.sizes[g] * c for g, c in centres_per_group.items())
     wanted = max(1, int(math.ceil(work / _CENTRE_EVALS_PER_TASK)))
     current = points.frame.rdd.getNumPartitions()
-    if wanted == current:
+    whole = len(centres_per_group) == len(points.sizes)
+    if wanted == current and whole:
         return points
-    frame = points.frame.coalesce(wanted) if wanted < current else points.frame.repartition(wanted)
+    # Models are numbered by group, so a wave's groups follow each other.
+    frame = points.frame if whole else points.frame.where(F.col(_G).between(min(centres_per_group), max(centres_per_group)))
+    frame = frame.coalesce(wanted) if wanted <= current else frame.repartition(wanted)
     return PointSet(frame=frame.persist(), coords=points.coords, group_cols=points.group_cols,
                     groups=points.groups, sizes=points.sizes)
 
@@ -598,11 +602,15 @@ def fit_sweep(points: PointSet, settings: SweepSettings, ks_by_group: dict[int,
             for r in range(restarts):
                 models.append(Model(model_id=next_id, group=gi, k=k, restart=r, seed=seed))
                 next_id += 1
-    for wave in _waves(models):
+    waves = _waves(models)
+    for wave in waves:
         sized = _sized_for(points, wave)
         _seed(sized, wave)
         _iterate(sized, wave, settings.max_iter, settings.tol)
-        points.sized = sized
+        if len(waves) == 1:
+            points.sized = sized
+        elif sized is not points:
+            sized.frame.unpersist()
     return models
 
 
@@ -621,7 +629,10 @@ def refine(points: PointSet, models: list[Model]) -> None:
     for m in pending:
         m.done = False
     for wave in _waves(pending):
-        _iterate(points.sized or _sized_for(points, wave), wave, _MOST_PASSES, None)
+        sized = points.sized or _sized_for(points, wave)
+        _iterate(sized, wave, _MOST_PASSES, None)
+        if sized is not points and sized is not points.sized:
+            sized.frame.unpersist()
     if unsettled := [m for m in pending if not m.converged]:
         raise NotSettledError(f"{len(unsettled)} models changed for {_MOST_PASSES} passes.")
 
