@@ -1,6 +1,7 @@
-"""Feed health: repeated deliveries per landing day, and late rows per analysis date.
+"""Feed health: repeated deliveries per landing day, late rows per analysis date, and days on
+which a storefront's volume changed for good.
 
-Both read the raw purchase feed. Repeats are found with a window per ``purchase_id``: a
+All read the raw purchase feed. Repeats are found with a window per ``purchase_id``: a
 purchase is delivered a handful of times at most, so no partition of the window grows with the
 data, even when one customer holds a large share of the rows.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from segmint.operators import cleaning
+from segmint.operators import change_points, cleaning
 from segmint.operators.features import as_timestamp
 from segmint.plans import intake
 from segmint.plans.history import read_runs, snapshot_dates
@@ -99,3 +100,10 @@ LATE_ARRIVALS_SQL = (
 FROM analysis_runs r LEFT JOIN clean c ON c.OrderDate < r.as_of
 GROUP BY r.run_id, r.as_of"""
 )
+
+
+def feed_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of days in which each storefront's feed kept its volume. A stretch's first day is
+    when deliveries broke, doubled or recovered."""
+    landed = intake.read_purchases(spark, data_dir).select("storefront", F.to_date("ingested_at").alias("day"))
+    return change_points.level_changes(landed, "storefront", "day")

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from segmint.plans import customers, feed_health, history, intake, scoring, segmentation
+from segmint.plans import customers, feed_health, history, intake, recommendations, scoring, segmentation
 from tests.oracle_compare import assert_same_rows, duckdb_over
 
 CASES = [
@@ -41,6 +41,7 @@ CASES = [
     (customers.customer_master, customers.CUSTOMER_MASTER_SQL),
     (customers.cohort_retention, customers.COHORT_RETENTION_SQL),
     (history.late_arrival_impact, history.LATE_ARRIVAL_IMPACT_SQL),
+    (recommendations.product_recommendations, recommendations.PRODUCT_RECOMMENDATIONS_SQL),
 ]
 
 
