@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from segmint.plans.intake import CLEAN_SCHEMA
 from segmint.sources.paths import output_path
 from segmint.sources.tables import PURCHASE_FEED_MAPPING, check_required_columns, read_table, table_path
-from segmint.streaming import feeds
+from segmint.streaming import feeds, lapses
 
 FILES_PER_BATCH = 1000
 # Part of each job's folder: progress kept by another layout of the state cannot be resumed.
@@ -65,3 +65,11 @@ def clean_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = _feed(spark, data_dir)
     feeds.stream_clean_transactions(stream, f"{out}/clean", f"{out}/quarantine", progress)
     return feeds.read_appended(spark, f"{out}/clean", CLEAN_SCHEMA)
+
+
+def lapse_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers silent for longer than ever before, reported once for each last order day while the
+    feed is read as a stream."""
+    out, progress = _locations(spark, data_dir, "lapse_alerts")
+    lapses.stream_lapse_alerts(_feed(spark, data_dir), out, progress)
+    return lapses.raised_alerts(spark, out)
