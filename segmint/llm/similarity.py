@@ -20,6 +20,7 @@ Repeated rows are equal sets. An empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,9 @@ _COMMON_FROM = 8
 _MOST_MATCHES = 32
 # Partners expected behind a shingle that is not known as common.
 _RARE_PARTNERS = 0.1
+# Prefix shingles are compared in this many parts, one after another, so that only a part of them
+# is in shuffle files at a time.
+_PREFIX_PARTS = 4
 # Document ids (8 bytes each) that may be broadcast; more are joined by shuffle.
 _BROADCAST_IDS = 1_000_000
 
@@ -189,17 +193,31 @@ def _side(name: str, source: str = "") -> list[Column]:
     return [F.col(f"{source}set_id").alias(name), *(F.col(f"{source}{c}").alias(f"{name}_{c}") for c in ("n", "pos", "previous"))]
 
 
-def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
-    lead to (its own if there are none)."""
-    signatures = _signatures(docs, size, percent, doc_id, text)
-    nodes = signatures.where("n > 0").dropDuplicates(["set_id"])
-    entries = nodes.select("set_id", "n", F.posexplode("prefix").alias("pos", "shingle"))
+def _shared_entries(nodes: DataFrame) -> DataFrame:
+    """The prefix shingles that several sets have, with their place in the set's order."""
     same = Window.partitionBy("shingle")
-    entries = entries.withColumn("other", F.max("set_id").over(same) != F.min("set_id").over(same)).where("other").drop("other")
+    prefixes = nodes.select("set_id", "n", F.posexplode("prefix").alias("pos", "shingle"))
+    parts = []
+    for part in range(_PREFIX_PARTS):
+        entries = prefixes.where(F.pmod("shingle", F.lit(_PREFIX_PARTS)) == part)
+        entries = entries.withColumn("other", F.max("set_id").over(same) != F.min("set_id").over(same)).where("other").drop("other")
+        parts.append(stored(entries, "prefix-part"))
     own = Window.partitionBy("set_id").orderBy("pos")
+    entries = reduce(DataFrame.unionAll, parts)
     entries = entries.withColumn("gap", F.col("pos") + 1 - F.row_number().over(own)).withColumn("previous", F.lag("shingle").over(own))
     entries = stored(entries, "shared-prefixes")
+    discard(*parts)
+    return entries
+
+
+def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
+    lead to (its own if there are none)."""
+    prefixes = _signatures(docs, size, percent, doc_id, text)
+    nodes = stored(prefixes.where("n > 0").dropDuplicates(["set_id"]), "distinct-sets")
+    signatures = stored(prefixes.select("doc_id", "set_id", "n"), "set-ids")
+    discard(prefixes)
+    entries = _shared_entries(nodes)
 
     # The member with the fewest rarer shingles is the list's hub: of a group of near copies it
     # has the fewest edits, so it links with every member that links at all.
@@ -227,7 +245,7 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85, doc_id:
     pairs = stored(_matching(candidates, nodes), "other-pairs")
     sets = _full_sets(docs, signatures, pairs, size, doc_id, text)
     more = stored(_verified(pairs, sets, percent), "other-links")
-    discard(candidates, pairs, sets)
+    discard(candidates, pairs, sets, nodes)
     if not more.isEmpty():
         joined = connected_components(links.unionAll(more))
     discard(links, more)
