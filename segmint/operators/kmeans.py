@@ -4,10 +4,15 @@ A model selection sweep fits, per group of customers, each candidate cluster cou
 ``n_init`` times from different k-means++ seedings and keeps the lowest inertia. Fitting
 them one after another would cost one Spark job per model and iteration. Here all models
 advance together: each pass over the (persisted) points is a single job in which every task
-computes, for its rows and for every active model, the nearest centre, then emits per-cluster
-partial sums. One ``groupBy(model, cluster)`` combines them and only the per-cluster totals
-(at most ``models x k`` rows) come back to the driver, which updates the centres. Points
-never leave the executors.
+assigns its points for every active model, then emits per-cluster partial sums. Only the
+per-cluster totals (at most ``models x k`` rows) come back to the driver, which updates the
+centres. Points never leave the executors.
+
+Points are stored in cells of neighbours, with each cell's bounding box. Where one centre is
+nearer than every other to a whole box, the cell's totals count at once (the filtering algorithm
+of Kanungo et al., 2002); only cells on the border between clusters are looked at point by point.
+The assignment is the same as without cells, and the share of points on borders falls as points
+are added.
 
 Seeding is greedy k-means++ (Arthur and Vassilvitskii, 2007, with the ``2 + ln k`` candidates
 per step that scikit-learn uses). A candidate is drawn as an exponential race: the point
@@ -28,7 +33,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +48,14 @@ from segmint.sources.paths import materialize
 # not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CHUNK = 4096
+# Points of a cell, cells of a larger cell that is tried first, points of a stored row, and points
+# a task arranges at a time.
+_CELL = 32
+_FAN = 16
+_BLOCK = 16_384
+_ARRANGED = 262_144
+# Distances worked out in one go, so that they stay in the processor's cache.
+_AT_ONCE = 32_768
 _G = "_g"
 _H = "_h"
 # Models fitted together; groups beyond that are fitted in later waves.
@@ -90,7 +102,7 @@ class Model:
     done: bool = False
     inertia: float = math.inf
     counts: np.ndarray | None = None
-    checksum: int | None = None
+    checksums: np.ndarray | None = None
 
     @property
     def valid(self) -> bool:
@@ -99,14 +111,19 @@ class Model:
 
 @dataclass
 class PointSet:
-    """Points prepared for fitting: a persisted frame plus the group index on the driver."""
+    """Points prepared for fitting: their frame plus the group index on the driver.
+
+    ``cells`` holds the points again, arranged in cells, for the groups being fitted, in ``tasks``
+    partitions.
+    """
 
     frame: DataFrame
     coords: list[str]
     group_cols: list[str]
     groups: list[tuple] = field(default_factory=list)
     sizes: list[int] = field(default_factory=list)
-    sized: "PointSet | None" = None
+    cells: DataFrame | None = None
+    tasks: int = 0
 
 
 # --- hashing to uniforms --------------------------------------------------------------
@@ -125,10 +142,14 @@ def _salt(seed: int, restart: int, step: int, trial: int) -> np.uint64:
     return _mix64(run ^ np.uint64(step << 32 | trial))[0]
 
 
-def _uniforms(hashes: np.ndarray, salts: np.ndarray) -> np.ndarray:
-    """(n, R) uniforms in (0, 1) from point hashes (n,) and model salts (R,)."""
-    z = _mix64(hashes.view(np.uint64)[:, None] ^ salts[None, :])
-    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+def _draws(hashes: np.ndarray, salt: np.uint64) -> np.ndarray:
+    """Whole numbers below 2**53 from point hashes and the salt of a model's trial."""
+    return _mix64(hashes ^ salt) >> np.uint64(11)
+
+
+def _uniforms(draws: np.ndarray) -> np.ndarray:
+    """Uniforms in (0, 1) from draws."""
+    return (draws.astype(np.float64) + 0.5) / float(1 << 53)
 
 
 # --- preparing points -------------------------------------------------------------------
@@ -137,7 +158,7 @@ def _uniforms(hashes: np.ndarray, salts: np.ndarray) -> np.ndarray:
 def prepare_points(
     df: DataFrame, key: str, coords: Sequence[str], group_cols: Sequence[str] = ()
 ) -> PointSet:
-    """Persist ``(group index, key hash, coords)`` and list the groups with their sizes.
+    """Store ``(group index, key hash, coords)`` and list the groups with their sizes.
 
     The driver keeps one row per group, like the models it steers.
     """
@@ -162,54 +183,183 @@ def prepare_points(
         F.xxhash64(F.col(key)).alias(_H),
         *[F.col(c).cast("double").alias(c) for c in coords],
     )
-    # Every pass of the sweep is a query over these rows: give them a short plan.
-    frame = materialize(frame, "kmeans-points").persist()
+    frame = materialize(frame, "kmeans-points")
     return PointSet(frame=frame, coords=list(coords), group_cols=group_cols, groups=groups, sizes=counts)
 
 
-# --- the per-task kernels ---------------------------------------------------------------
+# --- cells of neighbouring points ---------------------------------------------------------
 
 
-def _batch_arrays(rb: pa.RecordBatch, coords: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    g = rb.column(_G).to_numpy(zero_copy_only=False)
-    h = rb.column(_H).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
-    x = np.column_stack([rb.column(c).to_numpy(zero_copy_only=False) for c in coords]).astype(np.float64)
-    return g, h, x
+def _cell_order(x: np.ndarray) -> np.ndarray:
+    """An order of the points in which every ``_CELL`` of them are neighbours: halved again and
+    again across the widest side. All cells are full but the last."""
+    order = np.arange(len(x))
+    open_parts = [(0, len(x))]
+    while open_parts:
+        lo, hi = open_parts.pop()
+        if hi - lo <= _CELL:
+            continue
+        part = order[lo:hi]
+        inside = x[part]
+        middle = -(-(hi - lo) // _CELL) // 2 * _CELL
+        order[lo:hi] = part[np.argpartition(inside[:, np.argmax(inside.max(axis=0) - inside.min(axis=0))], middle)]
+        open_parts += [(lo, lo + middle), (lo + middle, hi)]
+    return order
+
+
+def _arrange(coords: list[str]):
+    """Turn rows of points into rows of up to ``_BLOCK`` points of a group, in cell order."""
+    schema = pa.schema([(_G, pa.int32()), (_H, pa.binary()), ("points", pa.binary())])
+
+    def blocks(g: np.ndarray, h: np.ndarray, x: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for gi in np.unique(g):
+            own = np.flatnonzero(g == gi)
+            own = own[_cell_order(x[own])]
+            for i in range(0, len(own), _BLOCK):
+                some = own[i : i + _BLOCK]
+                columns = [pa.array([gi], pa.int32()), pa.array([h[some].tobytes()]), pa.array([x[some].tobytes()])]
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple[np.ndarray, ...]] = []
+        for rb in batches:
+            g, h = (rb.column(c).to_numpy(zero_copy_only=False) for c in (_G, _H))
+            waiting.append((g, h, np.column_stack([rb.column(c).to_numpy(zero_copy_only=False) for c in coords])))
+            if sum(len(g) for g, _, _ in waiting) >= _ARRANGED:
+                yield from blocks(*map(np.concatenate, zip(*waiting)))
+                waiting = []
+        if waiting:
+            yield from blocks(*map(np.concatenate, zip(*waiting)))
 
+    return kernel, f"{_G} int, {_H} binary, points binary"
 
-def _sq_dist(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """(n, R, k) squared distances of points (n, d) to centres (R, k, d).
 
-    Summed coordinate by coordinate in order, the same order the JVM-side assignment uses.
-    """
-    r_count, k, d = centres.shape
-    flat = centres.reshape(r_count * k, d)
-    acc = None
-    for j in range(d):
-        diff = x[:, j : j + 1] - flat[None, :, j]
-        np.multiply(diff, diff, out=diff)
-        if acc is None:
-            acc = diff
-        else:
-            acc += diff
-    return acc.reshape(len(x), r_count, k)
+def _blocks(batches: Iterator[pa.RecordBatch], state: dict, d: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Group, hashes (n,) and points (n, d) of each stored row whose group is being fitted."""
+    for rb in batches:
+        for g, h, x in zip(rb.column(_G).to_pylist(), rb.column(_H), rb.column("points")):
+            if state.get(g):
+                yield g, np.frombuffer(h.as_buffer(), np.uint64), np.frombuffer(x.as_buffer(), np.float64).reshape(-1, d)
 
 
-def _label_checksum(hashes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Per model (column), the wrapped 64-bit sum of a hash of (point, label).
+@dataclass
+class _Boxes:
+    """Bounding boxes with the number, coordinate and hash sums and inner spread of their points."""
+
+    middle: np.ndarray
+    half: np.ndarray
+    n: np.ndarray
+    sums: np.ndarray
+    spread: np.ndarray
+
+
+class _Cells:
+    """A stored row's cells and larger cells, to be assigned to the centres of many models."""
+
+    def __init__(self, hashes: np.ndarray, x: np.ndarray):
+        missing = -len(x) % _CELL
+        # 31 bits of a hash: their sum over a row, and over billions of points, stays exact.
+        marks = (_mix64(hashes) >> np.uint64(33)).astype(np.float64)
+        rows = np.column_stack([x, marks])
+        self.d = x.shape[1]
+        # The last cell is filled up with copies that do not count.
+        rows = np.concatenate([rows, np.repeat(rows[-1:], missing, axis=0)])
+        counted = np.ones(len(rows))
+        counted[len(x) :] = 0
+        self.rows = np.ascontiguousarray(rows.T).reshape(self.d + 1, -1, _CELL)
+        self.counted = counted.reshape(-1, _CELL)
+        points, n = self.rows[: self.d], self.counted.sum(axis=1)
+        sums = (self.rows * self.counted).sum(axis=2)
+        mean = sums[: self.d] / n
+        spread = (((points - mean[:, :, None]) ** 2).sum(axis=0) * self.counted).sum(axis=1)
+        lo, hi = points.min(axis=2), points.max(axis=2)
+        self.cells = _Boxes((lo + hi) / 2, (hi - lo) / 2, n, sums, spread)
+        starts = np.arange(0, len(n), _FAN)
+        lo, hi = np.minimum.reduceat(lo, starts, axis=1), np.maximum.reduceat(hi, starts, axis=1)
+        all_n, all_sums = np.add.reduceat(n, starts), np.add.reduceat(sums, starts, axis=1)
+        away = ((mean - np.repeat(all_sums[: self.d] / all_n, _FAN, axis=1)[:, : len(n)]) ** 2).sum(axis=0)
+        self.large = _Boxes((lo + hi) / 2, (hi - lo) / 2, all_n, all_sums, np.add.reduceat(spread + n * away, starts))
+
+    def totals(self, centres: np.ndarray) -> np.ndarray:
+        """(2 + d + 1, R, k): number, squared distances, coordinate sums and hash sum of the points
+        nearest to each of the centres (R, k, d)."""
+        r_count, k, _ = centres.shape
+        by_axis = np.ascontiguousarray(centres.transpose(2, 0, 1))
+        out = np.zeros((self.d + 3, r_count * k))
+        box, model = (a.ravel() for a in np.meshgrid(np.arange(len(self.large.n)), np.arange(r_count), indexing="ij"))
+        box, model = self._whole(self.large, box, model, by_axis, out)
+        box, model = np.repeat(box * _FAN, _FAN) + np.tile(np.arange(_FAN), len(box)), np.repeat(model, _FAN)
+        inside = box < len(self.cells.n)
+        box, model = self._whole(self.cells, box[inside], model[inside], by_axis, out)
+        step = max(1, _AT_ONCE // _CELL)
+        for i in range(0, len(box), step):
+            self._single(box[i : i + step], model[i : i + step], by_axis, out)
+        return out.reshape(-1, r_count, k)
+
+    def _whole(self, boxes: _Boxes, box: np.ndarray, model: np.ndarray, by_axis: np.ndarray, out: np.ndarray):
+        """Count the boxes that lie with one centre as a whole; returns the (box, model) pairs left."""
+        k = by_axis.shape[2]
+        left = []
+        step = max(1, _AT_ONCE // k)
+        for i in range(0, len(box), step):
+            b, m = box[i : i + step], model[i : i + step]
+            each = np.arange(len(b))
+            z = [axis[m] for axis in by_axis]
+            dist = sum((boxes.middle[j][b][:, None] - z[j]) ** 2 for j in range(self.d))
+            near = dist.argmin(axis=1)
+            # The other centre gains at most this much on the nearest between the middle and a corner.
+            gain = 2 * sum(boxes.half[j][b][:, None] * np.abs(z[j] - z[j][each, near][:, None]) for j in range(self.d))
+            # The small share covers rounding, so that a whole box never decides a near tie.
+            sure = dist * (1 - 1e-9) > dist[each, near][:, None] + gain * (1 + 1e-9)
+            sure[each, near] = True
+            sure = sure.all(axis=1)
+            left.append(np.flatnonzero(~sure) + i)
+            b, near, at = b[sure], near[sure], (m * k + near)[sure]
+            away = sum((boxes.sums[j][b] / boxes.n[b] - by_axis[j].ravel()[at]) ** 2 for j in range(self.d))
+            self._add(out, at, [boxes.n[b], boxes.spread[b] + boxes.n[b] * away, *(s[b] for s in boxes.sums)])
+        left = np.concatenate(left) if left else np.zeros(0, np.int64)
+        return box[left], model[left]
+
+    def nearest(self, box: np.ndarray, model: np.ndarray, by_axis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Squared distance and number of the nearest centre for the points of (box, model) pairs.
+
+        Summed coordinate by coordinate in order, the same order the JVM-side assignment uses.
+        """
+        x = [self.rows[j][box] for j in range(self.d)]
+        best, label = np.full(x[0].shape, np.inf), np.zeros(x[0].shape, np.int64)
+        for c in range(by_axis.shape[2]):
+            dist = 0.0
+            for j in range(self.d):
+                away = x[j] - by_axis[j][model, c][:, None]
+                away *= away
+                dist = away if j == 0 else np.add(dist, away, out=dist)
+            np.copyto(label, c, where=dist < best)
+            np.minimum(best, dist, out=best)
+        return best, label
+
+    def _single(self, box: np.ndarray, model: np.ndarray, by_axis: np.ndarray, out: np.ndarray) -> None:
+        best, label = self.nearest(box, model, by_axis)
+        label += model[:, None] * by_axis.shape[2]
+        counted = self.counted[box]
+        values = [counted, best, *(r[box] for r in self.rows)]
+        if not counted[-1, -1] or not counted.all():
+            values[1:] = [v * counted for v in values[1:]]
+        self._add(out, label.ravel(), [v.ravel() for v in values])
+
+    @staticmethod
+    def _add(out: np.ndarray, at: np.ndarray, values: list[np.ndarray]) -> None:
+        for total, value in zip(out, values):
+            total += np.bincount(at, weights=value, minlength=len(total))
 
-    Sums commute, so the value is independent of partitioning and row order; two passes
-    with the same checksum assigned every point to the same cluster (up to a 2**-64 chance).
-    """
-    salted = hashes.view(np.uint64)[:, None] ^ _mix64(labels.astype(np.uint64) + np.uint64(1))
-    with np.errstate(over="ignore"):
-        return _mix64(salted).sum(axis=0, dtype=np.uint64)
+
+# --- the per-task kernels ---------------------------------------------------------------
 
 
 def _seed_kernel(state: dict, coords: list[str]):
     """Per model and trial, the point minimising ``-ln(u) / D^2`` (a draw with weight D^2).
 
-    ``state[g]`` lists blocks ``(ids (R,), salts (R, T), chosen (R, s, d) or None)``.
+    ``state[g]`` lists blocks ``(ids (R,), salts (R, T), chosen (R, s, d) or None)``. Few points
+    have a ``u`` that could win at the largest ``D`` around, and only theirs is worked out.
     """
     d = len(coords)
     schema = pa.schema(
@@ -219,32 +369,36 @@ def _seed_kernel(state: dict, coords: list[str]):
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[tuple[int, int], tuple[float, int, np.ndarray]] = {}
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            g_all, h_all, x_all = _batch_arrays(rb, coords)
-            for gi in np.unique(g_all):
-                blocks = state.get(int(gi))
-                if not blocks:
-                    continue
-                sel = g_all == gi
-                xs, hs = x_all[sel], h_all[sel]
-                for start in range(0, len(xs), _CHUNK):
-                    xg = xs[start : start + _CHUNK]
-                    hg = hs[start : start + _CHUNK]
-                    for ids, salts, chosen in blocks:
-                        d2 = np.ones((len(xg), len(ids))) if chosen is None else _sq_dist(xg, chosen).min(axis=2)
+
+        def race(key: tuple[int, int], draws: np.ndarray, h: np.ndarray, x: np.ndarray, centres: np.ndarray | None) -> None:
+            d2 = np.ones(len(x)) if centres is None else ((x[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+            open_ = np.flatnonzero(d2 > 0)
+            if len(open_):
+                score = -np.log(_uniforms(draws[open_])) / d2[open_]
+                first = open_[np.lexsort((h[open_].view(np.int64), score))[0]]
+                found = (float(score.min()), int(h[first : first + 1].view(np.int64)[0]))
+                if key not in best or found < best[key][:2]:
+                    best[key] = (*found, x[first].copy())
+
+        for g, hashes, points in _blocks(batches, state, d):
+            for start in range(0, len(points), 4096):
+                h, x = hashes[start : start + 4096], points[start : start + 4096]
+                lo, hi = x.min(axis=0), x.max(axis=0)
+                for ids, salts, chosen in state[g]:
+                    corner = None if chosen is None else np.maximum(np.abs(chosen - lo), np.abs(chosen - hi))
+                    most = np.ones(len(ids)) if chosen is None else (corner**2).sum(axis=2).min(axis=1) * (1 + 1e-9)
+                    for r, model in enumerate(ids):
+                        centres = None if chosen is None else chosen[r]
                         for t in range(salts.shape[1]):
-                            with np.errstate(divide="ignore"):
-                                score = -np.log(_uniforms(hg, salts[:, t])) / d2
-                            score[d2 <= 0] = np.inf
-                            idx = score.argmin(axis=0)
-                            for r, model in enumerate(ids):
-                                value = float(score[idx[r], r])
-                                key = (int(model), t)
-                                current = best.get(key)
-                                if current is None or (value, int(hg[idx[r]])) < current[:2]:
-                                    best[key] = (value, int(hg[idx[r]]), xg[idx[r]].copy())
+                            key = (int(model), t)
+                            draws = _draws(h, salts[r, t])
+                            if key not in best:
+                                top = np.argpartition(draws, -min(16, len(draws)))[-16:]
+                                race(key, draws[top], h[top], x[top], centres)
+                            least = math.exp(-best[key][0] * most[r]) * (1 - 1e-12) if key in best else 0.0
+                            able = np.flatnonzero(draws >= np.uint64(max(0, int(least * (1 << 53)) - 1)))
+                            if len(able):
+                                race(key, draws[able], h[able], x[able], centres)
         if best:
             keys = sorted(best)
             cols = [
@@ -260,132 +414,54 @@ def _seed_kernel(state: dict, coords: list[str]):
     return kernel, schema
 
 
-def _potential_kernel(state: dict, coords: list[str]):
-    """Per model and candidate, the summed squared distance to the chosen centres plus it.
+def _lloyd_kernel(state: dict, coords: list[str]):
+    """Per model and cluster: number, squared distances, hash sum and coordinate sums of its points.
 
-    ``state[g]`` lists blocks ``(ids (R,), chosen (R, s, d), candidates (R, T, d))``.
+    ``state[g]`` lists blocks ``(ids (R,), centres (R, k, d))``.
     """
-    schema = pa.schema([("model", pa.int32()), ("trial", pa.int32()), ("potential", pa.float64())])
+    d = len(coords)
+    schema = pa.schema(
+        [("model", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()), ("sse", pa.float64()), ("hashes", pa.int64())]
+        + [(f"s{j}", pa.float64()) for j in range(d)]
+    )
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc: dict[tuple[int, int], np.ndarray] = {}
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            g_all, _, x_all = _batch_arrays(rb, coords)
-            for gi in np.unique(g_all):
-                blocks = state.get(int(gi))
-                if not blocks:
-                    continue
-                xs = x_all[g_all == gi]
-                for b, (ids, chosen, candidates) in enumerate(blocks):
-                    total = acc.setdefault((int(gi), b), np.zeros(candidates.shape[:2]))
-                    for start in range(0, len(xs), _CHUNK):
-                        xg = xs[start : start + _CHUNK]
-                        d2 = _sq_dist(xg, chosen).min(axis=2)
-                        dc = _sq_dist(xg, candidates)
-                        total += np.minimum(d2[:, :, None], dc).sum(axis=0)
-        models, trials, pots = [], [], []
-        for (gi, b), total in acc.items():
-            ids = state[gi][b][0]
-            for r, model in enumerate(ids):
-                for t in range(total.shape[1]):
-                    models.append(int(model))
-                    trials.append(t)
-                    pots.append(float(total[r, t]))
-        if models:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(models, pa.int32()), pa.array(trials, pa.int32()), pa.array(pots, pa.float64())], schema=schema
-            )
+        acc: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+        for g, h, x in _blocks(batches, state, d):
+            cells = _Cells(h, x)
+            for b, (_, centres) in enumerate(state[g]):
+                found = cells.totals(centres)
+                sums, hashes = acc.setdefault((g, b), (np.zeros_like(found[:-1]), np.zeros(found.shape[1:], np.int64)))
+                sums += found[:-1]
+                hashes += found[-1].astype(np.int64)
+        for (g, b), (sums, hashes) in acc.items():
+            ids, centres = state[g][b]
+            k = centres.shape[1]
+            n, sse, *coord_sums = sums.reshape(len(sums), -1)
+            cols = [np.repeat(ids, k), np.tile(np.arange(k, dtype=np.int32), len(ids)), n.astype(np.int64), sse, hashes.ravel(), *coord_sums]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(cols, schema)], schema=schema)
 
     return kernel, schema
 
 
-def _lloyd_kernel(state: dict, coords: list[str]):
+def _farthest_kernel(state: dict, coords: list[str]):
+    """Per model the point farthest from its nearest centre; ``state`` as for Lloyd passes."""
     d = len(coords)
-    schema = pa.schema(
-        [("model", pa.int32()), ("cluster", pa.int32()), ("n", pa.int64()), ("sse", pa.float64()), ("changed", pa.int64())]
-        + [(f"s{j}", pa.float64()) for j in range(d)]
-    )
+    schema = pa.schema([("model", pa.int32()), ("away", pa.float64())] + [(f"s{j}", pa.float64()) for j in range(d)])
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc: dict[tuple[int, int], dict] = {}
-        for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            g_all, h_all, x_all = _batch_arrays(rb, coords)
-            for gi in np.unique(g_all):
-                blocks = state.get(int(gi))
-                if not blocks:
-                    continue
-                xs = x_all[g_all == gi]
-                hs = h_all[g_all == gi]
-                for b, (ids, k, centres) in enumerate(blocks):
-                    r_count = len(ids)
-                    a = acc.get((int(gi), b))
-                    if a is None:
-                        a = {
-                            "n": np.zeros(r_count * k, np.int64),
-                            "sse": np.zeros(r_count * k),
-                            "check": np.zeros(r_count, np.uint64),
-                            "s": np.zeros((r_count * k, d)),
-                            "far_d": np.full(r_count, -1.0),
-                            "far_x": np.zeros((r_count, d)),
-                        }
-                        acc[(int(gi), b)] = a
-                    offsets = (np.arange(r_count) * k)[None, :]
-                    for start in range(0, len(xs), _CHUNK):
-                        xg = xs[start : start + _CHUNK]
-                        dist = _sq_dist(xg, centres)
-                        lab = dist.argmin(axis=2)
-                        dmin = np.take_along_axis(dist, lab[:, :, None], axis=2)[:, :, 0]
-                        with np.errstate(over="ignore"):
-                            a["check"] += _label_checksum(hs[start : start + _CHUNK], lab)
-                        flat = (lab + offsets).ravel()
-                        size = r_count * k
-                        a["n"] += np.bincount(flat, minlength=size)
-                        a["sse"] += np.bincount(flat, weights=dmin.ravel(), minlength=size)
-                        for j in range(d):
-                            w = np.repeat(xg[:, j], r_count)
-                            a["s"][:, j] += np.bincount(flat, weights=w, minlength=size)
-                        far_i = dmin.argmax(axis=0)
-                        far_v = dmin[far_i, np.arange(r_count)]
-                        better = far_v > a["far_d"]
-                        a["far_d"][better] = far_v[better]
-                        a["far_x"][better] = xg[far_i[better]]
-        models, clusters, ns, sses, changes = [], [], [], [], []
-        sums: list[list[float]] = [[] for _ in range(d)]
-        for (gi, b), a in acc.items():
-            ids, k, _ = state[gi][b]
-            for r, model in enumerate(ids):
-                for c in range(k):
-                    i = r * k + c
-                    models.append(int(model))
-                    clusters.append(c)
-                    ns.append(int(a["n"][i]))
-                    sses.append(float(a["sse"][i]))
-                    changes.append(0)
-                    for j in range(d):
-                        sums[j].append(float(a["s"][i, j]))
-                # Cluster -1 carries the model's farthest point and its assignment checksum,
-                # split in 32-bit halves so that sums over tasks cannot overflow.
-                check = int(a["check"][r])
-                models.append(int(model))
-                clusters.append(-1)
-                ns.append(check & 0xFFFFFFFF)
-                sses.append(float(a["far_d"][r]))
-                changes.append(check >> 32)
-                for j in range(d):
-                    sums[j].append(float(a["far_x"][r, j]))
-        if models:
-            cols = [
-                pa.array(models, pa.int32()),
-                pa.array(clusters, pa.int32()),
-                pa.array(ns, pa.int64()),
-                pa.array(sses, pa.float64()),
-                pa.array(changes, pa.int64()),
-            ] + [pa.array(s, pa.float64()) for s in sums]
-            yield pa.RecordBatch.from_arrays(cols, schema=schema)
+        far: dict[int, tuple[float, ...]] = {}
+        for g, h, x in _blocks(batches, state, d):
+            cells = _Cells(h, x)
+            every = np.arange(len(cells.cells.n))
+            for ids, centres in state[g]:
+                for r, model in enumerate(ids.tolist()):
+                    away, _ = cells.nearest(every, np.full(len(every), r), centres.transpose(2, 0, 1))
+                    i = int(away.ravel()[: len(x)].argmax())
+                    far[model] = max(far.get(model, (-1.0,)), (float(away.ravel()[i]), *x[i].tolist()))
+        if far:
+            cols = [list(far), *zip(*far.values())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(cols, schema)], schema=schema)
 
     return kernel, schema
 
@@ -399,18 +475,29 @@ def _spark_schema(schema: pa.Schema) -> T.StructType:
 
 
 _DIRECT_ROWS = 250_000
-_CENTRE_EVALS_PER_TASK = 4_000_000
+# Distance work of a task: the most, and the least that is worth a task while cores are free.
+_CENTRE_EVALS_PER_TASK = 64_000_000
+_LEAST_EVALS = 4_000_000
+
 
+def _tasks(points: PointSet, models: list[Model]) -> int:
+    """How many tasks the distance work of a pass calls for."""
+    work = sum(points.sizes[m.group] * m.k for m in models)
+    cores = points.frame.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(work / _CENTRE_EVALS_PER_TASK), min(cores, work // _LEAST_EVALS))
 
-def _partials(points: PointSet, kernel, schema: pa.Schema, rows_per_task: int, combine):
+
+def _partials(points: PointSet, models: list[Model], kernel, schema: pa.Schema, rows_per_task: int, combine):
     """Run a kernel over the points and combine its per-task partial rows.
 
     When all partial rows together stay small they come straight back as Arrow and are
     combined on the driver; otherwise ``combine`` reduces them in Spark first. Either way
     what reaches the driver is bounded by the number of models, not of points.
     """
-    out = points.frame.mapInArrow(kernel, _spark_schema(schema))
-    if points.frame.rdd.getNumPartitions() * rows_per_task > _DIRECT_ROWS:
+    tasks = min(points.tasks, _tasks(points, models))
+    cells = points.cells.coalesce(tasks) if tasks < points.tasks else points.cells
+    out = cells.mapInArrow(kernel, _spark_schema(schema))
+    if tasks * rows_per_task > _DIRECT_ROWS:
         out = combine(out)
     return out.toArrow().to_pandas()
 
@@ -420,9 +507,28 @@ def _trials(k: int) -> int:
     return 2 + int(math.log(k))
 
 
+def _add_up(df: DataFrame) -> DataFrame:
+    return df.groupBy("model", "cluster").agg(*[F.sum(c).alias(c) for c in df.columns[2:]])
+
+
 def _seed(points: PointSet, models: list[Model]) -> None:
     """Greedy k-means++ for all models: per step, draw candidates with weight D^2 in one pass,
-    then keep the candidate with the least potential, measured in a second pass."""
+    then keep the candidate with the least potential, measured in a second pass.
+
+    A restart draws the same points for every ``k`` with as many trials, so only its largest
+    ``k`` is seeded and the others start from its first centres.
+    """
+    leads: dict[tuple, Model] = {}
+    for m in models:
+        run = (m.group, m.seed, m.restart, _trials(m.k))
+        if run not in leads or leads[run].k < m.k:
+            leads[run] = m
+    _seed_each(points, list(leads.values()))
+    for m in models:
+        m.centres = leads[m.group, m.seed, m.restart, _trials(m.k)].centres[: m.k].copy()
+
+
+def _seed_each(points: PointSet, models: list[Model]) -> None:
     d = len(points.coords)
     max_k = max(m.k for m in models)
     chosen: dict[int, list[np.ndarray]] = {m.model_id: [] for m in models}
@@ -432,24 +538,22 @@ def _seed(points: PointSet, models: list[Model]) -> None:
         best = F.min_by(F.struct("score", "h", *coord_cols), F.struct("score", "h")).alias("p")
         return df.groupBy("model", "trial").agg(best).select("model", "trial", "p.*")
 
-    def add_up(df: DataFrame) -> DataFrame:
-        return df.groupBy("model", "trial").agg(F.sum("potential").alias("potential"))
-
     for step in range(max_k):
         blocks: dict[tuple[int, int], list[Model]] = {}
         for m in models:
             if m.k > step:
-                blocks.setdefault((m.group, m.k), []).append(m)
+                blocks.setdefault((m.group, _trials(m.k)), []).append(m)
+        seeded = [m for ms in blocks.values() for m in ms]
         state: dict[int, list] = {}
-        for (g, k), ms in sorted(blocks.items()):
-            trials = 1 if step == 0 else _trials(k)
+        for (g, trials), ms in sorted(blocks.items()):
+            trials = 1 if step == 0 else trials
             ids = np.array([m.model_id for m in ms], np.int32)
             salts = np.array([[_salt(m.seed, m.restart, step, t) for t in range(trials)] for m in ms], np.uint64)
             centres = None if step == 0 else np.stack([np.stack(chosen[m.model_id]) for m in ms])
             state.setdefault(g, []).append((ids, salts, centres))
         kernel, schema = _seed_kernel(state, points.coords)
-        rows_per_task = sum(len(ms) * (1 if step == 0 else _trials(k)) for (_, k), ms in blocks.items())
-        drawn = _partials(points, kernel, schema, rows_per_task, pick)
+        rows_per_task = sum(len(ms) * (1 if step == 0 else trials) for (_, trials), ms in blocks.items())
+        drawn = _partials(points, seeded, kernel, schema, rows_per_task, pick)
         drawn = drawn.sort_values(["model", "trial", "score", "h"]).drop_duplicates(["model", "trial"])
         candidates: dict[int, dict[int, np.ndarray]] = {}
         for row in drawn.itertuples(index=False):
@@ -458,21 +562,26 @@ def _seed(points: PointSet, models: list[Model]) -> None:
             for model, cands in candidates.items():
                 chosen[model].append(cands[0])
             continue
-        pot_state: dict[int, list] = {}
-        for (g, k), ms in sorted(blocks.items()):
-            ids = np.array([m.model_id for m in ms], np.int32)
-            trials = _trials(k)
-            cands = np.stack([
-                np.stack([candidates.get(m.model_id, {}).get(t, chosen[m.model_id][-1]) for t in range(trials)]) for m in ms
-            ])
-            pot_state.setdefault(g, []).append((ids, np.stack([np.stack(chosen[m.model_id]) for m in ms]), cands))
-        kernel, schema = _potential_kernel(pot_state, points.coords)
-        pots = _partials(points, kernel, schema, rows_per_task, add_up)
-        pots = pots.groupby(["model", "trial"], as_index=False)["potential"].sum()
-        pots = pots.sort_values(["model", "potential", "trial"]).drop_duplicates("model")
-        for row in pots.itertuples(index=False):
-            model, t = int(row.model), int(row.trial)
-            chosen[model].append(candidates.get(model, {}).get(t, chosen[model][-1]))
+        # Each candidate next to the chosen centres is a model of its own, whose inertia is the
+        # candidate's potential. A model without candidates has all points on its centres already.
+        tried: dict[int, list] = {}
+        options: list[tuple[int, int]] = []
+        for (g, _), ms in sorted(blocks.items()):
+            own = [(m.model_id, t) for m in ms for t in sorted(candidates.get(m.model_id, {}))]
+            if own:
+                ids = np.arange(len(options), len(options) + len(own), dtype=np.int32)
+                tried.setdefault(g, []).append((ids, np.stack([np.stack([*chosen[i], candidates[i][t]]) for i, t in own])))
+                options += own
+        if options:
+            kernel, schema = _lloyd_kernel(tried, points.coords)
+            parts = _partials(points, seeded, kernel, schema, len(options) * (step + 1), _add_up)
+            left = parts.groupby("model")["sse"].sum()
+            least: dict[int, tuple[float, int]] = {}
+            for option, potential in left.items():
+                model, t = options[option]
+                least[model] = min(least.get(model, (math.inf, t)), (potential, t))
+            for model, (_, t) in least.items():
+                chosen[model].append(candidates[model][t])
         for m in models:
             if m.k > step and len(chosen[m.model_id]) <= step:
                 chosen[m.model_id].append(chosen[m.model_id][-1].copy())
@@ -483,106 +592,86 @@ def _seed(points: PointSet, models: list[Model]) -> None:
         m.centres = np.stack(pts)
 
 
+def _by_group(models: list[Model]) -> dict[int, list]:
+    """The models' centres as the kernels take them, stacked per group and ``k``."""
+    blocks: dict[tuple[int, int], list[Model]] = {}
+    for m in models:
+        blocks.setdefault((m.group, m.k), []).append(m)
+    state: dict[int, list] = {}
+    for (g, _), ms in sorted(blocks.items()):
+        state.setdefault(g, []).append((np.array([m.model_id for m in ms], np.int32), np.stack([m.centres for m in ms])))
+    return state
+
+
+def _farthest(points: PointSet, models: list[Model]) -> dict[int, np.ndarray]:
+    """Per model the point farthest from its nearest centre."""
+    sum_cols = [f"s{j}" for j in range(len(points.coords))]
+
+    def pick(df: DataFrame) -> DataFrame:
+        return df.groupBy("model").agg(F.max(F.struct("away", *sum_cols)).alias("p")).select("model", "p.*")
+
+    kernel, schema = _farthest_kernel(_by_group(models), points.coords)
+    rows = _partials(points, models, kernel, schema, len(models), pick)
+    rows = rows.sort_values(["away", *sum_cols]).drop_duplicates("model", keep="last")
+    return dict(zip(rows["model"].tolist(), rows[sum_cols].to_numpy()))
+
+
 def _iterate(points: PointSet, models: list[Model], max_iter: int, tol: float | None) -> None:
     """Lloyd passes until each model settles.
 
-    A model settles strictly when its assignment checksum repeats (no point moved, so the
+    A model settles strictly when its clusters' hash sums repeat (no point moved, so the
     centres are their members' means), or, with ``tol``, when the squared centre shift falls
     to ``tol`` (scikit-learn's rule), or after ``max_iter`` passes in total.
     """
-    d = len(points.coords)
-    sum_cols = [f"s{j}" for j in range(d)]
-
-    def combine(df: DataFrame) -> DataFrame:
-        aggs = [F.sum("n").alias("n"), F.sum("changed").alias("changed")]
-        aggs += [F.sum(c).alias(c) for c in sum_cols]
-        # Cluster -1 carries the model's farthest point: keep the largest, not the sum.
-        aggs += [F.when(F.col("cluster") >= 0, F.sum("sse")).otherwise(F.max("sse")).alias("sse")]
-        far = F.max_by(F.struct(*sum_cols), "sse")
-        aggs += [far.alias("_far")]
-        grouped = df.groupBy("model", "cluster").agg(*aggs)
-        picked = [
-            F.when(F.col("cluster") >= 0, F.col(c)).otherwise(F.col(f"_far.{c}")).alias(c) for c in sum_cols
-        ]
-        return grouped.select("model", "cluster", "n", "sse", "changed", *picked)
-
+    sum_cols = [f"s{j}" for j in range(len(points.coords))]
     while True:
         active = [m for m in models if not m.done]
         if not active:
             return
-        state: dict[int, list] = {}
-        blocks: dict[tuple[int, int], list[Model]] = {}
-        for m in active:
-            blocks.setdefault((m.group, m.k), []).append(m)
-        for (g, k), ms in sorted(blocks.items()):
-            ids = np.array([m.model_id for m in ms], np.int32)
-            state.setdefault(g, []).append((ids, k, np.stack([m.centres for m in ms])))
-        kernel, schema = _lloyd_kernel(state, points.coords)
-        rows_per_task = sum(m.k + 1 for m in active)
-        parts = _partials(points, kernel, schema, rows_per_task, combine)
-        members = parts[parts["cluster"] >= 0]
-        per_cluster = members.groupby(["model", "cluster"], sort=False)[["n", "sse", *sum_cols]].sum()
-        markers = parts[parts["cluster"] < 0]
-        checks = markers.groupby("model")[["n", "changed"]].sum()
-        far_rows = markers.sort_values("sse").drop_duplicates("model", keep="last")
-        far = {int(r.model): np.array([getattr(r, c) for c in sum_cols], np.float64) for r in far_rows.itertuples(index=False)}
-        n_arr = per_cluster["n"].to_numpy()
-        sse_arr = per_cluster["sse"].to_numpy()
-        sum_arr = per_cluster[sum_cols].to_numpy()
-        stats: dict[int, dict] = {}
-        for i, (model, cluster) in enumerate(per_cluster.index):
-            st = stats.setdefault(int(model), {"n": {}, "sum": {}, "sse": 0.0})
-            st["n"][int(cluster)] = int(n_arr[i])
-            st["sum"][int(cluster)] = sum_arr[i]
-            st["sse"] += float(sse_arr[i])
+        kernel, schema = _lloyd_kernel(_by_group(active), points.coords)
+        parts = _partials(points, active, kernel, schema, sum(m.k for m in active), _add_up)
+        # Every cluster of a model comes back, in order, empty or not.
+        totals = parts.groupby(["model", "cluster"]).sum()
+        start = dict(zip(*np.unique(totals.index.get_level_values("model"), return_index=True)))
+        n, sse, hashes, sums = (totals[c].to_numpy() for c in ("n", "sse", "hashes", sum_cols))
+        emptied: list[tuple[Model, np.ndarray]] = []
+        moved: list[tuple[Model, np.ndarray]] = []
         for m in active:
-            st = stats.get(m.model_id)
+            own = slice(start[m.model_id], start[m.model_id] + m.k)
+            counts, checks = n[own], hashes[own]
+            new = np.where(counts[:, None] > 0, sums[own] / np.maximum(counts, 1)[:, None], m.centres)
+            settled = m.counts is not None and np.array_equal(counts, m.counts) and np.array_equal(checks, m.checksums)
             m.iterations += 1
-            counts = np.array([st["n"].get(c, 0) if st else 0 for c in range(m.k)], np.int64)
-            check = None
-            if m.model_id in checks.index:
-                lo, hi = checks.loc[m.model_id, "n"], checks.loc[m.model_id, "changed"]
-                check = (int(hi) * (1 << 32) + int(lo)) & 0xFFFFFFFFFFFFFFFF
-            new = m.centres.copy()
-            for c in range(m.k):
-                if counts[c] > 0:
-                    new[c] = st["sum"][c] / counts[c]
-            strict = check is not None and check == m.checksum and bool((counts == m.counts).all()) if m.counts is not None else False
-            m.counts = counts
-            m.inertia = st["sse"] if st else math.inf
-            m.checksum = check
-            if strict:
-                m.converged = True
-                m.done = True
+            m.counts, m.checksums, m.inertia = counts, checks, float(sse[own].sum())
+            if settled:
+                m.converged = m.done = True
                 m.centres = new
-                continue
-            empty = np.flatnonzero(counts == 0)
-            if len(empty) and m.model_id in far:
-                new[empty[0]] = far[m.model_id]
+            else:
+                moved.append((m, new))
+                if not counts.all():
+                    emptied.append((m, new))
+        far = _farthest(points, [m for m, _ in emptied]) if emptied else {}
+        for m, new in emptied:
+            new[np.flatnonzero(m.counts == 0)[0]] = far[m.model_id]
+        for m, new in moved:
             shift = float(((new - m.centres) ** 2).sum())
-            m.previous = m.centres
-            m.centres = new
-            if (tol is not None and shift <= tol and not len(empty)) or m.iterations >= max_iter:
+            m.previous, m.centres = m.centres, new
+            if (tol is not None and shift <= tol and m.counts.all()) or m.iterations >= max_iter:
                 m.done = True
 
 
-def _sized_for(points: PointSet, models: list[Model]) -> PointSet:
-    """The points of the models' groups, spread over as many tasks as the distance work per pass
-    calls for."""
-    centres_per_group: dict[int, int] = {}
-    for m in models:
-        centres_per_group[m.group] = centres_per_group.get(m.group, 0) + m.k
-    work = sum(points.sizes[g] * c for g, c in centres_per_group.items())
-    wanted = max(1, int(math.ceil(work / _CENTRE_EVALS_PER_TASK)))
-    current = points.frame.rdd.getNumPartitions()
-    whole = len(centres_per_group) == len(points.sizes)
-    if wanted == current and whole:
-        return points
-    # Models are numbered by group, so a wave's groups follow each other.
-    frame = points.frame if whole else points.frame.where(F.col(_G).between(min(centres_per_group), max(centres_per_group)))
-    frame = frame.coalesce(wanted) if wanted <= current else frame.repartition(wanted)
-    return PointSet(frame=frame.persist(), coords=points.coords, group_cols=points.group_cols,
-                    groups=points.groups, sizes=points.sizes)
+def _in_cells(points: PointSet, models: list[Model]) -> PointSet:
+    """The points of the models' groups in cells, spread over as many tasks as a pass calls for."""
+    groups = {m.group for m in models}
+    frame = points.frame
+    if len(groups) < len(points.sizes):
+        # Models are numbered by group, so a wave's groups follow each other.
+        frame = frame.where(F.col(_G).between(min(groups), max(groups)))
+    # Neighbours go to the same task; the hash keeps equal points from piling up in one.
+    tasks = _tasks(points, models)
+    frame = frame.repartitionByRange(tasks, _G, *points.coords, _H)
+    kernel, schema = _arrange(points.coords)
+    return replace(points, cells=frame.mapInArrow(kernel, schema).persist(), tasks=tasks)
 
 
 def fit_sweep(points: PointSet, settings: SweepSettings, ks_by_group: dict[int, list[int]] | None = None,
@@ -604,13 +693,13 @@ def fit_sweep(points: PointSet, settings: SweepSettings, ks_by_group: dict[int,
                 next_id += 1
     waves = _waves(models)
     for wave in waves:
-        sized = _sized_for(points, wave)
-        _seed(sized, wave)
-        _iterate(sized, wave, settings.max_iter, settings.tol)
+        arranged = _in_cells(points, wave)
+        _seed(arranged, wave)
+        _iterate(arranged, wave, settings.max_iter, settings.tol)
         if len(waves) == 1:
-            points.sized = sized
-        elif sized is not points:
-            sized.frame.unpersist()
+            points.cells, points.tasks = arranged.cells, arranged.tasks
+        else:
+            arranged.cells.unpersist()
     return models
 
 
@@ -629,10 +718,10 @@ def refine(points: PointSet, models: list[Model]) -> None:
     for m in pending:
         m.done = False
     for wave in _waves(pending):
-        sized = points.sized or _sized_for(points, wave)
-        _iterate(sized, wave, _MOST_PASSES, None)
-        if sized is not points and sized is not points.sized:
-            sized.frame.unpersist()
+        arranged = points if points.cells is not None else _in_cells(points, wave)
+        _iterate(arranged, wave, _MOST_PASSES, None)
+        if arranged is not points:
+            arranged.cells.unpersist()
     if unsettled := [m for m in pending if not m.converged]:
         raise NotSettledError(f"{len(unsettled)} models changed for {_MOST_PASSES} passes.")
 

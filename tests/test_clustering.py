@@ -177,3 +177,53 @@ def test_grouped_sweep_skips_small_groups(spark):
     assert groups == {"big"}
     assert sorted(k for (_, k) in best) == [4, 5, 6, 7, 8]
     assert F is not None
+
+
+def test_most_points_are_assigned_with_their_whole_cell(monkeypatch):
+    rng = np.random.default_rng(8)
+    x = np.column_stack([rng.normal(size=16_000), rng.normal(size=16_000).round(1), rng.exponential(size=16_000)])
+    x, hashes = x[kmeans._cell_order(x)], rng.integers(0, 2**63, size=16_000).astype(np.uint64)
+    centres = rng.normal(size=(5, 6, 3))
+    looked_at = []
+    nearest = kmeans._Cells.nearest
+    monkeypatch.setattr(kmeans._Cells, "nearest", lambda self, box, *rest: looked_at.append(len(box) * kmeans._CELL) or nearest(self, box, *rest))
+    n, inertia, *sums = kmeans._Cells(hashes, x).totals(centres)[:-1]
+    assert sum(looked_at) < 0.5 * len(x) * len(centres)
+    dist = ((x[:, None, None] - centres) ** 2).sum(axis=3)
+    for r, labels in enumerate(dist.argmin(axis=2).T):
+        assert n[r].tolist() == np.bincount(labels, minlength=6).tolist()
+        assert inertia[r].sum() == pytest.approx(dist[:, r].min(axis=1).sum())
+        for j in range(3):
+            assert np.allclose(sums[j][r], np.bincount(labels, weights=x[:, j], minlength=6))
+
+
+def test_seeds_are_the_first_of_all_points_in_the_race(spark):
+    rng = np.random.default_rng(4)
+    rows = [(f"k{i}", *map(float, p)) for i, p in enumerate(rng.normal(size=(9000, 3)))]
+    df = spark.createDataFrame(rows, "CustomerID string, x double, y double, z double").repartition(3)
+    points = kmeans.prepare_points(df, "CustomerID", ["x", "y", "z"])
+    models = [kmeans.Model(model_id=i, group=0, k=k, restart=0, seed=3) for i, k in enumerate((4, 6))]
+    kmeans._seed(kmeans._in_cells(points, models), models)
+    assert np.array_equal(models[0].centres, models[1].centres[:4])
+    table = points.frame.toPandas()
+    x, h = table[["x", "y", "z"]].to_numpy(), table["_h"].to_numpy().view(np.uint64)
+
+    def winner(step, trial, weight):
+        return x[(-np.log(kmeans._uniforms(kmeans._draws(h, kmeans._salt(3, 0, step, trial)))) / weight).argmin()]
+
+    chosen = [winner(0, 0, np.ones(len(x)))]
+    for step in range(1, 6):
+        d2 = ((x[:, None] - np.stack(chosen)) ** 2).sum(axis=2).min(axis=1)
+        with np.errstate(divide="ignore"):
+            drawn = [winner(step, t, d2) for t in range(3)]
+        chosen.append(min(drawn, key=lambda c: np.minimum(d2, ((x - c) ** 2).sum(axis=1)).sum()))
+    assert np.allclose(models[1].centres, np.stack(chosen))
+
+
+def test_fewer_places_than_clusters(spark):
+    rows = [(f"c{i}", float(i % 3), 0.0, 0.0) for i in range(30)]
+    df = spark.createDataFrame(rows, "CustomerID string, x double, y double, z double")
+    points = kmeans.prepare_points(df, "CustomerID", ["x", "y", "z"])
+    best = kmeans.best_models(kmeans.fit_sweep(points, kmeans.SweepSettings(n_init=2), {0: [4]}))[(0, 4)]
+    kmeans.refine(points, [best])
+    assert best.converged and best.inertia == 0 and sorted(best.counts.tolist()) == [0, 10, 10, 10]
