@@ -227,3 +227,19 @@ def test_fewer_places_than_clusters(spark):
     best = kmeans.best_models(kmeans.fit_sweep(points, kmeans.SweepSettings(n_init=2), {0: [4]}))[(0, 4)]
     kmeans.refine(points, [best])
     assert best.converged and best.inertia == 0 and sorted(best.counts.tolist()) == [0, 10, 10, 10]
+
+
+def test_restarts_of_a_large_group_settle_before_they_see_all_points(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    rows = [(f"k{i}", *p) for i, p in enumerate(rng.normal(size=(20_000, 3)).tolist())]
+    df = spark.createDataFrame(rows, "CustomerID string, x double, y double, z double").repartition(4)
+    points = kmeans.prepare_points(df, "CustomerID", ["x", "y", "z"])
+    places = kmeans._summary(points).toPandas()
+    assert len(places) < 1.1 * kmeans._PLACES and places["n"].sum() == 20_000
+    inertia = places["spread"].sum() + (places["n"] * (places[["x", "y", "z"]] ** 2).sum(axis=1)).sum()
+    assert inertia == pytest.approx(sum(v * v for _, *p in rows for v in p))
+    passes = []
+    partials = kmeans._partials
+    monkeypatch.setattr(kmeans, "_partials", lambda *a: passes.append(1) or partials(*a))
+    models = kmeans.fit_sweep(points, kmeans.SweepSettings(n_init=4), {0: [6]})
+    assert all(m.valid for m in models) and len(passes) <= 12
