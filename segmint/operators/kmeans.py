@@ -182,7 +182,8 @@ def prepare_points(
             [(*g, i) for i, g in enumerate(groups)],
             T.StructType([*[df.schema[c] for c in group_cols], T.StructField(_G, T.IntegerType(), False)]),
         )
-        with_group = df.join(index, group_cols)
+        # A shuffle by so few keys would leave the largest group to one task.
+        with_group = df.join(F.broadcast(index), group_cols)
     else:
         groups = [()]
         counts = [int(df.count())]
@@ -444,8 +445,13 @@ def _partials(points: PointSet, models: list[Model], kernel, schema: pa.Schema,
     combined on the driver; otherwise ``combine`` reduces them in Spark first. Either way
     what reaches the driver is bounded by the number of models, not of points.
     """
-    tasks = min(points.tasks, _tasks(points, models))
-    cells = points.cells.coalesce(tasks) if tasks < points.tasks else points.cells
+    groups = {m.group for m in models}
+    # Cells are stored in the order of their groups, so those of settled groups are passed over unread,
+    # and the others lie in a part of the partitions: that part is to fill the tasks.
+    cells = points.cells.where(F.col(_G).isin(sorted(groups))) if len(groups) < len(points.sizes) else points.cells
+    share = sum(points.sizes[g] for g in groups) / sum(points.sizes)
+    tasks = min(points.tasks, math.ceil(_tasks(points, models) / share))
+    cells = cells.coalesce(tasks) if tasks < points.tasks else cells
     out = cells.mapInArrow(kernel, _spark_schema(schema))
     if tasks * rows_per_task > _DIRECT_ROWS:
         out = combine(out)
@@ -754,10 +760,10 @@ def assign_nearest(df: DataFrame, points: PointSet, centres: DataFrame, out_col:
             [(*g, i) for i, g in enumerate(points.groups)],
             T.StructType([*[df.schema[c] for c in points.group_cols], T.StructField(_G, T.IntegerType(), False)]),
         )
-        keyed = df.join(index, points.group_cols)
+        keyed = df.join(F.broadcast(index), points.group_cols)
     else:
         keyed = df.withColumn(_G, F.lit(0))
-    joined = keyed.join(arrays, _G)
+    joined = keyed.join(F.broadcast(arrays), _G)
 
     def dist(c):
         total = None

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -243,3 +244,26 @@ def test_restarts_of_a_large_group_settle_before_they_see_all_points(spark, monk
     monkeypatch.setattr(kmeans, "_partials", lambda *a: passes.append(1) or partials(*a))
     models = kmeans.fit_sweep(points, kmeans.SweepSettings(n_init=4), {0: [6]})
     assert all(m.valid for m in models) and len(passes) <= 12
+
+
+def test_passes_read_only_the_groups_still_fitted(spark):
+    df = spark.createDataFrame([(f"p{i}", i % 4, float(i), 0.0, 0.0) for i in range(80)], "CustomerID string, shop int, x double, y double, z double")
+    points = kmeans.prepare_points(df, "CustomerID", ["x", "y", "z"], ["shop"])
+    models = [kmeans.Model(model_id=g, group=g, k=2, restart=0, seed=1) for g in range(4)]
+    points = kmeans._in_cells(points, models)
+    schema = pa.schema([("model", pa.int32())])
+
+    def groups_read(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("_g")], schema=schema)
+
+    assert set(kmeans._partials(points, models[2:3], groups_read, schema, 1, None)["model"]) == {2}
+
+
+def test_nearest_centres_come_to_the_customers(spark):
+    df = spark.createDataFrame([(f"p{i}", i % 2, float(i), 0.0, 0.0) for i in range(8)], "CustomerID string, shop int, x double, y double, z double")
+    points = kmeans.prepare_points(df, "CustomerID", ["x", "y", "z"], ["shop"])
+    table = kmeans.centre_table(spark, points, {g: np.array([[0.0, 0, 0], [7, 0, 0]]) for g in range(2)})
+    assigned = kmeans.assign_nearest(df, points, table)
+    assert "SortMergeJoin" not in assigned._jdf.queryExecution().executedPlan().toString()
+    assert {r.CustomerID: r.Cluster for r in assigned.collect()} == {f"p{i}": int(i > 3) for i in range(8)}
