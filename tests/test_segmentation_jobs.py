@@ -199,6 +199,15 @@ def test_mix_within_storefronts_covers_every_purchase(spark, data_root):
     assert all(counted[s] == n for s, n in rows.groupby("storefront")["Purchases"].sum().items())
 
 
+def test_move_value_parses_an_order_time_once(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    segments = spark.createDataFrame([(1, "A", "Champions")], "run_id long, CustomerID string, Segment string")
+    moves = history.move_value(scoring.purchases_clean(spark, folder), segments, history.read_runs(spark, folder))
+    plan = moves._jdf.queryExecution().optimizedPlan().toString()
+    # The parser's pattern stands in the filter of the clean rows and in the typed column.
+    assert plan.count("RLIKE ^[0-9]{4}") <= 2 and "lambda" not in plan
+
+
 def test_move_value_covers_every_customer(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     moves = history.segment_move_value(spark, folder).toPandas().groupby("run_id")[["Customers", "Spend"]].sum()
