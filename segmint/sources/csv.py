@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A file whose text may hold line breaks is read by one task as a whole, so large outputs are
+# written as several files.
+FILE_ROWS = 500_000
 _COMMON_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -83,9 +86,10 @@ def printable(df: DataFrame, money_columns: Iterable[str] = ()) -> DataFrame:
 def write_csv(df: DataFrame, path: str, money_columns: Iterable[str] = (), single_file: bool = False) -> str:
     """Write ``df`` as CSV with a header and no index column, replacing earlier output."""
     out = printable(df, money_columns)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    writer = (out.coalesce(1) if single_file else out).write.mode("overwrite").options(**_WRITE_OPTIONS)
+    if not single_file:
+        writer = writer.option("maxRecordsPerFile", FILE_ROWS)
+    writer.csv(path)
     return path
 
 

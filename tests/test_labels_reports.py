@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmint.operators import features, labeling, reports
+from segmint.sources import csv
 from segmint.sources.csv import read_csv, write_csv
 
 PROFILE = "Cluster int, R_Score double, F_Score double, M_Score double, RFM_Score double, Monetary double, Frequency double"
@@ -151,3 +152,11 @@ def test_channel_mix_matches_brute_force(spark, segmented):
     # Business order of segments, named channels before the null one.
     assert [(r.Segment, r.Channel) for r in got][:3] == [("Champions", "app"), ("Champions", "web"), ("Loyal Customers", "marketplace")]
     assert [r.Channel for r in got if r.Segment == "Loyal Customers"] == ["marketplace", "store", "web", None]
+
+
+def test_large_csv_outputs_are_split_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "FILE_ROWS", 10)
+    df = spark.createDataFrame([(i, f"line {i}\nand more") for i in range(35)], "id long, note string").coalesce(1)
+    write_csv(df, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("*.csv"))) == 4
+    assert sorted(read_csv(spark, str(tmp_path / "out"), df.schema).collect()) == sorted(df.collect())
