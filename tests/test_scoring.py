@@ -118,6 +118,28 @@ def test_grouped_ranks_restart_per_group(spark):
             assert got[(shop, row[1])] == (rank, len(sub))
 
 
+@pytest.mark.parametrize("guess_rows", [1, 60, 32_768])
+def test_customers_are_scored_where_they_are(spark, monkeypatch, guess_rows):
+    monkeypatch.setattr(ranking, "_GUESS_ROWS", guess_rows)
+    rnd = random.Random(guess_rows)
+    # Heavy ties, and groups from one customer to many.
+    shops = ["one"] + ["two"] * 2 + ["few"] * 7 + ["many"] * 700
+    rows = [(shop, f"c{i * 7919 % 1009:04d}", rnd.randint(0, 9), rnd.choice([1, 1, 2, 5]), rnd.random()) for i, shop in enumerate(shops)]
+    df = spark.createDataFrame(rows, "shop string, CustomerID string, Recency long, Frequency long, Monetary double").repartition(5).persist()
+    scored = scoring.rfm_scores(df, group_cols=["shop"])
+    got = {(r.shop, r.CustomerID): (r.R_Score, r.F_Score, r.M_Score) for r in scored.collect()}
+    expect = {}
+    for shop in ("two", "few", "many"):
+        sub = [r for r in rows if r[0] == shop]
+        for row, *ranks in zip(sub, *(_brute_ranks(sub, 1, c) for c in (2, 3, 4))):
+            r, f, m = (quartile_bin_py(rank, len(sub)) for rank in ranks)
+            expect[row[:2]] = (5 - r, f, m)
+    assert got == expect
+    # No customer was moved to be scored.
+    where = [{tuple(r) for r in x.select("shop", "CustomerID", F.spark_partition_id()).collect()} for x in (df, scored)]
+    assert where[1] < where[0]
+
+
 def test_approximate_scores_differ_only_near_bin_edges(spark):
     rnd = random.Random(3)
     rows = [(f"c{i:05d}", rnd.randint(0, 400), rnd.choice([1, 1, 1, 2, 3, 5, 8]), round(rnd.random() * 1000, 2)) for i in range(3000)]
