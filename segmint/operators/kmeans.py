@@ -765,12 +765,15 @@ def assign_nearest(df: DataFrame, points: PointSet, centres: DataFrame, out_col:
         keyed = df.withColumn(_G, F.lit(0))
     joined = keyed.join(F.broadcast(arrays), _G)
 
-    def dist(c):
+    def dist(i):
+        c = F.get(F.col("_centres"), F.lit(i))
         total = None
         for name in coords:
             term = (F.col(name) - c[name]) * (F.col(name) - c[name])
             total = term if total is None else total + term
-        return F.struct(total.alias("d"), c["id"].alias("id"))
+        return F.when(c.isNotNull(), F.struct(total.alias("d"), c["id"].alias("id")))
 
-    nearest = F.array_min(F.transform(F.col("_centres"), dist))
+    # One expression for each centre of the largest group: Spark compiles them, unlike a function over an array.
+    most = arrays.agg(F.max(F.size("_centres"))).first()[0] or 1
+    nearest = F.array_min(F.array(*map(dist, range(most))))
     return joined.withColumn(out_col, nearest["id"].cast("int")).drop("_centres", _G)

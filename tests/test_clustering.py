@@ -267,3 +267,13 @@ def test_nearest_centres_come_to_the_customers(spark):
     assigned = kmeans.assign_nearest(df, points, table)
     assert "SortMergeJoin" not in assigned._jdf.queryExecution().executedPlan().toString()
     assert {r.CustomerID: r.Cluster for r in assigned.collect()} == {f"p{i}": int(i > 3) for i in range(8)}
+
+
+def test_groups_may_have_different_numbers_of_centres(spark):
+    df = spark.createDataFrame([("a", 0.9), ("a", 5.0), ("b", 5.0), ("b", -3.0), ("c", 1.0)], "shop string, x double")
+    points = kmeans.PointSet(frame=df, coords=["x"], group_cols=["shop"], groups=[("a",), ("b",), ("c",)], sizes=[2, 2, 1])
+    table = kmeans.centre_table(spark, points, {0: np.array([[0.0], [1.0], [4.0]]), 1: np.array([[0.0]])})
+    assigned = kmeans.assign_nearest(df, points, table)
+    assert {tuple(r) for r in assigned.select("shop", "x", "Cluster").collect()} == {("a", 0.9, 1), ("a", 5.0, 2), ("b", 5.0, 0), ("b", -3.0, 0)}
+    # A function over an array would be interpreted for every customer.
+    assert "lambda" not in assigned._jdf.queryExecution().optimizedPlan().toString()
