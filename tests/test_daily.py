@@ -88,3 +88,15 @@ def test_silhouettes_equal_all_pairs(spark):
     assert found.keys() == expected.keys()
     for k in expected:
         assert found[k] == pytest.approx(expected[k])
+
+
+def test_silhouettes_of_many_cluster_counts_stay_compiled(spark):
+    r = np.random.default_rng(4)
+    points = spark.createDataFrame(r.normal(size=(50, 3)).tolist(), "a double, b double, c double")
+    # Spark interprets an expression too large to compile, row by row, unless told to fail.
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        found = silhouettes(points, ["a", "b", "c"], {k: r.normal(size=(k, 3)) for k in range(4, 9)}).collect()
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+    assert sorted(row["K"] for row in found) == [4, 5, 6, 7, 8]
