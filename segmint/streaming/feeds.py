@@ -144,11 +144,11 @@ def stream_clean_transactions(
     keep = ["purchase_id", "customer_id", "order_date", "amount", "source_file"]
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
+        # Reading the files once more costs less than keeping the batch: kept rows take many times
+        # the space of their files.
         clean = cleaning.clean_transactions(_typed(df))
         _write_batch(clean, clean_output, batch_id)
         _write_batch(cleaning.rejected_transactions(df, PURCHASE_FEED_MAPPING, keep), quarantine_output, batch_id)
-        df.unpersist()
 
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)

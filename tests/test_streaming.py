@@ -94,3 +94,20 @@ def test_stream_jobs_read_a_file_or_a_folder(spark, data_root, tmp_path, single)
     ]
     for job, expected in pairs:
         pd.testing.assert_frame_equal(_sorted(job(spark, data).toPandas()), _sorted(expected.toPandas()))
+
+
+def test_cleaning_a_batch_keeps_no_copy_of_it(spark, data_root, tmp_path, monkeypatch):
+    source = pq.read_table(os.path.join(data_root, "sf0.001", "purchases.parquet"))
+    _land(str(tmp_path), source, parts=1)
+    before, during, write = set(spark.sparkContext._jsc.getPersistentRDDs()), set(), feeds._write_batch
+
+    def watched(*args):
+        write(*args)
+        during.update(spark.sparkContext._jsc.getPersistentRDDs())
+
+    monkeypatch.setattr(feeds, "_write_batch", watched)
+    stream = feeds.read_feed(spark, str(tmp_path), "part-*.parquet")
+    feeds.stream_clean_transactions(stream, f"{tmp_path}/clean", f"{tmp_path}/quarantine", f"{tmp_path}/progress")
+    assert during <= before
+    rows = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("clean", "quarantine")]
+    assert sum(rows) == source.num_rows
